@@ -174,3 +174,17 @@ def test_snapshot_gates(spark, gap, changes, nullable, zero_filled):
     got = [] if rows is None else sorted(((r.deprecated_count, r.supported_count) for r in rows.collect()), key=str)
     expected = ([(1, None)] if nullable else []) + ([(1, 0)] if zero_filled else [])
     assert got == sorted(expected, key=str)
+
+
+def test_first_rows_is_ordered_and_capped(spark):
+    from versionwatch.operators.reports import first_rows
+
+    df = spark.createDataFrame([(3, "c"), (None, "z"), (1, "a"), (1, None)], "n int, s string")
+    assert [tuple(r) for r in first_rows(df, 3).collect()] == [(None, "z"), (1, None), (1, "a")]
+
+
+def test_seed_tracked_clients(spark):
+    from versionwatch.sources.tables import seed_tracked_clients
+
+    rows = seed_tracked_clients(spark).collect()
+    assert len(rows) == 16 and sum(r.is_supported for r in rows) == 10

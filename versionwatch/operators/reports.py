@@ -47,12 +47,27 @@ def seen_within(classified: DataFrame, as_of, days: int) -> DataFrame:
     return classified.filter(F.col("last_seen") >= date_literal(start))
 
 
-def session_report(classified: DataFrame, names=(), deprecated_only: bool = False) -> DataFrame:
-    """The detail report: verdict, client, version, last use, user, OS, tool and IP."""
+def first_rows(df: DataFrame, n: int) -> DataFrame:
+    """A display cap: the first ``n`` rows in the order of all columns, NULLs first.
+
+    Ordering makes the capped rows repeatable; Spark plans it as a per-task top-k, so
+    only ``n`` rows per task are shuffled. The named reports return all rows.
+    """
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(n)
+
+
+def session_report(
+    classified: DataFrame, names=(), deprecated_only: bool = False, limit: int | None = None
+) -> DataFrame:
+    """The detail report: verdict, client, version, last use, user, OS, tool and IP.
+
+    ``limit`` caps the rows for display (see ``first_rows``); by default all rows.
+    """
     df = only_clients(classified, names)
     if deprecated_only:
         df = only_deprecated(df)
-    return df.select(REPORT_COLUMNS)
+    df = df.select(REPORT_COLUMNS)
+    return first_rows(df, limit) if limit else df
 
 
 def recent_version_counts(classified: DataFrame, as_of, names=(), days: int = 7) -> DataFrame:

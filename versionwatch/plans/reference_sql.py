@@ -289,7 +289,7 @@ rvc AS (
 )
 SELECT strftime(last_seen, '%m-%d') AS month_day, app_name, client_app_id,
        CAST(sum(driver_count) AS BIGINT) AS total_drivers
-FROM rvc GROUP BY ALL"""
+FROM rvc GROUP BY 1, 2, 3"""
 
 
 def _below(col: str) -> str:
@@ -465,7 +465,7 @@ SHARED_IP_USERS_SQL = """SELECT client_ip, count(DISTINCT user_name) AS users, c
 FROM logins WHERE client_ip IS NOT NULL GROUP BY client_ip HAVING count(DISTINCT user_name) >= 2"""
 LOGIN_FAILURES_BY_CLIENT_TYPE_SQL = f"""SELECT {_day('event_timestamp')} AS login_date, reported_client_type,
        count(*) AS failures, count(DISTINCT user_name) AS users
-FROM logins WHERE is_success = 'NO' GROUP BY ALL"""
+FROM logins WHERE is_success = 'NO' GROUP BY 1, 2"""
 CLIENT_VERSION_DISTRIBUTION_SQL = f"""WITH {_DISTINCT_SESSIONS}
 SELECT client_application_id, count(DISTINCT session_id) AS sessions, count(DISTINCT user_name) AS users,
        timezone('UTC', min(created_on)) AS first_seen, timezone('UTC', max(created_on)) AS last_seen
@@ -560,7 +560,7 @@ FROM n GROUP BY user_name"""
 STREAM_DAILY_CLIENT_COUNTS_SQL = f"""WITH {_DISTINCT_SESSIONS}
 SELECT {_day('created_on')} AS session_date, {_name('client_application_id')} AS app_name,
        count(DISTINCT session_id) AS sessions, count(DISTINCT user_name) AS users
-FROM uniq GROUP BY ALL"""
+FROM uniq GROUP BY 1, 2"""
 STREAM_SESSION_IPS_SQL = f"""WITH {_DISTINCT_SESSIONS}
 SELECT u.session_id, timezone('UTC', u.created_on) AS created_on, u.user_name, u.client_application_id, l.client_ip
 FROM uniq u JOIN logins l ON u.login_event_id = l.event_id"""

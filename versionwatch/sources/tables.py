@@ -73,6 +73,32 @@ def scan_tracked_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "tracked_clients", schemas.TRACKED_COLUMNS)
 
 
+# The tracked clients an installation starts with: graded (true) or known only (false).
+SEED_TRACKED_CLIENTS = [
+    ("SnowSQL", True),
+    (".NET", True),
+    ("Go", True),
+    ("JDBC", True),
+    ("JavaScript", True),
+    ("ODBC", True),
+    ("PHP", True),
+    ("PythonConnector", True),
+    ("PythonSnowpark", True),
+    ("Snowpark", True),
+    ("Kafka", False),
+    ("Spark", False),
+    ("SnowflakeSQLAlchemy", False),
+    ("SNOWPIPE_STREAMING", False),
+    ("SQLAPI", False),
+    ("C API", False),
+]
+
+
+def seed_tracked_clients(spark: SparkSession) -> DataFrame:
+    """The default tracked-client list, for an installation without its own table."""
+    return spark.createDataFrame(SEED_TRACKED_CLIENTS, "app_name string, is_supported boolean")
+
+
 def scan_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key-value settings; ``sessions_last_update`` is the refresh checkpoint."""
     return _read(spark, data_dir, "audit_config", schemas.CONFIG_COLUMNS)
