@@ -13,9 +13,9 @@ from versionwatch.functions.columns import client_name
 from versionwatch.operators.dimensions import broadcast_if_small
 from versionwatch.operators.logs import distinct_sessions
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps nearly every
-# estimate within a few percent of the exact count.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketches: 0.5% (65,536 registers)
+# keeps hash collisions rare even for groups of a handful of values.
+DISTINCT_RSD = 0.005
 # Accuracy of the percentile summary: rank error about 1/accuracy of the group size.
 PERCENTILE_ACCURACY = 10_000
 
