@@ -2,8 +2,8 @@
 
 Accounts are heavily skewed (one service account can own a large share of all
 sessions), so nothing here sorts or collects all of one account's sessions in one task:
-ordered comparisons run inside hour buckets and are stitched across bucket edges with a
-small per-bucket summary; latest-per-group uses ``max_by`` aggregates.
+ordered comparisons run inside minute buckets and are stitched across bucket edges with
+a small per-bucket summary; latest-per-group uses ``max_by`` aggregates.
 """
 
 from __future__ import annotations
@@ -25,13 +25,15 @@ def named_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def upgrade_events(sessions: DataFrame) -> DataFrame:
+def upgrade_events(sessions: DataFrame, bucket: str = "minute") -> DataFrame:
     """Every change of version per (account, client) in session order.
 
-    Sessions are ordered by ``created_on`` then ``session_id``. Within each hour the
-    previous session comes from a window over that hour's sessions; the first session
-    of an hour is compared with the last session of the account's previous active hour,
-    taken from a per-hour summary that has at most one row per account, client and hour.
+    Sessions are ordered by ``created_on`` then ``session_id``. Within each time bucket
+    (a minute by default) the previous session comes from a window over that bucket's
+    sessions; the first session of a bucket is compared with the last session of the
+    account's previous active bucket, taken from a per-bucket summary that has at most
+    one row per account, client and bucket. A window therefore never holds more than one
+    bucket of one account, however skewed the accounts are.
     """
     s = named_sessions(sessions).select(
         "session_id",
@@ -39,7 +41,7 @@ def upgrade_events(sessions: DataFrame) -> DataFrame:
         "app_name",
         F.col("client_application_version").alias("version"),
         "created_on",
-        F.date_trunc("hour", "created_on").alias("bucket"),
+        F.date_trunc(bucket, "created_on").alias("bucket"),
     )
     group = ["user_name", "app_name"]
     order_key = F.struct("created_on", "session_id")

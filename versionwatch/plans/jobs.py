@@ -125,7 +125,6 @@ class RefreshResult:
     gap: int
     changes: int
     checkpoint_moved: bool
-    history_rows: int
 
 
 class WeeklyRefresh:
@@ -199,7 +198,6 @@ class WeeklyRefresh:
         added, history = self.history_rows(changes)
         empty = self.spark.createDataFrame([], HISTORY_SCHEMA)
         st.replace_table(added if added is not None else empty, self.next_dir, "history_added")
-        added_count = self.spark.read.parquet(st.state_path(self.next_dir, "history_added")).count()
         st.replace_table(history, self.next_dir, "history")
         moved = self.idempotent or changes > 1 or self.gap > 6
         config = update_config(
@@ -210,7 +208,7 @@ class WeeklyRefresh:
             when=moved,
         )
         st.replace_table(config, self.next_dir, "config")
-        return RefreshResult(inserted, updated, self.gap, changes, moved, added_count)
+        return RefreshResult(inserted, updated, self.gap, changes, moved)
 
 
 def refresh(inputs: AuditInputs, state_dir: str, next_dir: str, as_of, idempotent: bool = False) -> RefreshResult:

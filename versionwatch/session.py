@@ -21,8 +21,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Job state, lineage checkpoints and streaming progress all live below it, so an
-    executor lost mid-job never takes data with it. When the session names no such folder
-    (a local test session), a fresh one is made and registered on the session.
+    executor lost mid-job never takes data with it. Only a local session that names no
+    such folder gets a fresh local one; a cluster session must name a shared folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -31,8 +31,10 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="versionwatch-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return sc.getCheckpointDir().rstrip("/")
 
 
