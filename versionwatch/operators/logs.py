@@ -44,11 +44,16 @@ QUARANTINE_REASONS = ["null_client_id", "bad_environment", "null_login_id"]
 
 
 def distinct_sessions(sessions: DataFrame, fields=SESSION_FIELDS, with_copies: bool = False) -> DataFrame:
-    """One row per ``session_id`` (copies are identical), optionally with ``copies``."""
-    aggs = [F.any_value(c).alias(c) for c in fields]
+    """One row per ``session_id``, optionally with its number of ``copies``.
+
+    Rows equal in ``session_id`` are exact copies, so deduplicating on the selected
+    columns keeps one row per session. Grouping on all of them plans as a hash
+    aggregate (no sort) that combines copies map-side.
+    """
+    keys = ["session_id"] + list(fields)
     if with_copies:
-        aggs.append(F.count(F.lit(1)).alias("copies"))
-    return sessions.groupBy("session_id").agg(*aggs)
+        return sessions.groupBy(keys).agg(F.count(F.lit(1)).alias("copies"))
+    return sessions.select(keys).distinct()
 
 
 def duplicate_sessions(sessions: DataFrame) -> DataFrame:

@@ -16,11 +16,8 @@ from versionwatch.operators.logs import distinct_sessions
 
 
 def named_sessions(sessions: DataFrame) -> DataFrame:
-    """Distinct sessions with a client name and a version."""
-    unique = distinct_sessions(
-        sessions, ["created_on", "user_name", "client_application_id", "client_application_version"]
-    )
-    return unique.withColumn("app_name", client_name("client_application_id")).filter(
+    """Sessions with a client name and a version (repeated rows kept)."""
+    return sessions.withColumn("app_name", client_name("client_application_id")).filter(
         F.col("app_name").isNotNull() & F.col("client_application_version").isNotNull()
     )
 
@@ -34,6 +31,9 @@ def upgrade_events(sessions: DataFrame, bucket: str = "minute") -> DataFrame:
     account's previous active bucket, taken from a per-bucket summary that has at most
     one row per account, client and bucket. A window therefore never holds more than one
     bucket of one account, however skewed the accounts are.
+
+    Repeated session rows need no deduplication here: copies are identical, tie in the
+    order and so never differ from the session before them.
     """
     s = named_sessions(sessions).select(
         "session_id",
