@@ -171,23 +171,30 @@ class WeeklyRefresh:
         row = merge_counts(merged).first()
         return int(row["rows_inserted"]), int(row["rows_updated"])
 
-    def history_rows(self, changes: int) -> tuple[DataFrame | None, DataFrame]:
-        """The rows this run adds to the history, and the history it leaves."""
-        old = st.read_state(self.spark, self.state_dir, "history")
+    def history_rows(self, changes: int) -> DataFrame | None:
+        """The rows this run adds to the history, or ``None`` when no snapshot is due."""
         classified = classify(
             st.read_state(self.spark, self.next_dir, "inventory"), policy_of(self.spark, self.next_dir)
         )
         if not self.idempotent:
-            rows = due_snapshots(classified, self.as_of, self.gap, changes)
-            if rows is None:
-                return None, old
-            return rows, old.select(list(HISTORY_COLUMNS)).unionByName(rows)
+            return due_snapshots(classified, self.as_of, self.gap, changes)
+        old = st.read_state(self.spark, self.state_dir, "history")
         latest = old.agg(F.max("week_of").alias("w")).first()["w"]
         run_date = as_datetime(self.as_of).date()
         if latest is not None and (run_date - latest).days < 7:
-            return None, old
-        rows = snapshot_zero_filled(status_counts(classified), self.as_of)
-        return rows, replace_week_rows(old, rows)
+            return None
+        return snapshot_zero_filled(status_counts(classified), self.as_of)
+
+    def write_history(self, changes: int) -> None:
+        """Store the added rows, then the history they leave (old rows plus added ones)."""
+        added = self.history_rows(changes)
+        if added is None:
+            added = self.spark.createDataFrame([], HISTORY_SCHEMA)
+        st.replace_table(added, self.next_dir, "history_added")
+        added = st.read_state(self.spark, self.next_dir, "history_added")
+        old = st.read_state(self.spark, self.state_dir, "history").select(list(HISTORY_COLUMNS))
+        history = replace_week_rows(old, added) if self.idempotent else old.unionByName(added)
+        st.replace_table(history, self.next_dir, "history")
 
     def run(self) -> RefreshResult:
         self.copy_dimensions()
@@ -195,10 +202,7 @@ class WeeklyRefresh:
         self.write_inventory()
         inserted, updated = self.counts()
         changes = inserted + updated
-        added, history = self.history_rows(changes)
-        empty = self.spark.createDataFrame([], HISTORY_SCHEMA)
-        st.replace_table(added if added is not None else empty, self.next_dir, "history_added")
-        st.replace_table(history, self.next_dir, "history")
+        self.write_history(changes)
         moved = self.idempotent or changes > 1 or self.gap > 6
         config = update_config(
             st.read_state(self.spark, self.state_dir, "config"),
