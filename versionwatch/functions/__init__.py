@@ -5,6 +5,8 @@ from versionwatch.functions.columns import (
     client_name,
     environment,
     is_excluded_client,
+    is_excluded_id,
+    is_excluded_tool,
     is_json_object,
     keeps_client,
     version_part,
@@ -18,6 +20,8 @@ __all__ = [
     "client_name",
     "environment",
     "is_excluded_client",
+    "is_excluded_id",
+    "is_excluded_tool",
     "is_json_object",
     "keeps_client",
     "version_part",

@@ -76,18 +76,29 @@ def with_client_fields(df: DataFrame, id_column: str, version_column: str) -> Da
     )
 
 
-def is_excluded_client(client_id, tool) -> Column:
-    """Console and REST traffic, in SQL three-valued logic (NULL when undecided)."""
-    cid, t = _col(client_id), _col(tool)
+def _contains_any(column: Column, parts) -> Column:
     cond = None
-    for part in EXCLUDED_ID_PARTS:
-        c = cid.ilike(f"%{part}%")
+    for part in parts:
+        c = column.ilike(f"%{part}%")
         cond = c if cond is None else cond | c
-    for part in EXCLUDED_TOOL_PARTS:
-        cond = cond | t.ilike(f"%{part}%")
     return cond
 
 
+def is_excluded_id(client_id) -> Column:
+    """A console or REST-API client id, ignoring case (NULL for a NULL id)."""
+    return _contains_any(_col(client_id), EXCLUDED_ID_PARTS)
+
+
+def is_excluded_tool(tool) -> Column:
+    """A web-console tool, ignoring case (NULL for a NULL tool)."""
+    return _contains_any(_col(tool), EXCLUDED_TOOL_PARTS)
+
+
+def is_excluded_client(client_id, tool) -> Column:
+    """Console and REST traffic, in SQL three-valued logic (NULL when undecided)."""
+    return is_excluded_id(client_id) | is_excluded_tool(tool)
+
+
 def keeps_client(client_id, tool) -> Column:
     """Filter predicate of the audit: a named client library used from a named tool.
 

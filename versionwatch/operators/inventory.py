@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versionwatch.functions.calendar import hours_before_hour, months_back, ts_literal
-from versionwatch.functions.columns import keeps_client, with_client_fields, with_environment
+from versionwatch.functions.columns import (
+    environment,
+    is_excluded_id,
+    is_excluded_tool,
+    keeps_client,
+    with_client_fields,
+    with_environment,
+)
 from versionwatch.schemas import INVENTORY_COLUMNS
 
 SESSION_KEYS = [
@@ -49,6 +56,33 @@ def audited_sessions(sessions: DataFrame) -> DataFrame:
     return with_environment(sessions).filter(keeps_client("client_application_id", "tool"))
 
 
+def parsed_sessions(sessions: DataFrame) -> DataFrame:
+    """Sessions of named, non-REST client ids with ``os`` and ``tool`` parsed once.
+
+    The id check is cheap and reaches the scan; the tool check is left to the grouping
+    that follows (see ``tool_kept``), so the environment JSON is parsed once per row
+    instead of once in a filter and again in the projection.
+    """
+    kept = sessions.filter(~is_excluded_id("client_application_id"))
+    parsed = kept.withColumn("_env", environment("client_environment"))
+    return parsed.select(
+        "*", F.col("_env.OS").alias("os"), F.col("_env.APPLICATION").alias("tool")
+    ).drop("_env", "client_environment")
+
+
+def tool_kept() -> "F.Column":
+    """Aggregate carrying the tool check through a grouping keyed on the tool.
+
+    The tool is a grouping key, so every group is kept or dropped whole;
+    ``_kept_groups`` applies the check after the aggregate.
+    """
+    return F.min(F.coalesce(~is_excluded_tool("tool"), F.lit(False))).alias("_tool_kept")
+
+
+def _kept_groups(grouped: DataFrame) -> DataFrame:
+    return grouped.filter(F.col("_tool_kept")).drop("_tool_kept")
+
+
 def to_inventory(df: DataFrame) -> DataFrame:
     """Rename grouped session columns to inventory names and derive name and version parts."""
     df = df.withColumnsRenamed(
@@ -64,13 +98,16 @@ def to_inventory(df: DataFrame) -> DataFrame:
 def latest_per_client(sessions: DataFrame) -> DataFrame:
     """One row per (client id, version, os, tool, user): highest login id and latest date.
 
-    The two maxima are independent; NULL keys group together. Spark aggregates partially
-    before the shuffle, so a hot account sends one row per task, not all its sessions.
+    Takes ``parsed_sessions`` output and drops the groups of web-console tools. The two
+    maxima are independent; NULL keys group together. Spark aggregates partially before
+    the shuffle, so a hot account sends one row per task, not all its sessions.
     """
-    return sessions.groupBy(SESSION_KEYS).agg(
+    grouped = sessions.groupBy(SESSION_KEYS).agg(
         F.max("login_event_id").alias("m_login_event_id"),
         F.max(F.to_date("created_on")).alias("last_seen"),
+        tool_kept(),
     )
+    return _kept_groups(grouped)
 
 
 def attach_latest_ip(grouped: DataFrame, logins: DataFrame) -> DataFrame:
@@ -80,7 +117,7 @@ def attach_latest_ip(grouped: DataFrame, logins: DataFrame) -> DataFrame:
 
 def build_inventory(sessions: DataFrame, logins: DataFrame, as_of, months: int = 3) -> DataFrame:
     """The bootstrap inventory at ``as_of`` from the last ``months`` month boundaries."""
-    recent = audited_sessions(recent_months(sessions, as_of, months))
+    recent = parsed_sessions(recent_months(sessions, as_of, months))
     grouped = latest_per_client(recent)
     return to_inventory(attach_latest_ip(grouped, logins))
 
@@ -93,9 +130,11 @@ def session_delta(sessions: DataFrame, logins: DataFrame, start, end) -> DataFra
     with the login log moves far fewer rows; the result is the same as joining every
     session and then grouping.
     """
-    recent = audited_sessions(created_between(sessions, start, end))
-    per_login = recent.groupBy(SESSION_KEYS + ["login_event_id"]).agg(
-        F.max(F.to_date("created_on")).alias("last_seen")
+    recent = parsed_sessions(created_between(sessions, start, end))
+    per_login = _kept_groups(
+        recent.groupBy(SESSION_KEYS + ["login_event_id"]).agg(
+            F.max(F.to_date("created_on")).alias("last_seen"), tool_kept()
+        )
     )
     joined = per_login.join(logins, per_login["login_event_id"] == logins["event_id"], "inner")
     grouped = joined.groupBy(SESSION_KEYS + ["client_ip"]).agg(F.max("last_seen").alias("last_seen"))
