@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every query with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import diff, duck
 from versionwatch.plans import grading, inventory, logs
-from versionwatch.plans import reference_sql as ref
+from versionwatch.plans import expected_sql as ref
 from versionwatch.streaming import queries as streams
 
 CASES = {
@@ -75,7 +75,7 @@ def con(data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, con, name):
+def test_matches_expected_sql(spark, data_dir, con, name):
     sql = getattr(ref, name.upper() + "_SQL")
     problem = diff(CASES[name](spark, data_dir), con, sql)
     assert not problem, f"{name}: {problem}"

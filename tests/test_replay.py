@@ -6,7 +6,7 @@ import datetime as dt
 
 from tests.compare import duck, duck_rows, spark_rows
 from versionwatch.plans import inventory
-from versionwatch.plans import reference_sql as ref
+from versionwatch.plans import expected_sql as ref
 
 COLUMNS = "client_app_id, app_name, app_version, last_seen, os, tool, user_name, ip_address, ver_a, ver_b, ver_c"
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import diff, duck
 from versionwatch.functions.calendar import hours_before_hour
 from versionwatch.plans import calendar as cal
-from versionwatch.plans import reference_sql as ref
+from versionwatch.plans import expected_sql as ref
 from versionwatch.plans.jobs import AuditInputs, bootstrap, inventory_of
 from versionwatch.schemas import SESSIONS_SCHEMA
 from versionwatch.streaming import monitors

@@ -1,4 +1,4 @@
-"""Reference SQL of the named queries, for DuckDB over the same input tables.
+"""Expected results of the named queries, stated as DuckDB SQL over the same input tables.
 
 Each constant states, in plain SQL over the tables ``sessions``, ``logins``,
 ``version_feed``, ``tracked_clients``, ``audit_config`` and ``deprecation_history``,
