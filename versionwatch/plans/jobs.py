@@ -33,6 +33,7 @@ from versionwatch.operators.snapshots import (
     status_counts,
 )
 from versionwatch.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, INVENTORY_COLUMNS
+from versionwatch.session import copy_folder
 from versionwatch.sources import state as st
 from versionwatch.sources.tables import (
     scan_config,
@@ -151,8 +152,12 @@ class WeeklyRefresh:
         return days_between(self.checkpoint, self.as_of)
 
     def copy_dimensions(self) -> None:
+        """Carry tracked clients and the catalog over unchanged (a file copy)."""
         for table in ("tracked", "catalog"):
-            st.replace_table(st.read_state(self.spark, self.state_dir, table), self.next_dir, table)
+            source = st.state_path(self.state_dir, table)
+            if not copy_folder(self.spark, source, st.state_path(self.next_dir, table)):
+                # Left by an interrupted attempt of this refresh: write it again.
+                st.replace_table(st.read_state(self.spark, self.state_dir, table), self.next_dir, table)
 
     def write_delta(self) -> None:
         """The change set, stored so that the merge and the counts read it once."""

@@ -60,3 +60,18 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, used to record that a job step completed."""
     fs, hpath = _fs_path(spark, path)
     fs.create(hpath, True).close()
+
+
+def copy_folder(spark: SparkSession, source: str, target: str) -> bool:
+    """Copy a stored table's folder as files, without a Spark job, if ``target`` is absent.
+
+    Returns whether it copied; an existing target is left for the caller to rewrite.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    src = jvm.org.apache.hadoop.fs.Path(source)
+    dst = jvm.org.apache.hadoop.fs.Path(target)
+    dst_fs = dst.getFileSystem(conf)
+    if dst_fs.exists(dst):
+        return False
+    return bool(jvm.org.apache.hadoop.fs.FileUtil.copy(src.getFileSystem(conf), src, dst_fs, dst, False, conf))
