@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from versionwatch.functions.calendar import as_datetime, date_literal
+from versionwatch.functions.calendar import as_datetime, date_literal, date_text
 
 CHECKPOINT_KEY = "sessions_last_update"
 
@@ -66,3 +66,19 @@ def last_refresh_date(config: DataFrame) -> DataFrame:
     return config.filter(F.col("conf_name") == CHECKPOINT_KEY).select(
         F.date_format(F.to_date(checkpoint_column()), "yyyy-MM-dd").alias("last_refresh")
     )
+
+
+def checkpoint_moves(changes: int, gap: int, idempotent: bool = False) -> bool:
+    """Whether a refresh moves the checkpoint: more than one change or a gap over six days.
+
+    The repaired (idempotent) refresh always moves it, since repeating a window is
+    harmless there.
+    """
+    return idempotent or changes > 1 or gap > 6
+
+
+def advance_checkpoint(config: DataFrame, changes: int, gap: int, as_of, idempotent: bool = False) -> DataFrame:
+    """The configuration after a refresh: the checkpoint set to the run date when due."""
+    return update_config(
+        config, CHECKPOINT_KEY, date_text(as_of), as_of, when=checkpoint_moves(changes, gap, idempotent)
+    )

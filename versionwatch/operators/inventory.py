@@ -136,9 +136,27 @@ def session_delta(sessions: DataFrame, logins: DataFrame, start, end) -> DataFra
             F.max(F.to_date("created_on")).alias("last_seen"), tool_kept()
         )
     )
-    joined = per_login.join(logins, per_login["login_event_id"] == logins["event_id"], "inner")
-    grouped = joined.groupBy(SESSION_KEYS + ["client_ip"]).agg(F.max("last_seen").alias("last_seen"))
-    return to_inventory(grouped)
+    return to_inventory(latest_per_client_ip(attach_session_ip(per_login, logins)))
+
+
+def attach_session_ip(sessions: DataFrame, logins: DataFrame) -> DataFrame:
+    """Each session (or per-login group of sessions) with its own login's IP address.
+
+    An inner join: a session whose login is missing is lost, as the weekly refresh
+    always did. Logins are never filtered by time, so on a large log Spark's runtime
+    filters prune the login scan to the ids the sessions name.
+    """
+    return sessions.join(logins, sessions["login_event_id"] == logins["event_id"], "inner")
+
+
+def latest_per_client_ip(joined: DataFrame) -> DataFrame:
+    """One row per (client id, version, os, tool, user, IP) with the latest date."""
+    return joined.groupBy(SESSION_KEYS + ["client_ip"]).agg(F.max("last_seen").alias("last_seen"))
+
+
+def exclude_clients(sessions: DataFrame) -> DataFrame:
+    """Sessions with ``os`` and ``tool``, console and REST traffic and tool-less rows dropped."""
+    return audited_sessions(sessions)
 
 
 def delta_sessions(sessions: DataFrame, logins: DataFrame, start, end) -> DataFrame:

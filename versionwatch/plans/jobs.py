@@ -22,7 +22,13 @@ from versionwatch.functions.calendar import (
     timestamp_text,
 )
 from versionwatch.operators.catalog import load_version_catalog, version_policy
-from versionwatch.operators.config import CHECKPOINT_KEY, read_checkpoint, update_config, upsert_config
+from versionwatch.operators.config import (
+    CHECKPOINT_KEY,
+    advance_checkpoint,
+    checkpoint_moves,
+    read_checkpoint,
+    upsert_config,
+)
 from versionwatch.operators.grading import classify
 from versionwatch.operators.inventory import build_inventory, session_delta
 from versionwatch.operators.merge import merge_counts, merge_inventory
@@ -208,13 +214,9 @@ class WeeklyRefresh:
         inserted, updated = self.counts()
         changes = inserted + updated
         self.write_history(changes)
-        moved = self.idempotent or changes > 1 or self.gap > 6
-        config = update_config(
-            st.read_state(self.spark, self.state_dir, "config"),
-            CHECKPOINT_KEY,
-            date_text(self.as_of),
-            self.as_of,
-            when=moved,
+        moved = checkpoint_moves(changes, self.gap, self.idempotent)
+        config = advance_checkpoint(
+            st.read_state(self.spark, self.state_dir, "config"), changes, self.gap, self.as_of, self.idempotent
         )
         st.replace_table(config, self.next_dir, "config")
         return RefreshResult(inserted, updated, self.gap, changes, moved)

@@ -8,6 +8,20 @@ from versionwatch.schemas import SESSIONS_SCHEMA
 from versionwatch.session import path_exists, use_utc
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk unless the session chose a provider.
+
+    The deduplication state of the session streams holds every session id seen, which
+    outgrows executor memory on a large log.
+    """
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, DISK_STATE_STORE)
+
+
 def session_stream(
     spark: SparkSession,
     folder: str,
@@ -20,6 +34,7 @@ def session_stream(
     ``max_files_per_trigger`` bounds the size of a micro-batch.
     """
     use_utc(spark)
+    use_disk_state_store(spark)
     reader = spark.readStream.schema(SESSIONS_SCHEMA).option("latestFirst", "false")
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
