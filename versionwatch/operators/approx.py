@@ -29,7 +29,12 @@ def approx_distinct_users_per_version(sessions: DataFrame, rsd: float = DISTINCT
     )
 
 
-def approx_top_client_versions(sessions: DataFrame, n: int = 20, rsd: float = 0.005) -> DataFrame:
+# The top list tolerates an error relative to all sessions, not to each id's count, so a
+# coarser sketch suffices; its registers merge several times faster.
+TOP_RSD = 0.01
+
+
+def approx_top_client_versions(sessions: DataFrame, n: int = 20, rsd: float = TOP_RSD) -> DataFrame:
     """The ``n`` client ids with the most sessions, by a one-pass distinct-count sketch."""
     counts = (
         sessions.filter(F.col("client_application_id").isNotNull())
