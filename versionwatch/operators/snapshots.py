@@ -51,14 +51,17 @@ def snapshot_zero_filled(counts: DataFrame, as_of) -> DataFrame:
     return _snapshot(counts, as_of, zero_filled=True)
 
 
-def due_snapshots(classified: DataFrame, as_of, gap: int, changes: int) -> DataFrame | None:
+def due_snapshots(
+    classified: DataFrame, as_of, gap: int, changes: int, counts: DataFrame | None = None
+) -> DataFrame | None:
     """The history rows a default refresh appends, or ``None``.
 
     The nullable snapshot when the checkpoint is six or more days old, and also the
     zero-filled one when the run changed more than one row and the gap exceeds six days,
-    so a regular weekly run writes both.
+    so a regular weekly run writes both. ``counts`` may pass ``status_counts`` already
+    computed, so that both snapshots read it once.
     """
-    counts = status_counts(classified)
+    counts = status_counts(classified) if counts is None else counts
     parts = []
     if gap >= 6:
         parts.append(snapshot_nullable(counts, as_of))

@@ -184,17 +184,21 @@ class WeeklyRefresh:
 
     def history_rows(self, changes: int) -> DataFrame | None:
         """The rows this run adds to the history, or ``None`` when no snapshot is due."""
+        if not self.idempotent and self.gap < 6:
+            return None
+        if self.idempotent:
+            old = st.read_state(self.spark, self.state_dir, "history")
+            latest = old.agg(F.max("week_of").alias("w")).first()["w"]
+            run_date = as_datetime(self.as_of).date()
+            if latest is not None and (run_date - latest).days < 7:
+                return None
         classified = classify(
             st.read_state(self.spark, self.next_dir, "inventory"), policy_of(self.spark, self.next_dir)
         )
-        if not self.idempotent:
-            return due_snapshots(classified, self.as_of, self.gap, changes)
-        old = st.read_state(self.spark, self.state_dir, "history")
-        latest = old.agg(F.max("week_of").alias("w")).first()["w"]
-        run_date = as_datetime(self.as_of).date()
-        if latest is not None and (run_date - latest).days < 7:
-            return None
-        return snapshot_zero_filled(status_counts(classified), self.as_of)
+        counts = status_counts(classified)
+        if self.idempotent:
+            return snapshot_zero_filled(counts, self.as_of)
+        return due_snapshots(classified, self.as_of, self.gap, changes, counts=counts)
 
     def write_history(self, changes: int) -> None:
         """Store the added rows, then the history they leave (old rows plus added ones)."""
