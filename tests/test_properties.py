@@ -99,3 +99,36 @@ def test_default_merge_counts_rows(spark, base, delta):
     )
     assert actions.count("inserted") == inserted
     assert merged.filter(F.col("last_action") == "inserted").count() == inserted
+
+
+def test_upgrade_events_across_ranges_match_brute_force(spark):
+    import random
+
+    from versionwatch.operators.usage import upgrade_events
+
+    # Made-up sessions: one account owns most of them, versions move back and forth,
+    # and some rows are repeated copies.
+    rnd = random.Random(7)
+    rows = []
+    for i in range(400):
+        user = "HOT" if i % 5 else f"u{i % 7}"
+        created = dt.datetime(2024, 1, 1) + dt.timedelta(minutes=rnd.randrange(0, 3000))
+        version = rnd.choice(["1.0.0", "1.1.0", "1.1.0", "2.0"])
+        row = (i, created, user, f"JDBC {version}", version)
+        rows.append(row)
+        if i % 37 == 0:
+            rows.append(row)
+    df = spark.createDataFrame(
+        rows, "session_id long, created_on timestamp, user_name string, "
+        "client_application_id string, client_application_version string"
+    )
+    expected = set()
+    by_user: dict = {}
+    for sid, created, user, _, version in sorted(set(rows), key=lambda r: (r[2], r[1], r[0])):
+        prev = by_user.get(user)
+        if prev is not None and prev != version:
+            expected.add((sid, user, "JDBC", prev, version, created))
+        by_user[user] = version
+    for buckets in (1, 3, 17):
+        got = {tuple(r) for r in upgrade_events(df, buckets=buckets).collect()}
+        assert got == expected, buckets

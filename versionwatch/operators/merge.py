@@ -51,7 +51,9 @@ def merge_inventory(inventory: DataFrame, delta: DataFrame, idempotent: bool = F
     ).withColumn("last_seen", F.when(matched, new_seen).otherwise(F.col("last_seen")))
     target = target.select(*INVENTORY_COLUMNS, "last_action")
 
-    stored = inv.select(*[F.col(k).alias(d) for k, d in zip(keys, dkeys)])
+    # Only existence matters, so the stored keys are deduplicated: many stored rows can
+    # share one merge key, and the right side of an anti-join cannot be split for skew.
+    stored = inv.select(*[F.col(k).alias(d) for k, d in zip(keys, dkeys)]).distinct()
     inserts = delta.select(INVENTORY_COLUMNS).join(
         stored, _key_match(keys, dkeys, idempotent), "left_anti"
     )

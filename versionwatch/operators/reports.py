@@ -158,11 +158,8 @@ def merge_key_conflicts(inventory: DataFrame) -> DataFrame:
 
 def new_client_versions(delta_sessions: DataFrame, inventory: DataFrame) -> DataFrame:
     """Client ids in a change set that no stored inventory row has (exact text)."""
-    fresh = delta_sessions.join(
-        inventory.select(F.col("client_app_id").alias("client_application_id")),
-        "client_application_id",
-        "left_anti",
-    )
+    known = inventory.select(F.col("client_app_id").alias("client_application_id")).distinct()
+    fresh = delta_sessions.join(known, "client_application_id", "left_anti")
     return fresh.groupBy("client_application_id").agg(
         F.min(F.to_date("created_on")).alias("first_seen"),
         F.count_distinct("user_name").alias("users"),

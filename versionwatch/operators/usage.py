@@ -2,8 +2,8 @@
 
 Accounts are heavily skewed (one service account can own a large share of all
 sessions), so nothing here sorts or collects all of one account's sessions in one task:
-ordered comparisons run inside minute buckets and are stitched across bucket edges with
-a small per-bucket summary; latest-per-group uses ``max_by`` aggregates.
+ordered comparisons run inside balanced ranges of the session order and are stitched
+across range edges with a small per-range summary; latest-per-group uses ``max_by``.
 """
 
 from __future__ import annotations
@@ -22,40 +22,44 @@ def named_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def upgrade_events(sessions: DataFrame, bucket: str = "minute") -> DataFrame:
+def upgrade_events(sessions: DataFrame, buckets: int | None = None) -> DataFrame:
     """Every change of version per (account, client) in session order.
 
-    Sessions are ordered by ``created_on`` then ``session_id``. Within each time bucket
-    (a minute by default) the previous session comes from a window over that bucket's
-    sessions; the first session of a bucket is compared with the last session of the
-    account's previous active bucket, taken from a per-bucket summary that has at most
-    one row per account, client and bucket. A window therefore never holds more than one
-    bucket of one account, however skewed the accounts are.
+    Sessions are ordered by (account, client, ``created_on``, ``session_id``) and cut into
+    ``buckets`` contiguous ranges of that order by Spark's range partitioner, whose
+    sampled bounds split even one account's sessions evenly, however skewed accounts
+    are. Within a range the previous session comes from a window; the first session of
+    an account in a range is compared with the account's last session in an earlier
+    range, taken from a summary with at most one row per account, client and range.
 
-    Repeated session rows need no deduplication here: copies are identical, tie in the
-    order and so never differ from the session before them.
+    Repeated session rows need no deduplication: copies are identical, tie in the order
+    and so never differ from the session before them.
     """
+    spark = sessions.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    group = ["user_name", "app_name"]
     s = named_sessions(sessions).select(
         "session_id",
         "user_name",
         "app_name",
         F.col("client_application_version").alias("version"),
         "created_on",
-        F.date_trunc(bucket, "created_on").alias("bucket"),
     )
-    group = ["user_name", "app_name"]
-    order_key = F.struct("created_on", "session_id")
+    ranged = s.repartitionByRange(n, *group, "created_on", "session_id").withColumn(
+        "bucket", F.spark_partition_id()
+    )
     in_bucket = Window.partitionBy(*group, "bucket").orderBy("created_on", "session_id")
-    s = s.withColumn("prev_version", F.lag("version").over(in_bucket))
+    ranged = ranged.withColumn("prev_version", F.lag("version").over(in_bucket))
 
-    buckets = s.groupBy(*group, "bucket").agg(F.max_by("version", order_key).alias("last_version"))
+    order_key = F.struct("created_on", "session_id")
+    summary = ranged.groupBy(*group, "bucket").agg(F.max_by("version", order_key).alias("last_version"))
     across = Window.partitionBy(*group).orderBy("bucket")
-    buckets = buckets.select(
+    summary = summary.select(
         *group, "bucket", F.lag("last_version").over(across).alias("carried_version")
     )
-    s = s.join(buckets, group + ["bucket"], "left")
+    joined = ranged.join(summary, group + ["bucket"], "left")
     previous = F.coalesce(F.col("prev_version"), F.col("carried_version"))
-    changed = s.filter(previous.isNotNull() & (F.col("version") != previous))
+    changed = joined.filter(previous.isNotNull() & (F.col("version") != previous))
     return changed.select(
         "session_id",
         "user_name",
