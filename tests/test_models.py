@@ -82,3 +82,65 @@ def test_upgrade_propensity_is_a_probability_per_deprecated_row(spark, data_dir)
         often = [r.propensity for r in group if r.past_upgrades >= 2]
         if never and often:
             assert min(often) >= min(never)
+
+
+def test_upgrade_propensity_matches_brute_force(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from versionwatch.functions.calendar import ts_literal
+    from versionwatch.operators import usage
+    from versionwatch.operators.reports import only_deprecated
+    from versionwatch.plans import calendar as cal
+    from versionwatch.plans.grading import _classified
+    from versionwatch.sources.tables import scan_sessions
+
+    def parts(v):
+        out = []
+        for p in (v.split(".") + ["", "", ""])[:3]:
+            try:
+                out.append(int(p))
+            except ValueError:
+                out.append(None)
+        return out
+
+    def raised(a, b):
+        (x, y, z), (p, q, r) = parts(a), parts(b)
+        if None in (x, p):
+            return False
+        if x != p:
+            return x < p
+        if None in (y, q):
+            return False
+        if y != q:
+            return y < q
+        return None not in (z, r) and z < r
+
+    sessions = scan_sessions(spark, data_dir).filter(F.col("created_on") < ts_literal(cal.AUDIT_AT))
+    events = usage.upgrade_events(sessions).toPandas()
+    named = usage.named_sessions(sessions).select(
+        "user_name", "app_name", F.to_date("created_on").alias("day")
+    ).toPandas()
+    deprecated = only_deprecated(_classified(spark, data_dir)).toPandas()
+
+    events = events[[raised(a, b) for a, b in zip(events.from_version, events.to_version)]]
+    ups = events.groupby(["user_name", "app_name"]).size().rename("upgrades")
+    use = named.groupby(["user_name", "app_name"]).day.agg(["min", "max"])
+    use["days"] = [(b - a).days + 1.0 for a, b in zip(use["min"], use["max"])]
+    use = use.join(ups, how="left").fillna({"upgrades": 0})
+    h0 = use.upgrades.sum() / use.days.sum()
+    per_app = use.groupby(level="app_name")[["upgrades", "days"]].sum()
+    hazard = (per_app.upgrades + 365.0 * h0) / (per_app.days + 365.0)
+    use["hz"] = [hazard[a] for a in use.index.get_level_values("app_name")]
+    use["expected"] = use.days * use.hz
+    per_user = use.groupby(level="user_name")[["upgrades", "expected"]].sum()
+    factor = (per_user.upgrades + 1.0) / (per_user.expected + 1.0)
+
+    got = sorted(
+        (r.user_name, r.client_app_id, r.app_version, round(r.propensity, 9))
+        for r in models.upgrade_propensity(spark, data_dir).collect()
+    )
+    want = []
+    for row in deprecated.itertuples():
+        lam = hazard.get(row.app_name, h0) * factor.get(row.user_name, 1.0)
+        want.append((row.user_name, row.client_app_id, row.app_version, round(1 - math.exp(-30 * lam), 9)))
+    assert got == sorted(want)
