@@ -13,22 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from versionwatch.session import shared_dir
+from versionwatch.session import checkpointed
 
 MAX_ROUNDS = 100
 
 
 def linked_account_groups(logins: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """One row per account: ``group_id`` (smallest name in its group) and ``group_size``."""
-    shared_dir(logins.sparkSession)
     users = logins.select("user_name").filter(F.col("user_name").isNotNull()).distinct()
-    edges = (
+    edges = checkpointed(
         logins.filter(F.col("client_ip").isNotNull() & F.col("user_name").isNotNull())
         .select("user_name", "client_ip")
         .distinct()
-        .checkpoint(eager=True)
     )
-    labels = users.select("user_name", F.col("user_name").alias("label")).checkpoint(eager=True)
+    labels = checkpointed(users.select("user_name", F.col("user_name").alias("label")))
     for _ in range(max_rounds):
         ip_label = (
             edges.join(labels, "user_name")
@@ -40,14 +38,12 @@ def linked_account_groups(logins: DataFrame, max_rounds: int = MAX_ROUNDS) -> Da
             .groupBy("user_name")
             .agg(F.min("ip_label").alias("offered"))
         )
-        updated = (
-            labels.join(offered, "user_name", "left")
-            .select(
+        updated = checkpointed(
+            labels.join(offered, "user_name", "left").select(
                 "user_name",
                 F.least("label", F.coalesce("offered", "label")).alias("label"),
                 (F.coalesce(F.col("offered") < F.col("label"), F.lit(False))).alias("changed"),
             )
-            .checkpoint(eager=True)
         )
         moved = updated.filter("changed").limit(1).count()
         labels = updated.select("user_name", "label")

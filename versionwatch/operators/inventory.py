@@ -51,9 +51,17 @@ def since_checkpoint(sessions: DataFrame, checkpoint, as_of, overlap_hours: int
     return created_between(sessions, hours_before_hour(checkpoint, overlap_hours), as_of)
 
 
+def exclude_clients(sessions: DataFrame) -> DataFrame:
+    """Drop console and REST traffic, and rows whose client id or tool is NULL.
+
+    Needs the ``tool`` column (see ``with_environment``).
+    """
+    return sessions.filter(keeps_client("client_application_id", "tool"))
+
+
 def audited_sessions(sessions: DataFrame) -> DataFrame:
     """Add ``os`` and ``tool`` and drop console, REST and tool-less sessions."""
-    return with_environment(sessions).filter(keeps_client("client_application_id", "tool"))
+    return exclude_clients(with_environment(sessions))
 
 
 def parsed_sessions(sessions: DataFrame) -> DataFrame:
@@ -154,10 +162,6 @@ def latest_per_client_ip(joined: DataFrame) -> DataFrame:
     return joined.groupBy(SESSION_KEYS + ["client_ip"]).agg(F.max("last_seen").alias("last_seen"))
 
 
-def exclude_clients(sessions: DataFrame) -> DataFrame:
-    """Sessions with ``os`` and ``tool``, console and REST traffic and tool-less rows dropped."""
-    return audited_sessions(sessions)
-
 
 def delta_sessions(sessions: DataFrame, logins: DataFrame, start, end) -> DataFrame:
     """The individual sessions a refresh's change set is made of (those with a login)."""

@@ -39,7 +39,7 @@ from versionwatch.operators.snapshots import (
     status_counts,
 )
 from versionwatch.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, INVENTORY_COLUMNS
-from versionwatch.session import copy_folder
+from versionwatch.session import checkpointed, copy_folder
 from versionwatch.sources import state as st
 from versionwatch.sources.tables import (
     scan_config,
@@ -78,7 +78,7 @@ def _rewrite(df: DataFrame, state_dir: str, table: str) -> None:
     ``checkpoint()`` writes the rows to the shared checkpoint folder, so the overwrite
     no longer depends on the files it replaces.
     """
-    st.replace_table(df.checkpoint(eager=True), state_dir, table)
+    st.replace_table(checkpointed(df), state_dir, table)
 
 
 def policy_of(spark: SparkSession, state_dir: str) -> DataFrame:

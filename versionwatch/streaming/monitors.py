@@ -15,6 +15,7 @@ from versionwatch.functions.columns import client_name, with_client_fields
 from versionwatch.operators.grading import grade
 from versionwatch.operators.inventory import audited_sessions
 from versionwatch.operators.logs import quarantine_reason
+from versionwatch.session import checkpointed
 from versionwatch.streaming.sources import batch_path, read_batches
 
 
@@ -121,11 +122,10 @@ def run_deprecated_alerts(sessions: DataFrame, policy: DataFrame, root: str) ->
     spark = sessions.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        found = (
+        found = checkpointed(
             deprecated_sessions(batch, policy)
             .groupBy(ALERT_KEY)
             .agg(F.min("created_on").alias("first_seen"))
-            .checkpoint(eager=True)
         )
         earlier = read_batches(spark, f"{root}/alerts", ALERT_SCHEMA, before=batch_id)
         earlier = earlier.unionByName(read_batches(spark, f"{root}/corrections", ALERT_SCHEMA, before=batch_id))
@@ -161,7 +161,7 @@ def run_quarantine(sessions: DataFrame, root: str) -> None:
     checked = sessions.dropDuplicates(["session_id"]).withColumn("reason", quarantine_reason())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stored = batch.checkpoint(eager=True)
+        stored = checkpointed(batch)
         stored.filter("reason IS NULL").drop("reason").write.mode("overwrite").parquet(
             batch_path(f"{root}/clean", batch_id)
         )

@@ -8,7 +8,7 @@ from versionwatch.functions.calendar import hours_before_hour
 from versionwatch.operators.catalog import load_version_catalog, version_policy
 from versionwatch.plans import calendar as cal
 from versionwatch.plans.jobs import AuditInputs, bootstrap, inventory_of
-from versionwatch.session import new_run_dir
+from versionwatch.session import checkpointed, new_run_dir
 from versionwatch.sources.tables import scan_logins, scan_tracked_clients, scan_version_feed
 from versionwatch.streaming import monitors
 from versionwatch.streaming.inventory import InventoryStream
@@ -46,7 +46,7 @@ def stream_deprecated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per account and client version seen on a deprecated version."""
     root = new_run_dir(spark, "stream-alerts")
     catalog = load_version_catalog(scan_version_feed(spark, data_dir), cal.AUDIT_AT)
-    policy = version_policy(catalog, scan_tracked_clients(spark, data_dir)).checkpoint(eager=True)
+    policy = checkpointed(version_policy(catalog, scan_tracked_clients(spark, data_dir)))
     monitors.run_deprecated_alerts(session_stream(spark, data_dir, SESSION_FILE), policy, root)
     return monitors.deprecated_alerts(spark, root)
 
