@@ -97,9 +97,10 @@ def threshold_changes(feed: DataFrame) -> DataFrame:
     numbered = downloads.select("fetched_at").withColumn(
         "previous_fetched_at", F.lag("fetched_at").over(order)
     )
+    # A repeated array element is one client's threshold, stated twice.
     rows = flatten_downloads(downloads).select(
         "fetched_at", "app_name", F.col("near_end_of_support_version").alias("threshold")
-    )
+    ).distinct()
     current = rows.join(numbered, "fetched_at")
     previous = rows.select(
         F.col("fetched_at").alias("previous_fetched_at"),

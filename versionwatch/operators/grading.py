@@ -99,9 +99,10 @@ def regrade(inventory: DataFrame, old_policy: DataFrame, new_policy: DataFrame)
     df = inventory
     for tag, policy in (("old", old_policy), ("new", new_policy)):
         prefix = f"{tag}_"
+        # A repeated catalog element grades a row once.
         side = policy.select(
             "app_name", *[F.col(c).alias(prefix + c) for c in _POLICY_FIELDS if c != "app_name"]
-        )
+        ).distinct()
         df = df.join(broadcast_if_small(side), "app_name", "left")
         df = df.withColumn(prefix + "unknown", unknown_driver(prefix))
         df = df.withColumn(prefix + "deprecated", deprecated(F.col(prefix + "unknown"), prefix))

@@ -266,7 +266,7 @@ CATALOG_THRESHOLD_CHANGES_SQL = f"""WITH ok AS (
   WHERE json_type(CASE WHEN json_valid(payload) THEN payload END) = 'ARRAY'
 ), seq AS (SELECT fetched_at, lag(fetched_at) OVER (ORDER BY fetched_at) AS prev FROM ok),
 rows AS (
-  SELECT fetched_at, el.clientAppId AS app_name, el.minimumNearingEndOfSupportVersion AS t
+  SELECT DISTINCT fetched_at, el.clientAppId AS app_name, el.minimumNearingEndOfSupportVersion AS t
   FROM (SELECT fetched_at, unnest(from_json(payload, '{_FEED_SCHEMA}')) AS el FROM ok)
 )
 SELECT cur.app_name, timezone('UTC', cur.fetched_at) AS changed_at, old.t AS old_threshold, cur.t AS new_threshold
@@ -341,10 +341,12 @@ REGRADE_BETWEEN_CATALOGS_SQL = "WITH " + ",\n".join(
     [
         _inventory("inv", LOOKBACK_START, AUDIT_AT),
         _catalog("oldc", AUDIT_AT, "2024-06-02", fetched_on="2024-03-01"),
-        _policy("oldp", "oldc"),
+        _policy("oldp_all", "oldc"),
+        "oldp AS (SELECT DISTINCT * FROM oldp_all)",
         _graded("oldg", "inv", "oldp"),
         _catalog("newc", AUDIT_AT, "2024-06-02", fetched_on="2024-06-01"),
-        _policy("newp", "newc"),
+        _policy("newp_all", "newc"),
+        "newp AS (SELECT DISTINCT * FROM newp_all)",
         _graded("newg", "inv", "newp"),
     ]
 ) + """
