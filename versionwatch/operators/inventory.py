@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from versionwatch.functions.calendar import hours_before_hour, months_back, ts_literal
+from versionwatch.functions.calendar import date_literal, hours_before_hour, months_back, ts_literal
 from versionwatch.functions.columns import (
     environment,
     is_excluded_id,
@@ -138,15 +138,43 @@ def session_delta(sessions: DataFrame, logins: DataFrame, start, end) -> DataFra
     with the login log moves far fewer rows; the result is the same as joining every
     session and then grouping.
     """
-    recent = parsed_sessions(created_between(sessions, start, end))
+    return delta_of_parsed(parsed_sessions(created_between(sessions, start, end)), logins)
+
+
+def delta_of_parsed(parsed: DataFrame, logins: DataFrame) -> DataFrame:
+    """The change set of sessions already passed through ``parsed_sessions``."""
     per_login = _kept_groups(
-        recent.groupBy(SESSION_KEYS + ["login_event_id"]).agg(
+        parsed.groupBy(SESSION_KEYS + ["login_event_id"]).agg(
             F.max(F.to_date("created_on")).alias("last_seen"), tool_kept()
         )
     )
     return to_inventory(latest_per_client_ip(attach_session_ip(per_login, logins)))
 
 
+def stage_parsed_sessions(sessions: DataFrame, start, path: str) -> None:
+    """Store sessions from ``start`` on, parsed once and partitioned by day.
+
+    A backfill replays many weekly windows; each then reads only its own days from the
+    staged table instead of scanning and parsing the whole log again.
+    """
+    spark = sessions.sparkSession
+    parsed = parsed_sessions(created_between(sessions, start, None)).withColumn(
+        "day", F.to_date("created_on")
+    )
+    # Contiguous time ranges per task: each task writes one or two day folders, not a
+    # file for every day it happens to hold.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parsed.repartitionByRange(parts, "day", "created_on").write.partitionBy("day").mode(
+        "overwrite"
+    ).parquet(path)
+
+
+def staged_between(staged: DataFrame, start, end) -> DataFrame:
+    """Rows of a staged table in [start, end): day partitions pruned, then exact times."""
+    days = (F.col("day") >= date_literal(start)) & (F.col("day") <= date_literal(end))
+    return created_between(staged.filter(days), start, end).drop("day")
+
+
 def attach_session_ip(sessions: DataFrame, logins: DataFrame) -> DataFrame:
     """Each session (or per-login group of sessions) with its own login's IP address.
 

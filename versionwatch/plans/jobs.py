@@ -30,7 +30,13 @@ from versionwatch.operators.config import (
     upsert_config,
 )
 from versionwatch.operators.grading import classify
-from versionwatch.operators.inventory import build_inventory, session_delta
+from versionwatch.operators.inventory import (
+    build_inventory,
+    delta_of_parsed,
+    session_delta,
+    stage_parsed_sessions,
+    staged_between,
+)
 from versionwatch.operators.merge import merge_counts, merge_inventory
 from versionwatch.operators.snapshots import (
     due_snapshots,
@@ -141,8 +147,17 @@ class WeeklyRefresh:
     ``next_dir``, so running again after an interruption gives the same folder.
     """
 
-    def __init__(self, inputs: AuditInputs, state_dir: str, next_dir: str, as_of, idempotent: bool = False):
+    def __init__(
+        self,
+        inputs: AuditInputs,
+        state_dir: str,
+        next_dir: str,
+        as_of,
+        idempotent: bool = False,
+        staged: DataFrame | None = None,
+    ):
         self.inputs = inputs
+        self.staged = staged
         self.spark = inputs.sessions.sparkSession
         self.state_dir = state_dir
         self.next_dir = next_dir
@@ -168,7 +183,10 @@ class WeeklyRefresh:
     def write_delta(self) -> None:
         """The change set, stored so that the merge and the counts read it once."""
         start = hours_before_hour(self.checkpoint, 2)
-        delta = session_delta(self.inputs.sessions, self.inputs.logins, start, self.as_of)
+        if self.staged is not None:
+            delta = delta_of_parsed(staged_between(self.staged, start, self.as_of), self.inputs.logins)
+        else:
+            delta = session_delta(self.inputs.sessions, self.inputs.logins, start, self.as_of)
         st.replace_table(delta, self.next_dir, "delta")
 
     def write_inventory(self) -> None:
@@ -226,9 +244,20 @@ class WeeklyRefresh:
         return RefreshResult(inserted, updated, self.gap, changes, moved)
 
 
-def refresh(inputs: AuditInputs, state_dir: str, next_dir: str, as_of, idempotent: bool = False) -> RefreshResult:
-    """Run one weekly refresh from ``state_dir`` into ``next_dir``."""
-    return WeeklyRefresh(inputs, state_dir, next_dir, as_of, idempotent).run()
+def refresh(
+    inputs: AuditInputs,
+    state_dir: str,
+    next_dir: str,
+    as_of,
+    idempotent: bool = False,
+    staged: DataFrame | None = None,
+) -> RefreshResult:
+    """Run one weekly refresh from ``state_dir`` into ``next_dir``.
+
+    ``staged`` may hold sessions already parsed by ``stage_parsed_sessions`` and covering
+    the refresh window; the change set is then read from it.
+    """
+    return WeeklyRefresh(inputs, state_dir, next_dir, as_of, idempotent, staged).run()
 
 
 def weekly_dates(first, last) -> list[dt.datetime]:
@@ -246,12 +275,17 @@ def replay(inputs: AuditInputs, root_dir: str, bootstrap_at, last_refresh_at, id
     Each week's state is kept in its own folder below ``root_dir``; the catalog loaded
     at the bootstrap is never reloaded. Returns the final state folder.
     """
-    state = f"{root_dir.rstrip('/')}/{date_text(bootstrap_at)}"
+    root = root_dir.rstrip("/")
+    state = f"{root}/{date_text(bootstrap_at)}"
     bootstrap(inputs, state, bootstrap_at)
+    # The session log is parsed once for the whole replay; each week reads its own days.
+    staged_path = f"{root}/staged-sessions"
+    stage_parsed_sessions(inputs.sessions, hours_before_hour(bootstrap_at, 2), staged_path)
+    staged = inputs.sessions.sparkSession.read.parquet(staged_path)
     first = as_datetime(bootstrap_at) + dt.timedelta(days=7)
     for run_at in weekly_dates(first, last_refresh_at):
-        nxt = f"{root_dir.rstrip('/')}/{date_text(run_at)}"
-        refresh(inputs, state, nxt, run_at, idempotent)
+        nxt = f"{root}/{date_text(run_at)}"
+        refresh(inputs, state, nxt, run_at, idempotent, staged)
         state = nxt
     return state
 
