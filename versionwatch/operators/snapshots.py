@@ -75,6 +75,11 @@ def due_snapshots(
     return out
 
 
+def append_history(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """History with ``rows`` appended as they are: no deduplication."""
+    return history.select(list(HISTORY_COLUMNS)).unionByName(rows.select(list(HISTORY_COLUMNS)))
+
+
 def replace_week_rows(history: DataFrame, rows: DataFrame) -> DataFrame:
     """History with ``rows`` replacing any existing row of the same week and client."""
     kept = history.join(

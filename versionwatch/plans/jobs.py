@@ -39,6 +39,7 @@ from versionwatch.operators.inventory import (
 )
 from versionwatch.operators.merge import merge_counts, merge_inventory
 from versionwatch.operators.snapshots import (
+    append_history,
     due_snapshots,
     replace_week_rows,
     snapshot_zero_filled,
@@ -226,7 +227,7 @@ class WeeklyRefresh:
         st.replace_table(added, self.next_dir, "history_added")
         added = st.read_state(self.spark, self.next_dir, "history_added")
         old = st.read_state(self.spark, self.state_dir, "history").select(list(HISTORY_COLUMNS))
-        history = replace_week_rows(old, added) if self.idempotent else old.unionByName(added)
+        history = replace_week_rows(old, added) if self.idempotent else append_history(old, added)
         st.replace_table(history, self.next_dir, "history")
 
     def run(self) -> RefreshResult:
