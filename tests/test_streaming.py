@@ -73,3 +73,29 @@ def test_alerts_stream_in_many_batches(spark, data_dir):
     # Each alert key was appended once.
     alerts = spark.read.parquet(f"{root}/alerts")
     assert alerts.count() == alerts.select("user_name", "client_application_id", "client_application_version").distinct().count()
+
+
+def test_sessions_wait_for_late_logins(spark):
+    from tests.fixtures import environment, ts
+
+    # Made-up sessions and logins: logins 2 and 3 land only after the first batch.
+    sessions = [
+        (1, ts("2024-06-03 10:00:00"), "u1", 1, "JDBC 3.13.9", "3.13.9", environment("Linux", "etl")),
+        (2, ts("2024-06-03 10:30:00"), "u2", 2, "JDBC 3.13.9", "3.13.9", environment("Linux", "etl")),
+        (3, ts("2024-06-03 06:00:00"), "u3", 3, "ODBC 3.1.3", "3.1.3", environment("Linux", "etl")),
+    ]
+    root = tempfile.mkdtemp(prefix="late-")
+    login_rows = {"now": [(1, "10.0.0.1")]}
+
+    def logins():
+        return spark.createDataFrame(login_rows["now"], "event_id long, client_ip string")
+
+    job = InventoryStream(spark, logins, root)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SESSIONS_SCHEMA.fields)
+    job.fold_batch(spark.createDataFrame(sessions, schema), 0)
+    login_rows["now"] = [(1, "10.0.0.1"), (2, "10.0.0.2"), (3, "10.0.0.3")]
+    job.fold_batch(spark.createDataFrame([], schema), 1)
+    deltas = {(r.user_name, r.ip_address) for r in spark.read.parquet(f"{root}/deltas").collect()}
+    # u2 waited and was merged; u3 was more than two hours older than the newest session
+    # of the first batch, so it stopped waiting.
+    assert deltas == {("u1", "10.0.0.1"), ("u2", "10.0.0.2")}

@@ -141,16 +141,31 @@ def session_delta(sessions: DataFrame, logins: DataFrame, start, end) -> DataFra
     return delta_of_parsed(parsed_sessions(created_between(sessions, start, end)), logins)
 
 
-def delta_of_parsed(parsed: DataFrame, logins: DataFrame) -> DataFrame:
-    """The change set of sessions already passed through ``parsed_sessions``."""
-    per_login = _kept_groups(
+def per_login_groups(parsed: DataFrame) -> DataFrame:
+    """Parsed sessions reduced per (client id, version, os, tool, user, login id).
+
+    ``last_seen`` is the latest date and ``seen_at`` the latest time; web-console tools
+    are dropped here.
+    """
+    return _kept_groups(
         parsed.groupBy(SESSION_KEYS + ["login_event_id"]).agg(
-            F.max(F.to_date("created_on")).alias("last_seen"), tool_kept()
+            F.max(F.to_date("created_on")).alias("last_seen"),
+            F.max("created_on").alias("seen_at"),
+            tool_kept(),
         )
     )
+
+
+def delta_of_groups(per_login: DataFrame, logins: DataFrame) -> DataFrame:
+    """The change set of per-login groups: each joined to its login's IP, then grouped."""
     return to_inventory(latest_per_client_ip(attach_session_ip(per_login, logins)))
 
 
+def delta_of_parsed(parsed: DataFrame, logins: DataFrame) -> DataFrame:
+    """The change set of sessions already passed through ``parsed_sessions``."""
+    return delta_of_groups(per_login_groups(parsed), logins)
+
+
 def stage_parsed_sessions(sessions: DataFrame, start, path: str) -> None:
     """Store sessions from ``start`` on, parsed once and partitioned by day.
 

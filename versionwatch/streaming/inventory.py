@@ -1,7 +1,8 @@
 """Keep the inventory current continuously.
 
 Every micro-batch of sessions is reduced to a change set (joined to the login log and
-grouped on the full six-column grain) and stored under its batch id. When the stream
+grouped on the full six-column grain) and stored under its batch id; sessions whose
+login has not landed yet wait for it over the next micro-batches. When the stream
 has caught up, the stored change sets are folded into the inventory with the
 idempotent merge: full grain, NULL equal to NULL, the later ``last_seen`` wins. The
 fold is a maximum per key, so the result does not depend on batch boundaries, late or
@@ -15,22 +16,52 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from versionwatch.functions.calendar import ts_literal
-from versionwatch.operators.inventory import session_delta
+from versionwatch.operators.inventory import (
+    created_between,
+    delta_of_groups,
+    parsed_sessions,
+    per_login_groups,
+)
 from versionwatch.operators.merge import merge_inventory
 from versionwatch.schemas import DELTA_GRAIN, INVENTORY_COLUMNS, INVENTORY_SCHEMA
+from versionwatch.session import checkpointed, path_exists
 from versionwatch.streaming.sources import batch_path, read_batches
 
 DELTA_BATCH_SCHEMA = T.StructType(INVENTORY_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 
 
+PENDING_SCHEMA = T.StructType(
+    [
+        T.StructField("client_application_id", T.StringType()),
+        T.StructField("client_application_version", T.StringType()),
+        T.StructField("os", T.StringType()),
+        T.StructField("tool", T.StringType()),
+        T.StructField("user_name", T.StringType()),
+        T.StructField("login_event_id", T.LongType()),
+        T.StructField("last_seen", T.DateType()),
+        T.StructField("seen_at", T.TimestampType()),
+    ]
+)
+
+# How long, in event time, a session waits for its login row to arrive.
+LOGIN_WAIT_HOURS = 2
+
+
 class InventoryStream:
     """Fold arriving sessions into a stored inventory.
 
-    ``root`` holds ``progress`` (the stream checkpoint), ``deltas`` (one folder per
-    micro-batch) and, after ``compact()``, ``inventory``.
+    ``root`` holds ``progress`` (the stream checkpoint), ``deltas`` (one change set per
+    micro-batch), ``pending`` (sessions still waiting for their login, per micro-batch)
+    and, after ``compact()``, ``inventory``.
+
+    ``logins`` is a DataFrame, or a function returning one, read again for every
+    micro-batch so that logins landing after their sessions are seen. Sessions whose
+    login is not there yet are carried to the next micro-batch, reduced per login id,
+    until they are ``LOGIN_WAIT_HOURS`` older than the newest session of the batch; then
+    they are dropped, as the weekly refresh drops sessions without a login.
     """
 
-    def __init__(self, spark: SparkSession, logins: DataFrame, root: str, since=None):
+    def __init__(self, spark: SparkSession, logins, root: str, since=None):
         self.spark = spark
         self.logins = logins
         self.root = root.rstrip("/")
@@ -40,17 +71,43 @@ class InventoryStream:
     def deltas(self) -> str:
         return f"{self.root}/deltas"
 
+    @property
+    def pending(self) -> str:
+        return f"{self.root}/pending"
+
+    def current_logins(self) -> DataFrame:
+        return self.logins() if callable(self.logins) else self.logins
+
     def fold_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch's change set; a replay rewrites the same folder."""
-        delta = session_delta(batch, self.logins, self.since, None)
-        delta.write.mode("overwrite").parquet(batch_path(self.deltas, batch_id))
+        """Store one micro-batch's change set and what still waits; a replay rewrites both."""
+        logins = self.current_logins()
+        parsed = parsed_sessions(batch if self.since is None else created_between(batch, self.since, None))
+        groups = per_login_groups(parsed).select(PENDING_SCHEMA.fieldNames())
+        waiting = batch_path(self.pending, batch_id - 1)
+        if batch_id > 0 and path_exists(self.spark, waiting):
+            groups = groups.unionByName(self.spark.read.schema(PENDING_SCHEMA).parquet(waiting))
+        groups = checkpointed(groups)
+
+        delta_of_groups(groups, logins).write.mode("overwrite").parquet(batch_path(self.deltas, batch_id))
+
+        newest = groups.agg(
+            F.date_format(F.max("seen_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t")
+        ).first()["t"]
+        unmatched = groups.filter(F.col("login_event_id").isNotNull()).join(
+            logins.select(F.col("event_id").alias("login_event_id")), "login_event_id", "left_anti"
+        )
+        if newest is not None:
+            horizon = ts_literal(newest) - F.expr(f"INTERVAL {LOGIN_WAIT_HOURS} HOURS")
+            unmatched = unmatched.filter(F.col("seen_at") >= horizon)
+        else:
+            unmatched = unmatched.limit(0)
+        unmatched.select(PENDING_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+            batch_path(self.pending, batch_id)
+        )
 
     def start(self, sessions: DataFrame, available_now: bool = True):
-        if self.since is not None:
-            sessions = sessions.filter(F.col("created_on") >= ts_literal(self.since))
-        writer = (
-            sessions.writeStream.foreachBatch(self.fold_batch)
-            .option("checkpointLocation", f"{self.root}/progress")
+        writer = sessions.writeStream.foreachBatch(self.fold_batch).option(
+            "checkpointLocation", f"{self.root}/progress"
         )
         if available_now:
             writer = writer.trigger(availableNow=True)
