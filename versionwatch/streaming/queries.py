@@ -22,7 +22,10 @@ def stream_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = AuditInputs.read(spark, data_dir)
     root = new_run_dir(spark, "stream-inventory")
     bootstrap(inputs, f"{root}/state", cal.AUDIT_AT)
-    job = InventoryStream(spark, inputs.logins, root, since=hours_before_hour(cal.AUDIT_AT, 2))
+    # The login log is read again for every micro-batch, so late logins are seen.
+    job = InventoryStream(
+        spark, lambda: scan_logins(spark, data_dir), root, since=hours_before_hour(cal.AUDIT_AT, 2)
+    )
     job.run_until_caught_up(session_stream(spark, data_dir, SESSION_FILE))
     return job.compact(inventory_of(spark, f"{root}/state"))
 
