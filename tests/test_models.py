@@ -91,7 +91,7 @@ def test_upgrade_propensity_matches_brute_force(spark, data_dir):
     from versionwatch.operators import usage
     from versionwatch.operators.reports import only_deprecated
     from versionwatch.plans import calendar as cal
-    from versionwatch.plans.grading import _classified
+    from versionwatch.plans.grading import audit_classified
     from versionwatch.sources.tables import scan_sessions
 
     def parts(v):
@@ -120,7 +120,7 @@ def test_upgrade_propensity_matches_brute_force(spark, data_dir):
     named = usage.named_sessions(sessions).select(
         "user_name", "app_name", F.to_date("created_on").alias("day")
     ).toPandas()
-    deprecated = only_deprecated(_classified(spark, data_dir)).toPandas()
+    deprecated = only_deprecated(audit_classified(spark, data_dir)).toPandas()
 
     events = events[[raised(a, b) for a, b in zip(events.from_version, events.to_version)]]
     ups = events.groupby(["user_name", "app_name"]).size().rename("upgrades")

@@ -14,7 +14,7 @@ COLUMNS = "client_app_id, app_name, app_version, last_seen, os, tool, user_name,
 def test_replay_matches_stepwise_sql(spark, data_dir):
     con = duck(data_dir)
     con.execute(
-        f"CREATE TABLE state AS WITH {ref._inventory('inv', '2023-12-01 00:00:00', '2024-03-03 01:00:00')} "
+        f"CREATE TABLE state AS WITH {ref.inventory_cte('inv', '2023-12-01 00:00:00', '2024-03-03 01:00:00')} "
         f"SELECT {COLUMNS} FROM inv"
     )
     # The first delta starts two hours before the bootstrap's hour; every weekly run
@@ -24,7 +24,7 @@ def test_replay_matches_stepwise_sql(spark, data_dir):
     run = dt.datetime(2024, 3, 10, 1)
     while run <= dt.datetime(2024, 6, 30, 1):
         end = run.strftime("%Y-%m-%d %H:%M:%S")
-        step = f"WITH {ref._delta('dlt', start, end)},\n{ref._merge('mrg', 'state', 'dlt', False)}\nSELECT {COLUMNS} FROM mrg"
+        step = f"WITH {ref.delta_cte('dlt', start, end)},\n{ref.merge_ctes('mrg', 'state', 'dlt', False)}\nSELECT {COLUMNS} FROM mrg"
         con.execute(f"CREATE TABLE nxt AS {step}")
         con.execute("DROP TABLE state")
         con.execute("ALTER TABLE nxt RENAME TO state")

@@ -65,9 +65,9 @@ def test_daily_counts_stream_in_many_batches(spark, data_dir):
 def test_alerts_stream_in_many_batches(spark, data_dir):
     landing = _land_in_files(spark, data_dir, 3)
     root = tempfile.mkdtemp(prefix="alerts-")
-    from versionwatch.plans.grading import _policy
+    from versionwatch.plans.grading import audit_policy
 
-    policy = _policy(spark, data_dir).checkpoint(eager=True)
+    policy = audit_policy(spark, data_dir).checkpoint(eager=True)
     monitors.run_deprecated_alerts(session_stream(spark, landing, max_files_per_trigger=1), policy, root)
     assert not diff(monitors.deprecated_alerts(spark, root), duck(data_dir), ref.STREAM_DEPRECATED_ALERTS_SQL)
     # Each alert key was appended once.

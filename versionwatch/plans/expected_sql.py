@@ -58,7 +58,7 @@ def _env_sessions(name: str, start: str | None, end: str | None, source: str = "
 )"""
 
 
-def _inventory(name: str, start: str, end: str) -> str:
+def inventory_cte(name: str, start: str, end: str) -> str:
     """CTE ``name``: the bootstrap inventory of sessions in [start, end)."""
     return f"""{_env_sessions(name + '_s', start, end)},
 {name}_g AS (
@@ -77,7 +77,7 @@ def _inventory(name: str, start: str, end: str) -> str:
 )"""
 
 
-def _delta(name: str, start: str, end: str | None) -> str:
+def delta_cte(name: str, start: str, end: str | None) -> str:
     """CTE ``name``: a refresh change set of sessions in [start, end)."""
     return f"""{_env_sessions(name + '_s', start, end)},
 {name}_g AS (
@@ -169,7 +169,7 @@ OVERLAP_START = "2024-06-01 23:00:00"
 
 _AUDIT_STATE = ",\n".join(
     [
-        _inventory("inv", LOOKBACK_START, AUDIT_AT),
+        inventory_cte("inv", LOOKBACK_START, AUDIT_AT),
         _catalog("cat", AUDIT_AT, "2024-06-02"),
         _policy("pol", "cat"),
         _graded("cls", "inv", "pol"),
@@ -177,7 +177,7 @@ _AUDIT_STATE = ",\n".join(
 )
 
 
-def _merge(name: str, inventory: str, delta: str, idempotent: bool) -> str:
+def merge_ctes(name: str, inventory: str, delta: str, idempotent: bool) -> str:
     """CTEs ``name`` (merged rows with an action tag) for a refresh merge."""
     keys = (
         ["client_app_id", "app_version", "os", "tool", "user_name", "ip_address"]
@@ -209,7 +209,7 @@ def _merge(name: str, inventory: str, delta: str, idempotent: bool) -> str:
 
 def _refreshed(end: str, idempotent: bool) -> str:
     return ",\n".join(
-        [_AUDIT_STATE, _delta("dlt", OVERLAP_START, end), _merge("mrg", "inv", "dlt", idempotent)]
+        [_AUDIT_STATE, delta_cte("dlt", OVERLAP_START, end), merge_ctes("mrg", "inv", "dlt", idempotent)]
     )
 
 
@@ -234,7 +234,7 @@ def _snapshot(name: str, graded: str, week: str, zero: bool) -> str:
 BOOTSTRAP_INVENTORY_SQL = f"WITH {_AUDIT_STATE}\nSELECT {_INVENTORY_COLUMNS} FROM inv"
 BOOTSTRAP_RERUN_SQL = BOOTSTRAP_INVENTORY_SQL
 REBUILD_INVENTORY_SQL = (
-    f"WITH {_inventory('inv', LOOKBACK_START, NEXT_AT)}\nSELECT {_INVENTORY_COLUMNS} FROM inv"
+    f"WITH {inventory_cte('inv', LOOKBACK_START, NEXT_AT)}\nSELECT {_INVENTORY_COLUMNS} FROM inv"
 )
 CLASSIFY_INVENTORY_SQL = f"WITH {_AUDIT_STATE}\nSELECT {_CLASSIFIED_COLUMNS} FROM cls"
 LOAD_VERSION_CATALOG_SQL = f"WITH {_catalog('cat', AUDIT_AT, '2024-06-02')}\nSELECT * FROM cat"
@@ -339,7 +339,7 @@ SELECT client_app_id, users, place FROM r WHERE place <= 10"""
 
 REGRADE_BETWEEN_CATALOGS_SQL = "WITH " + ",\n".join(
     [
-        _inventory("inv", LOOKBACK_START, AUDIT_AT),
+        inventory_cte("inv", LOOKBACK_START, AUDIT_AT),
         _catalog("oldc", AUDIT_AT, "2024-06-02", fetched_on="2024-03-01"),
         _policy("oldp_all", "oldc"),
         "oldp AS (SELECT DISTINCT * FROM oldp_all)",
@@ -358,11 +358,11 @@ FROM oldg o JOIN newg n
  AND o.os IS NOT DISTINCT FROM n.os AND o.tool IS NOT DISTINCT FROM n.tool AND o.user_name IS NOT DISTINCT FROM n.user_name
 WHERE o.is_unknown_driver IS DISTINCT FROM n.is_unknown_driver OR o.is_deprecated IS DISTINCT FROM n.is_deprecated"""
 
-VANISHED_CLIENT_VERSIONS_SQL = f"""WITH {_inventory('inv', LOOKBACK_START, AUDIT_AT)}
+VANISHED_CLIENT_VERSIONS_SQL = f"""WITH {inventory_cte('inv', LOOKBACK_START, AUDIT_AT)}
 SELECT client_app_id, any_value(app_name) AS app_name, max(last_seen) AS last_seen
 FROM inv GROUP BY client_app_id HAVING max(last_seen) < DATE '2024-05-03'"""
 
-MERGE_KEY_CONFLICTS_SQL = f"""WITH {_inventory('inv', LOOKBACK_START, AUDIT_AT)}
+MERGE_KEY_CONFLICTS_SQL = f"""WITH {inventory_cte('inv', LOOKBACK_START, AUDIT_AT)}
 SELECT client_app_id, os, tool, ip_address, count(*) AS row_count, count(DISTINCT user_name) AS users,
        count(DISTINCT app_version) AS versions
 FROM inv WHERE client_app_id IS NOT NULL AND os IS NOT NULL AND tool IS NOT NULL AND ip_address IS NOT NULL
@@ -370,7 +370,7 @@ GROUP BY ALL HAVING count(*) > 1"""
 
 # Weekly refresh -------------------------------------------------------------------------------
 
-REFRESH_DELTA_SQL = f"WITH {_delta('dlt', OVERLAP_START, NEXT_AT)}\nSELECT {_INVENTORY_COLUMNS} FROM dlt"
+REFRESH_DELTA_SQL = f"WITH {delta_cte('dlt', OVERLAP_START, NEXT_AT)}\nSELECT {_INVENTORY_COLUMNS} FROM dlt"
 REFRESH_INVENTORY_SQL = f"WITH {_refreshed(NEXT_AT, False)}\nSELECT {_INVENTORY_COLUMNS} FROM mrg"
 REFRESH_RESTART_SQL = REFRESH_INVENTORY_SQL
 REFRESH_INVENTORY_IDEMPOTENT_SQL = (
@@ -420,7 +420,7 @@ SELECT conf_name,
             THEN DATE '2024-06-09' ELSE last_updated_date END AS last_updated_date
 FROM boot"""
 
-NEW_CLIENT_VERSIONS_SQL = f"""WITH {_inventory('inv', LOOKBACK_START, AUDIT_AT)},
+NEW_CLIENT_VERSIONS_SQL = f"""WITH {inventory_cte('inv', LOOKBACK_START, AUDIT_AT)},
 {_env_sessions('ds', OVERLAP_START, NEXT_AT)},
 dsl AS (SELECT * FROM ds WHERE EXISTS (SELECT 1 FROM logins l WHERE l.event_id = ds.login_event_id))
 SELECT client_application_id AS client_app_id, {_name('client_application_id')} AS app_name,
@@ -430,9 +430,9 @@ GROUP BY client_application_id"""
 
 STREAM_INVENTORY_SQL = "WITH " + ",\n".join(
     [
-        _inventory("inv", LOOKBACK_START, AUDIT_AT),
-        _delta("dlt", OVERLAP_START, None),
-        _merge("mrg", "inv", "dlt", True),
+        inventory_cte("inv", LOOKBACK_START, AUDIT_AT),
+        delta_cte("dlt", OVERLAP_START, None),
+        merge_ctes("mrg", "inv", "dlt", True),
     ]
 ) + f"\nSELECT {_INVENTORY_COLUMNS} FROM mrg"
 STREAM_INVENTORY_RESTART_SQL = STREAM_INVENTORY_SQL

@@ -19,18 +19,21 @@ from versionwatch.sources.tables import scan_config, scan_tracked_clients, scan_
 WATCHED_CLIENTS = ["JDBC", "ODBC", "Go"]
 
 
-def _policy(spark: SparkSession, data_dir: str, as_of=cal.AUDIT_AT) -> DataFrame:
+def audit_policy(spark: SparkSession, data_dir: str, as_of=cal.AUDIT_AT) -> DataFrame:
+    """The version policy loaded at ``as_of`` from the stored feed and tracked clients."""
     catalog = cat.load_version_catalog(scan_version_feed(spark, data_dir), as_of)
     return cat.version_policy(catalog, scan_tracked_clients(spark, data_dir))
 
 
-def _inventory(spark: SparkSession, data_dir: str, as_of=cal.AUDIT_AT) -> DataFrame:
+def audit_inventory(spark: SparkSession, data_dir: str, as_of=cal.AUDIT_AT) -> DataFrame:
+    """The bootstrap inventory at ``as_of``, computed lazily from the logs."""
     inputs = AuditInputs.read(spark, data_dir)
     return build_inventory(inputs.sessions, inputs.logins, as_of)
 
 
-def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grading.classify(_inventory(spark, data_dir), _policy(spark, data_dir))
+def audit_classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inventory at the audit date graded against the policy loaded then."""
+    return grading.classify(audit_inventory(spark, data_dir), audit_policy(spark, data_dir))
 
 
 def load_version_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,17 +43,17 @@ def load_version_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog joined to tracked clients, threshold split into integer parts."""
-    return _policy(spark, data_dir)
+    return audit_policy(spark, data_dir)
 
 
 def graded_client_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client names the audit grades, for the reports' name filter."""
-    return cat.graded_client_names(_policy(spark, data_dir))
+    return cat.graded_client_names(audit_policy(spark, data_dir))
 
 
 def catalog_is_stale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the catalog loaded at the audit date is older than a check a week later."""
-    return cat.catalog_is_stale(_policy(spark, data_dir), cal.NEXT_REFRESH_AT)
+    return cat.catalog_is_stale(audit_policy(spark, data_dir), cal.NEXT_REFRESH_AT)
 
 
 def last_refresh_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,22 +73,22 @@ def catalog_threshold_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bootstrap inventory graded against the policy loaded at the audit date."""
-    return _classified(spark, data_dir)
+    return audit_classified(spark, data_dir)
 
 
 def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail report of every graded row, unknown rows included."""
-    return reports.session_report(_classified(spark, data_dir))
+    return reports.session_report(audit_classified(spark, data_dir))
 
 
 def deprecated_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail report of the rows below the end-of-support threshold."""
-    return reports.session_report(_classified(spark, data_dir), deprecated_only=True)
+    return reports.session_report(audit_classified(spark, data_dir), deprecated_only=True)
 
 
 def recent_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known rows per client version and last-seen day over the last seven days."""
-    return reports.recent_version_counts(_classified(spark, data_dir), cal.AUDIT_AT, days=cal.RECENT_DAYS)
+    return reports.recent_version_counts(audit_classified(spark, data_dir), cal.AUDIT_AT, days=cal.RECENT_DAYS)
 
 
 def daily_client_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,32 +98,32 @@ def daily_client_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def support_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inventory row placed in one support tier."""
-    return grading.support_tier(_inventory(spark, data_dir), _policy(spark, data_dir))
+    return grading.support_tier(audit_inventory(spark, data_dir), audit_policy(spark, data_dir))
 
 
 def deprecated_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts still on a deprecated client version."""
-    return reports.deprecated_users(_classified(spark, data_dir))
+    return reports.deprecated_users(audit_classified(spark, data_dir))
 
 
 def deprecated_by_tool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict counts per tool."""
-    return reports.verdict_counts_by(_classified(spark, data_dir), "tool")
+    return reports.verdict_counts_by(audit_classified(spark, data_dir), "tool")
 
 
 def deprecated_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict counts per operating system."""
-    return reports.verdict_counts_by(_classified(spark, data_dir), "os")
+    return reports.verdict_counts_by(audit_classified(spark, data_dir), "os")
 
 
 def deprecated_ip_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses deprecated client versions connect from."""
-    return reports.deprecated_ip_addresses(_classified(spark, data_dir))
+    return reports.deprecated_ip_addresses(audit_classified(spark, data_dir))
 
 
 def top_deprecated_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten deprecated client ids used by the most accounts."""
-    return reports.top_deprecated_versions(_classified(spark, data_dir), 10)
+    return reports.top_deprecated_versions(audit_classified(spark, data_dir), 10)
 
 
 def regrade_between_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,14 +136,14 @@ def regrade_between_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     new = cat.version_policy(
         cat.flatten_version_feed(cat.download_fetched_on(feed, cal.NEWER_CATALOG_ON), cal.AUDIT_AT), tracked
     )
-    return grading.regrade(_inventory(spark, data_dir), old, new)
+    return grading.regrade(audit_inventory(spark, data_dir), old, new)
 
 
 def vanished_client_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client ids nobody has used for thirty days."""
-    return reports.vanished_client_versions(_inventory(spark, data_dir), cal.AUDIT_AT, cal.VANISHED_DAYS)
+    return reports.vanished_client_versions(audit_inventory(spark, data_dir), cal.AUDIT_AT, cal.VANISHED_DAYS)
 
 
 def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows that share the weekly refresh's merge key."""
-    return reports.merge_key_conflicts(_inventory(spark, data_dir))
+    return reports.merge_key_conflicts(audit_inventory(spark, data_dir))

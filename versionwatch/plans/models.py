@@ -10,7 +10,7 @@ from versionwatch.operators import models, snapshots, usage
 from versionwatch.operators.grading import classify
 from versionwatch.operators.reports import only_deprecated
 from versionwatch.plans import calendar as cal
-from versionwatch.plans.grading import _inventory, _policy
+from versionwatch.plans.grading import audit_inventory, audit_policy
 from versionwatch.sources.tables import scan_history, scan_logins, scan_sessions
 
 # Logins before this instant train the failure model; later attempts are scored.
@@ -41,5 +41,5 @@ def upgrade_propensity(spark: SparkSession, data_dir: str, as_of=cal.AUDIT_AT) -
     use = named.groupBy("user_name", "app_name").agg(
         F.min(F.to_date("created_on")).alias("first_day"), F.max(F.to_date("created_on")).alias("last_day")
     )
-    deprecated = only_deprecated(classify(_inventory(spark, data_dir, as_of), _policy(spark, data_dir, as_of)))
+    deprecated = only_deprecated(classify(audit_inventory(spark, data_dir, as_of), audit_policy(spark, data_dir, as_of)))
     return models.upgrade_propensity(events, use, deprecated, horizon_days=30)
