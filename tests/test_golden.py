@@ -188,3 +188,12 @@ def test_seed_tracked_clients(spark):
 
     rows = seed_tracked_clients(spark).collect()
     assert len(rows) == 16 and sum(r.is_supported for r in rows) == 10
+
+
+def test_unknown_rows_are_never_deprecated(spark, data_dir):
+    from versionwatch.plans.grading import classify_inventory
+
+    df = classify_inventory(spark, data_dir)
+    bad = df.filter("is_unknown_driver AND (is_deprecated IS NULL OR is_deprecated)").count()
+    assert bad == 0
+    assert df.filter("is_unknown_driver IS NULL").count() == 0
