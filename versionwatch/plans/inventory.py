@@ -88,7 +88,7 @@ def refresh_history_rows_idempotent(spark: SparkSession, data_dir: str) -> DataF
 def refresh_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows inserted and updated by the weekly refresh, with the summary message."""
     nxt, _ = _refreshed(spark, data_dir)
-    return merge_counts(spark.read.parquet(st.state_path(nxt, "inventory")))
+    return merge_counts(st.read_merged(spark, nxt))
 
 
 def refresh_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,7 +197,7 @@ class WeeklyRefresh:
         st.replace_table(merged, self.next_dir, "inventory")
 
     def counts(self) -> tuple[int, int]:
-        merged = self.spark.read.parquet(st.state_path(self.next_dir, "inventory"))
+        merged = st.read_merged(self.spark, self.next_dir)
         row = merge_counts(merged).first()
         return int(row["rows_inserted"]), int(row["rows_updated"])
 

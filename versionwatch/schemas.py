@@ -74,6 +74,17 @@ CATALOG_COLUMNS = [
     "eol_date",
 ]
 
+CATALOG_SCHEMA = T.StructType(
+    [
+        T.StructField("app_name", T.StringType()),
+        T.StructField("client_id", T.StringType()),
+        T.StructField("recommended_version", T.StringType()),
+        T.StructField("minimum_version", T.StringType()),
+        T.StructField("near_end_of_support_version", T.StringType()),
+        T.StructField("eol_date", T.DateType()),
+    ]
+)
+
 POLICY_COLUMNS = [
     "app_name",
     "client_id",

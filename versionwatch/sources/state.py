@@ -10,6 +10,7 @@ complete folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from versionwatch import schemas
 from versionwatch.session import path_exists
@@ -27,11 +28,29 @@ def table_exists(spark: SparkSession, state_dir: str, table: str) -> bool:
     return path_exists(spark, state_path(state_dir, table) + "/_SUCCESS")
 
 
+# Fixed schemas of the stored tables: reading with them skips schema discovery.
+_STATE_SCHEMAS = {
+    "tracked": schemas.TRACKED_SCHEMA,
+    "catalog": schemas.CATALOG_SCHEMA,
+    "inventory": schemas.INVENTORY_SCHEMA,
+    "delta": schemas.INVENTORY_SCHEMA,
+    "history": schemas.HISTORY_SCHEMA,
+    "history_added": schemas.HISTORY_SCHEMA,
+    "config": schemas.CONFIG_SCHEMA,
+}
+
+
 def read_state(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
-    df = spark.read.parquet(state_path(state_dir, table))
-    if table == "inventory":
-        return df.select(schemas.INVENTORY_COLUMNS)
-    return df
+    reader = spark.read
+    if table in _STATE_SCHEMAS:
+        reader = reader.schema(_STATE_SCHEMAS[table])
+    return reader.parquet(state_path(state_dir, table))
+
+
+def read_merged(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The inventory a refresh wrote, with the ``last_action`` of each row."""
+    schema = T.StructType(schemas.INVENTORY_SCHEMA.fields + [T.StructField("last_action", T.StringType())])
+    return spark.read.schema(schema).parquet(state_path(state_dir, "inventory"))
 
 
 def replace_table(df: DataFrame, state_dir: str, table: str) -> None:
