@@ -197,3 +197,11 @@ def test_unknown_rows_are_never_deprecated(spark, data_dir):
     bad = df.filter("is_unknown_driver AND (is_deprecated IS NULL OR is_deprecated)").count()
     assert bad == 0
     assert df.filter("is_unknown_driver IS NULL").count() == 0
+
+
+def test_published_views_scan_by_name(spark, data_dir):
+    from versionwatch.plans.views import VIEWS, register_audit_views
+
+    listed = {r.view_name: r.row_count for r in register_audit_views(spark, data_dir).collect()}
+    assert set(listed) == set(VIEWS)
+    assert spark.sql("SELECT count(*) FROM audit_classified").first()[0] == listed["audit_inventory"]

@@ -13,15 +13,15 @@ from versionwatch.plans.jobs import AuditInputs, bootstrap, policy_of
 from versionwatch.session import new_run_dir
 from versionwatch.sources import state as st
 
-# View name -> what it shows.
+# View name -> what it shows. The prefix keeps them apart from the input tables' names.
 VIEWS = {
-    "tracked_clients": "which client names are known and graded",
-    "client_catalog": "the loaded client version catalog",
-    "client_policy": "catalog joined to tracked clients, threshold split into integers",
-    "client_inventory": "the stored inventory",
-    "classified_sessions": "the inventory with its verdicts",
-    "deprecation_history": "the weekly deprecation snapshots",
-    "audit_config": "settings, including the refresh checkpoint",
+    "audit_tracked_clients": "which client names are known and graded",
+    "audit_catalog": "the loaded client version catalog",
+    "audit_policy": "catalog joined to tracked clients, threshold split into integers",
+    "audit_inventory": "the stored inventory",
+    "audit_classified": "the inventory with its verdicts",
+    "audit_history": "the weekly deprecation snapshots",
+    "audit_settings": "settings, including the refresh checkpoint",
 }
 
 
@@ -34,13 +34,13 @@ def publish_views(spark: SparkSession, state_dir: str) -> list[str]:
     policy = policy_of(spark, state_dir)
     inventory = st.read_state(spark, state_dir, "inventory")
     frames = {
-        "tracked_clients": st.read_state(spark, state_dir, "tracked"),
-        "client_catalog": st.read_state(spark, state_dir, "catalog"),
-        "client_policy": policy,
-        "client_inventory": inventory,
-        "classified_sessions": classify(inventory, policy),
-        "deprecation_history": st.read_state(spark, state_dir, "history"),
-        "audit_config": st.read_state(spark, state_dir, "config"),
+        "audit_tracked_clients": st.read_state(spark, state_dir, "tracked"),
+        "audit_catalog": st.read_state(spark, state_dir, "catalog"),
+        "audit_policy": policy,
+        "audit_inventory": inventory,
+        "audit_classified": classify(inventory, policy),
+        "audit_history": st.read_state(spark, state_dir, "history"),
+        "audit_settings": st.read_state(spark, state_dir, "config"),
     }
     for name, df in frames.items():
         df.createOrReplaceTempView(name)
