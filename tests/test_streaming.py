@@ -99,3 +99,17 @@ def test_sessions_wait_for_late_logins(spark):
     # u2 waited and was merged; u3 was more than two hours older than the newest session
     # of the first batch, so it stopped waiting.
     assert deltas == {("u1", "10.0.0.1"), ("u2", "10.0.0.2")}
+
+
+def test_streams_keep_an_explicit_state_store(spark):
+    from versionwatch.streaming.sources import DISK_STATE_STORE, STATE_STORE_KEY, use_disk_state_store
+
+    chosen = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(STATE_STORE_KEY)
+    spark.conf.set(STATE_STORE_KEY, chosen)
+    use_disk_state_store(spark)
+    assert spark.conf.get(STATE_STORE_KEY) == chosen
+    spark.conf.unset(STATE_STORE_KEY)
+    use_disk_state_store(spark)
+    assert spark.conf.get(STATE_STORE_KEY) == DISK_STATE_STORE
+    spark.conf.set(STATE_STORE_KEY, before)
