@@ -13,8 +13,13 @@ from versionwatch.operators import grading, reports
 from versionwatch.operators.config import last_refresh_date as checkpoint_date
 from versionwatch.operators.inventory import build_inventory
 from versionwatch.plans import calendar as cal
-from versionwatch.plans.jobs import AuditInputs
-from versionwatch.sources.tables import scan_config, scan_tracked_clients, scan_version_feed
+from versionwatch.sources.tables import (
+    scan_config,
+    scan_logins,
+    scan_sessions,
+    scan_tracked_clients,
+    scan_version_feed,
+)
 
 WATCHED_CLIENTS = ["JDBC", "ODBC", "Go"]
 
@@ -27,8 +32,7 @@ def audit_policy(spark: SparkSession, data_dir: str, as_of=cal.AUDIT_AT) -> Data
 
 def audit_inventory(spark: SparkSession, data_dir: str, as_of=cal.AUDIT_AT) -> DataFrame:
     """The bootstrap inventory at ``as_of``, computed lazily from the logs."""
-    inputs = AuditInputs.read(spark, data_dir)
-    return build_inventory(inputs.sessions, inputs.logins, as_of)
+    return build_inventory(scan_sessions(spark, data_dir), scan_logins(spark, data_dir), as_of)
 
 
 def audit_classified(spark: SparkSession, data_dir: str) -> DataFrame:
