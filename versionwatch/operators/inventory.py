@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from versionwatch.functions.calendar import date_literal, hours_before_hour, months_back, ts_literal
+from versionwatch.functions.calendar import hours_before_hour, months_back, ts_literal
 from versionwatch.functions.columns import (
     environment,
     is_excluded_id,
@@ -166,28 +166,32 @@ def delta_of_parsed(parsed: DataFrame, logins: DataFrame) -> DataFrame:
     return delta_of_groups(per_login_groups(parsed), logins)
 
 
+def _week(column) -> "F.Column":
+    return F.to_date(F.date_trunc("week", column))
+
+
 def stage_parsed_sessions(sessions: DataFrame, start, path: str) -> None:
-    """Store sessions from ``start`` on, parsed once and partitioned by day.
+    """Store sessions from ``start`` on, parsed once and partitioned by week.
 
-    A backfill replays many weekly windows; each then reads only its own days from the
-    staged table instead of scanning and parsing the whole log again.
+    A backfill replays many weekly windows; each then reads only the one or two weeks it
+    spans from the staged table instead of scanning and parsing the whole log again.
     """
     spark = sessions.sparkSession
     parsed = parsed_sessions(created_between(sessions, start, None)).withColumn(
-        "day", F.to_date("created_on")
+        "week", _week(F.col("created_on"))
     )
-    # Contiguous time ranges per task: each task writes one or two day folders, not a
-    # file for every day it happens to hold.
+    # Contiguous time ranges per task: each task writes one or two week folders, not a
+    # file for every week it happens to hold.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parsed.repartitionByRange(parts, "day", "created_on").write.partitionBy("day").mode(
+    parsed.repartitionByRange(parts, "week", "created_on").write.partitionBy("week").mode(
         "overwrite"
     ).parquet(path)
 
 
 def staged_between(staged: DataFrame, start, end) -> DataFrame:
-    """Rows of a staged table in [start, end): day partitions pruned, then exact times."""
-    days = (F.col("day") >= date_literal(start)) & (F.col("day") <= date_literal(end))
-    return created_between(staged.filter(days), start, end).drop("day")
+    """Rows of a staged table in [start, end): week partitions pruned, then exact times."""
+    weeks = (F.col("week") >= _week(ts_literal(start))) & (F.col("week") <= _week(ts_literal(end)))
+    return created_between(staged.filter(weeks), start, end).drop("week")
 
 
 def attach_session_ip(sessions: DataFrame, logins: DataFrame) -> DataFrame:
