@@ -32,3 +32,25 @@ def test_replay_matches_stepwise_sql(spark, data_dir):
         run += dt.timedelta(days=7)
     expected = duck_rows(con, "SELECT * FROM state")
     assert spark_rows(inventory.weekly_refresh_replay(spark, data_dir)) == expected
+
+
+def test_run_log_matches_each_refresh(spark, data_dir):
+    import tempfile
+
+    from versionwatch.plans import calendar as cal
+    from versionwatch.plans.jobs import AuditInputs, bootstrap, refresh, run_log, weekly_dates
+
+    inputs = AuditInputs.read(spark, data_dir)
+    root = tempfile.mkdtemp(prefix="runlog-")
+    state = f"{root}/2024-03-03"
+    bootstrap(inputs, state, cal.BACKFILL_BOOTSTRAP_AT)
+    expected = {}
+    for run_at in weekly_dates("2024-03-10 01:00:00", "2024-04-07 01:00:00"):
+        nxt = f"{root}/{run_at:%Y-%m-%d}"
+        result = refresh(inputs, state, nxt, run_at)
+        expected[run_at.date()] = (result.rows_inserted, result.rows_updated, f"{run_at:%Y-%m-%d}")
+        state = nxt
+    log = run_log(spark, root, cal.BACKFILL_BOOTSTRAP_AT, "2024-04-07 01:00:00").collect()
+    got = {r.run_date: (r.rows_inserted, r.rows_updated, r.checkpoint) for r in log}
+    assert got == expected
+    assert all(r.history_rows > 0 for r in log)

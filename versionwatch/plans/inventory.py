@@ -13,7 +13,15 @@ from versionwatch.operators.inventory import build_inventory, delta_sessions, se
 from versionwatch.operators.merge import merge_counts
 from versionwatch.operators.reports import new_client_versions as new_versions_report
 from versionwatch.plans import calendar as cal
-from versionwatch.plans.jobs import AuditInputs, WeeklyRefresh, bootstrap, inventory_of, refresh, replay
+from versionwatch.plans.jobs import (
+    AuditInputs,
+    WeeklyRefresh,
+    bootstrap,
+    inventory_of,
+    refresh,
+    replay,
+    run_log,
+)
 from versionwatch.session import new_run_dir
 from versionwatch.sources import state as st
 from versionwatch.sources.tables import scan_history
@@ -131,3 +139,12 @@ def weekly_refresh_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     final = replay(inputs, root, cal.BACKFILL_BOOTSTRAP_AT, cal.BACKFILL_LAST_REFRESH_AT)
     return inventory_of(spark, final)
 
+
+
+def refresh_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill audit trail: per weekly run, rows inserted and updated, history rows
+    appended and the checkpoint left behind."""
+    inputs = AuditInputs.read(spark, data_dir)
+    root = new_run_dir(spark, "backfill")
+    replay(inputs, root, cal.BACKFILL_BOOTSTRAP_AT, cal.BACKFILL_LAST_REFRESH_AT)
+    return run_log(spark, root, cal.BACKFILL_BOOTSTRAP_AT, cal.BACKFILL_LAST_REFRESH_AT)

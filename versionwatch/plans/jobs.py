@@ -291,6 +291,46 @@ def replay(inputs: AuditInputs, root_dir: str, bootstrap_at, last_refresh_at, id
     return state
 
 
+def run_log(spark: SparkSession, root_dir: str, bootstrap_at, last_refresh_at) -> DataFrame:
+    """One row per weekly run of a replay: what it changed, appended and left behind.
+
+    Read back from each week's state folder: rows inserted and updated by the merge, the
+    history rows the run appended, and the checkpoint it left.
+    """
+    root = root_dir.rstrip("/")
+    first = as_datetime(bootstrap_at) + dt.timedelta(days=7)
+    nothing = {"rows_inserted": None, "rows_updated": None, "history_rows": None, "checkpoint": None}
+
+    def row(frame: DataFrame, run_at, values: dict) -> DataFrame:
+        cols = {**nothing, **values}
+        return frame.select(
+            F.lit(date_text(run_at)).cast("date").alias("run_date"),
+            *[
+                (v if v is not None else F.lit(None)).cast("string" if k == "checkpoint" else "long").alias(k)
+                for k, v in cols.items()
+            ],
+        )
+
+    parts = []
+    for run_at in weekly_dates(first, last_refresh_at):
+        folder = f"{root}/{date_text(run_at)}"
+        merged = st.read_merged(spark, folder).agg(
+            F.count_if(F.col("last_action") == "inserted").alias("i"),
+            F.count_if(F.col("last_action") == "updated").alias("u"),
+        )
+        parts.append(row(merged, run_at, {"rows_inserted": F.col("i"), "rows_updated": F.col("u")}))
+        added = st.read_state(spark, folder, "history_added").agg(F.count(F.lit(1)).alias("n"))
+        parts.append(row(added, run_at, {"history_rows": F.col("n")}))
+        config = st.read_state(spark, folder, "config").filter(F.col("conf_name") == CHECKPOINT_KEY)
+        parts.append(row(config, run_at, {"checkpoint": F.col("conf_value")}))
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    return combined.groupBy("run_date").agg(
+        *[F.max(c).alias(c) for c in ("rows_inserted", "rows_updated", "history_rows", "checkpoint")]
+    )
+
+
 def inventory_of(spark: SparkSession, state_dir: str) -> DataFrame:
     return st.read_state(spark, state_dir, "inventory").select(INVENTORY_COLUMNS)
 
