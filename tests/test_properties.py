@@ -70,12 +70,13 @@ def _unique_grain(rows):
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
-@given(inventory_rows, inventory_rows)
-def test_idempotent_merge_twice_equals_once(spark, base, delta):
+@given(inventory_rows, inventory_rows, st.sampled_from([0, 1000]))
+def test_idempotent_merge_twice_equals_once(spark, base, delta, limit):
+    # limit 0 forces the shuffle joins, 1000 the broadcast ones.
     inv = _frame(spark, _unique_grain(base))
     dl = _frame(spark, _unique_grain(delta))
-    once = merge_inventory(inv, dl, idempotent=True).select(INVENTORY_COLUMNS)
-    twice = merge_inventory(once, dl, idempotent=True).select(INVENTORY_COLUMNS)
+    once = merge_inventory(inv, dl, idempotent=True, broadcast_limit=limit).select(INVENTORY_COLUMNS)
+    twice = merge_inventory(once, dl, idempotent=True, broadcast_limit=limit).select(INVENTORY_COLUMNS)
     rows_once = sorted(map(tuple, once.collect()), key=str)
     assert rows_once == sorted(map(tuple, twice.collect()), key=str)
     # Every stored row survives, never with an earlier date.
@@ -86,11 +87,11 @@ def test_idempotent_merge_twice_equals_once(spark, base, delta):
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
-@given(inventory_rows, inventory_rows)
-def test_default_merge_counts_rows(spark, base, delta):
+@given(inventory_rows, inventory_rows, st.sampled_from([0, 1000]))
+def test_default_merge_counts_rows(spark, base, delta, limit):
     inv = _frame(spark, base)
     dl = _frame(spark, delta)
-    merged = merge_inventory(inv, dl, idempotent=False)
+    merged = merge_inventory(inv, dl, idempotent=False, broadcast_limit=limit)
     actions = [r.last_action for r in merged.select("last_action").collect()]
     assert actions.count("kept") + actions.count("updated") == len(base)
     inserted = sum(
@@ -132,3 +133,16 @@ def test_upgrade_events_across_ranges_match_brute_force(spark):
     for buckets in (1, 3, 17):
         got = {tuple(r) for r in upgrade_events(df, buckets=buckets).collect()}
         assert got == expected, buckets
+
+
+def test_merge_paths_agree(spark, data_dir):
+    from versionwatch.operators.inventory import build_inventory, session_delta
+    from versionwatch.plans.jobs import AuditInputs
+
+    inputs = AuditInputs.read(spark, data_dir)
+    inv = build_inventory(inputs.sessions, inputs.logins, "2024-06-02 01:00:00")
+    dl = session_delta(inputs.sessions, inputs.logins, "2024-06-01 23:00:00", "2024-06-09 01:00:00")
+    for idempotent in (False, True):
+        shuffled = merge_inventory(inv, dl, idempotent, broadcast_limit=0).collect()
+        broadcast = merge_inventory(inv, dl, idempotent, broadcast_limit=10**6).collect()
+        assert sorted(map(tuple, shuffled), key=str) == sorted(map(tuple, broadcast), key=str)

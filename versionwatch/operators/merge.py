@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from versionwatch.operators.dimensions import BROADCAST_ROW_LIMIT, broadcast_if_small
 from versionwatch.schemas import DELTA_GRAIN, INVENTORY_COLUMNS, MERGE_KEY
 
 
@@ -30,12 +31,19 @@ def _key_match(left_keys, right_keys, null_safe: bool):
     return reduce(lambda x, y: x & y, pairs)
 
 
-def merge_inventory(inventory: DataFrame, delta: DataFrame, idempotent: bool = False) -> DataFrame:
+def merge_inventory(
+    inventory: DataFrame,
+    delta: DataFrame,
+    idempotent: bool = False,
+    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
     """The merged inventory with a ``last_action`` column.
 
-    Two joins on the merge key: the stored rows left-joined to the change set reduced to
-    one row per key (its latest date), and the change rows anti-joined to the stored
-    keys. Both shuffle on the key; adaptive execution splits skewed keys.
+    The change set is reduced to one row per merge key (its latest date). When that is
+    small enough to broadcast (checked), the stored inventory is only scanned, never
+    shuffled: updates are a broadcast left join, and inserts are the change rows whose
+    key is not among the stored keys found by a broadcast semi-join. A larger change set
+    falls back to shuffle joins on the key, with adaptive execution splitting skew.
     """
     keys = DELTA_GRAIN if idempotent else MERGE_KEY
     dkeys = [f"_d_{k}" for k in keys]
@@ -43,7 +51,10 @@ def merge_inventory(inventory: DataFrame, delta: DataFrame, idempotent: bool = F
 
     latest = delta.groupBy(keys).agg(F.max("last_seen").alias("_delta_seen"))
     latest = latest.select(*[F.col(k).alias(d) for k, d in zip(keys, dkeys)], "_delta_seen")
-    target = inv.join(latest, _key_match(keys, dkeys, idempotent), "left")
+    side = broadcast_if_small(latest, broadcast_limit)
+    small = side is not latest
+
+    target = inv.join(side, _key_match(keys, dkeys, idempotent), "left")
     matched = F.col("_delta_seen").isNotNull()
     new_seen = F.greatest("last_seen", "_delta_seen") if idempotent else F.col("_delta_seen")
     target = target.withColumn(
@@ -51,9 +62,18 @@ def merge_inventory(inventory: DataFrame, delta: DataFrame, idempotent: bool = F
     ).withColumn("last_seen", F.when(matched, new_seen).otherwise(F.col("last_seen")))
     target = target.select(*INVENTORY_COLUMNS, "last_action")
 
-    # Only existence matters, so the stored keys are deduplicated: many stored rows can
-    # share one merge key, and the right side of an anti-join cannot be split for skew.
-    stored = inv.select(*[F.col(k).alias(d) for k, d in zip(keys, dkeys)]).distinct()
+    stored = inv.select(*[F.col(k).alias(d) for k, d in zip(keys, dkeys)])
+    if small:
+        # Only the stored keys the change set touches: a broadcast semi-join, then small.
+        touched = side.select(*[F.col(d).alias(f"_t{d}") for d in dkeys])
+        stored = stored.join(
+            F.broadcast(touched), _key_match(dkeys, [f"_t{d}" for d in dkeys], idempotent), "left_semi"
+        )
+        stored = F.broadcast(stored.distinct())
+    else:
+        # Only existence matters, so the stored keys are deduplicated: many stored rows
+        # can share one merge key, and the right side of an anti-join cannot be split.
+        stored = stored.distinct()
     inserts = delta.select(INVENTORY_COLUMNS).join(
         stored, _key_match(keys, dkeys, idempotent), "left_anti"
     )
