@@ -1,34 +1,25 @@
 """Byte-level BPE encoding and decoding with a given vocabulary of ranked byte strings.
 
-A text is split into words by a pattern, and each word's bytes are merged pair by pair, the
-lowest rank first. The merging is a fold of Spark's higher-order functions over the word's
-bytes (as hexadecimal text), with the ranks as a literal lookup table. Corpora repeat
-their words, so the most frequent distinct words of the whole corpus are encoded once and
-sent to all tasks, a bounded table; only other words are folded where they occur.
+Spark splits the texts into words by a pattern. A corpus repeats its words, so each task folds the
+ranked merges over the bytes of its distinct words only, with the ranks as one literal map,
+and puts the token ids of all texts together from them. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import base64
-import json
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from versionwatch.llm.text import bind
-from versionwatch.session import checkpointed
-
 # White space, letters and numbers are the Unicode classes.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
-SLOTS = 1 << 15
-NO_RANK = 1 << 30
-FREQUENT_WORDS = 500_000
-FREQUENT_WORD_BYTES = 40
+KEPT_WORDS = 500_000  # encoded words that a task remembers at most
+ROWS_AT_ONCE = 1000  # token arrays take several times the memory of their texts
 
 
 def load_ranks(path: str) -> list[bytes]:
@@ -38,64 +29,30 @@ def load_ranks(path: str) -> list[bytes]:
     return [base64.b64decode(token) for token, _ in sorted(pairs, key=lambda p: int(p[1]))]
 
 
-def _rank_lookup(vocabulary: list[bytes]) -> Column:
-    """The ranks by hexadecimal token, as one literal: an array of small maps, by hash of the token."""
-    slots: list[dict[str, int]] = [{} for _ in range(SLOTS)]
-    for rank, token in enumerate(vocabulary):
-        text = token.hex().upper()
-        slots[xxhash.xxh64_intdigest(text.encode(), 42) % SLOTS][text] = rank
-    return F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
-
+def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The token ids of one word: neighbours are joined by lowest rank, the leftmost of equals first.
 
-def encoded_word(word: Column, vocabulary: list[bytes]) -> Column:
-    """The token ids of one word. The time grows with the square of the word's length.
-
-    The fold's state is the parts so far and the rank of each pair of neighbours
-    (``ranks[i]`` for parts ``i - 1`` and ``i``, none at both ends); a merge renews two ranks.
+    Candidates wait in a heap, so even a word of a megabyte takes time in proportion to n log n.
     """
-    table = _rank_lookup(vocabulary)
-    slot = lambda part: F.xxhash64(part).bitwiseAND(F.lit(SLOTS - 1)).cast("int")
-    rank = lambda part: F.coalesce(F.element_at(F.get(table, slot(part)), part), F.lit(NO_RANK))
-    state = lambda parts, ranks: F.struct(parts.alias("parts"), ranks.alias("ranks"))
-    none = F.array(F.lit(NO_RANK))
-
-    def merge(acc: Column, at: Column) -> Column:
-        parts, ranks = acc["parts"], acc["ranks"]
-        joined = F.concat(F.get(parts, at - 1), F.get(parts, at))
-        around = F.array(F.concat(F.get(parts, at - 2), joined), F.concat(joined, F.get(parts, at + 1)))
-        return state(
-            F.concat(F.slice(parts, F.lit(1), at - 1), F.array(joined), F.slice(parts, at + 2, F.size(parts))),
-            F.concat(F.slice(ranks, F.lit(1), at - 1), F.transform(around, rank), F.slice(ranks, at + 3, F.size(ranks))),
-        )
-
-    def step(acc: Column, _: Column) -> Column:
-        ranked = F.transform(acc["ranks"], lambda r, i: F.shiftleft(r.cast("long"), 31).bitwiseOR(i.cast("long")))
-        position = lambda lowest: lowest.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
-        return bind(F.array_min(ranked), lambda low: F.when(low >= NO_RANK << 31, acc).otherwise(merge(acc, position(low))))
-
-    def fold(parts: Column) -> Column:
-        pairs = F.zip_with(parts, F.slice(parts, F.lit(2), F.size(parts)), lambda a, b: rank(F.concat(a, b)))
-        start = state(parts, F.concat(none, pairs))  # the last part has no right neighbour: no rank
-        merged = F.aggregate(F.sequence(F.lit(1), F.size(parts)), start, step)
-        return F.transform(merged["parts"], rank)
-
-    octets = F.regexp_extract_all(F.hex(F.encode(word, "utf-8")), F.lit("(..)"), F.lit(1))
-    return bind(octets, fold)
-
-
-def frequent_words(words: DataFrame, vocabulary: list[bytes], limit: int = FREQUENT_WORDS) -> pa.Table:
-    """``word, ids`` of at most ``limit`` of the most frequent words in ``words`` (one column, ``word``)."""
-    short = words.filter(F.octet_length("word") <= FREQUENT_WORD_BYTES)
-    counts = checkpointed(short.groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
-    level = F.floor(8 * F.log2("n"))
-    room, least = limit, None
-    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        room -= row["count"]
-        if room < 0:
-            break
-        least = row["level"]
-    chosen = counts.filter(level >= least if least is not None else F.lit(False))
-    return chosen.select("word", encoded_word(F.col("word"), vocabulary).alias("ids")).toArrow()
+    if word in ranks:
+        return [ranks[word]]
+    n = len(word)
+    end = list(range(1, n + 1))  # of the part that starts at each position, 0 once it is joined
+    before = list(range(-1, n))
+    heap = [(ranks[pair], at, at + 2) for at in range(n - 1) if (pair := word[at : at + 2]) in ranks]
+    heapq.heapify(heap)
+    while heap:
+        _, at, upto = heapq.heappop(heap)
+        middle = end[at]
+        if not middle or middle == n or end[middle] != upto:
+            continue  # one of the two parts has changed since
+        end[at], end[middle] = upto, 0
+        before[upto] = at
+        if upto < n and (rank := ranks.get(word[at : end[upto]])) is not None:
+            heapq.heappush(heap, (rank, at, end[upto]))
+        if at and (rank := ranks.get(word[before[at] : upto])) is not None:
+            heapq.heappush(heap, (rank, before[at], upto))
+    return [ranks[word[at : end[at]]] for at in range(n) if end[at]]
 
 
 def _spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -103,63 +60,51 @@ def _spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
-def _ends(lists: pa.ListArray) -> np.ndarray:
-    """Where each list starts in the flattened values, and where the last one ends."""
-    return lists.offsets.to_numpy() - lists.offsets[0].as_py()
-
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
 
-def _cut(data: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """``data`` cut at the element numbers ``ends``, as binary values."""
-    offsets = np.r_[0, ends].astype(np.int64) * data.itemsize
-    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())
 
-
-def encode(docs: DataFrame, vocabulary: list[bytes], pattern: str = PATTERN, frequent: int = FREQUENT_WORDS) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: list[bytes], pattern: str = PATTERN) -> DataFrame:
     """``doc_id, ids`` for every row: the token ids as packed little-endian 32-bit integers.
 
     NULL and empty texts have no ids. Special tokens are not recognised: their strings are text.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = {token: rank for rank, token in enumerate(vocabulary)}
+        kept: dict[str, bytes] = {}
+        for batch in _small(batches):
+            words = batch.column(1).flatten().dictionary_encode()
+            if len(kept) > KEPT_WORDS:
+                kept.clear()
+            found = []
+            for word in words.dictionary.to_pylist():
+                ids = kept.get(word)
+                if ids is None:
+                    ids = kept[word] = np.array(encode_word(word.encode(), ranks), dtype="<u4").tobytes()
+                found.append(ids)
+            lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+            at = words.indices.to_numpy()
+            tokens = np.frombuffer(b"".join(found), dtype="<u4")[_spans((np.cumsum(lengths) - lengths)[at], lengths[at])]
+            offsets = batch.column(1).offsets.to_numpy()
+            ends = np.concatenate([[0], np.cumsum(lengths[at])])[offsets - offsets[0]]
+            packed = [tokens[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "ids"])
+
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(pattern), F.lit(0))
-    split = docs.select("doc_id", words.alias("words"))
-    known = frequent_words(split.select(F.explode("words").alias("word")), vocabulary, frequent)
-    known_words, known_ids = (known.column(i).combine_chunks() for i in range(2))
-    n_known = len(known_words)
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, ends = batch.column(1).flatten(), _ends(batch.column(1))
-            found = pc.index_in(texts, value_set=known_words).fill_null(-1)
-            rare = found.to_numpy() < 0
-            rare_ends = np.r_[0, np.cumsum(rare)].astype(np.int32)[ends]
-            columns = [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), found), pa.ListArray.from_arrays(pa.array(rare_ends), texts.filter(pa.array(rare)))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "known", "rare"])
-
-    def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = known_ids.flatten().to_numpy(), known_ids.value_lengths().to_numpy()
-        for batch in batches:
-            lists, own = batch.column(1), batch.column(2).flatten()
-            ids = np.concatenate([table[0], own.flatten().to_numpy()]).astype("<u4")
-            lengths = np.concatenate([table[1], own.value_lengths().to_numpy()]).astype(np.int64)
-            at = lists.flatten().to_numpy().astype(np.int64)
-            at[at < 0] = n_known + np.arange(len(own))
-            tokens = ids[_spans((np.cumsum(lengths) - lengths)[at], lengths[at])]
-            ends = np.r_[0, np.cumsum(lengths[at])][_ends(lists)[1:]]
-            yield pa.RecordBatch.from_arrays([batch.column(0), _cut(tokens, ends)], ["doc_id", "ids"])
-
-    schema = docs.select("doc_id", F.array(F.lit(0)).alias("known"), F.array(F.lit("")).alias("rare")).schema
-    looked_up = split.mapInArrow(look_up, schema)
-    folded = looked_up.select("doc_id", "known", F.transform("rare", lambda w: encoded_word(w, vocabulary)).alias("rare"))
-    return folded.mapInArrow(put_together, docs.select("doc_id", F.lit(b"").alias("ids")).schema)
+    return docs.select("doc_id", words.alias("words")).mapInArrow(run, docs.select("doc_id", F.lit(b"").alias("ids")).schema)
 
 
 def decode(encoded: DataFrame, vocabulary: list[bytes]) -> DataFrame:
     """``doc_id, ids, decoded``: the concatenated bytes of the tokens of each row."""
-    data = np.frombuffer(b"".join(vocabulary), dtype=np.uint8)
-    lengths = np.array([len(token) for token in vocabulary], dtype=np.int64)
-    starts = np.cumsum(lengths) - lengths
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        data = np.frombuffer(b"".join(vocabulary), dtype=np.uint8)
+        lengths = np.array([len(token) for token in vocabulary], dtype=np.int64)
+        starts = np.cumsum(lengths) - lengths
+        for batch in _small(batches):
             packed = [np.frombuffer(ids, dtype="<u4") for ids in batch.column(1).to_pylist()]
             texts = [data[_spans(starts[ids], lengths[ids])].tobytes() for ids in packed]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
