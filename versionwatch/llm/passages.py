@@ -69,19 +69,21 @@ class SuffixFamily:
 
     def add(self, windows: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """Which of the new ``windows`` also occur in an earlier document; ``docs`` must ascend."""
-        order = np.argsort(windows, kind="stable")
+        order = np.argsort(windows)
         ranked = windows[order]
         new = np.r_[True, ranked[1:] != ranked[:-1]][: len(ranked)]
         group = np.cumsum(new) - 1
         distinct = ranked[new]
         known = np.zeros(len(distinct), dtype=bool)
-        for level in self.levels:
+        for level in filter(len, self.levels):
             known |= level[np.minimum(np.searchsorted(level, distinct), len(level) - 1)] == distinct
+        owners = docs[order]
+        first = np.minimum.reduceat(owners, np.flatnonzero(new)) if len(owners) else owners
         found = np.empty(len(windows), dtype=bool)
-        found[order] = known[group] | (docs[order] != docs[order][new][group])
-        self.levels.append(distinct)
+        found[order] = known[group] | (owners != first[group])
+        self.levels.append(distinct[~known])  # so no window is in two levels
         while len(self.levels) > 1 and len(self.levels[-2]) < 2 * len(self.levels[-1]):
-            self.levels[-2:] = [np.unique(np.concatenate(self.levels[-2:]))]
+            self.levels[-2:] = [np.sort(np.concatenate(self.levels[-2:]))]
         return found
 
 
