@@ -176,11 +176,30 @@ def test_snapshot_gates(spark, gap, changes, nullable, zero_filled):
     assert got == sorted(expected, key=str)
 
 
-def test_first_rows_is_ordered_and_capped(spark):
-    from versionwatch.operators.reports import first_rows
+def test_only_whole_json_objects_count(spark):
+    """Made-up environment texts, most of them deliberately malformed."""
+    from versionwatch.functions.columns import environment, is_json_object
+
+    texts = {
+        '{"OS":"L","APPLICATION":"t"}': ("L", "t"), ' {"OS":"L"} ': ("L", None), "{}": (None, None),
+        "{'OS':'L'}": False, '{"OS":"L"} garbage': False, '{"OS":"L"}{"OS":"M"}': False, '{"OS":"L"},{"OS":"M"}': False,
+        '{"OS":"L"': False, '["a"]': False, "null": False, "": False, None: False,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for r in df.select("t", is_json_object("t").alias("ok"), environment("t").alias("e")).collect():
+        assert r.ok == (texts[r.t] is not False), r.t
+        assert (r.e.OS, r.e.APPLICATION) == texts[r.t] if r.ok else r.e is None or (r.e.OS, r.e.APPLICATION) == (None, None), r.t
+
+
+@pytest.mark.parametrize("value, date", [
+    ("2024-06-02", "2024-06-02"), ("2024-06-02 01:30:00", "2024-06-02"), ("2024", None), ("12:30", None), ("soon", None), (None, None),
+])
+def test_checkpoint_needs_a_full_date(spark, value, date):
+    from versionwatch.operators.config import last_refresh_date, read_checkpoint
 
-    df = spark.createDataFrame([(3, "c"), (None, "z"), (1, "a"), (1, None)], "n int, s string")
-    assert [tuple(r) for r in first_rows(df, 3).collect()] == [(None, "z"), (1, None), (1, "a")]
+    config = spark.createDataFrame([("sessions_last_update", value, None)], "conf_name string, conf_value string, last_updated_date date")
+    assert last_refresh_date(config).first()[0] == date
+    assert (read_checkpoint(config) is None) == (date is None)
 
 
 def test_seed_tracked_clients(spark):

@@ -102,7 +102,7 @@ def test_default_merge_counts_rows(spark, base, delta, limit):
     assert merged.filter(F.col("last_action") == "inserted").count() == inserted
 
 
-def test_upgrade_events_across_ranges_match_brute_force(spark):
+def test_upgrade_events_across_days_match_brute_force(spark):
     import random
 
     from versionwatch.operators.usage import upgrade_events
@@ -130,9 +130,12 @@ def test_upgrade_events_across_ranges_match_brute_force(spark):
         if prev is not None and prev != version:
             expected.add((sid, user, "JDBC", prev, version, created))
         by_user[user] = version
-    for buckets in (1, 3, 17):
-        got = {tuple(r) for r in upgrade_events(df, buckets=buckets).collect()}
-        assert got == expected, buckets
+    reuse = "spark.sql.exchange.reuse"
+    for value in ("true", "false"):
+        spark.conf.set(reuse, value)
+        got = {tuple(r) for r in upgrade_events(df).collect()}
+        spark.conf.unset(reuse)
+        assert got == expected, value
 
 
 def test_merge_paths_agree(spark, data_dir):

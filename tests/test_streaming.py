@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import diff, duck
@@ -12,8 +13,8 @@ from versionwatch.functions.calendar import hours_before_hour
 from versionwatch.plans import calendar as cal
 from versionwatch.plans import expected_sql as ref
 from versionwatch.plans.jobs import AuditInputs, bootstrap, inventory_of
-from versionwatch.schemas import SESSIONS_SCHEMA
-from versionwatch.streaming import monitors
+from versionwatch.schemas import INVENTORY_SCHEMA, SESSIONS_SCHEMA
+from versionwatch.streaming import monitors, queries
 from versionwatch.streaming.inventory import InventoryStream
 from versionwatch.streaming.sources import session_stream
 
@@ -84,21 +85,43 @@ def test_sessions_wait_for_late_logins(spark):
         (2, ts("2024-06-03 10:30:00"), "u2", 2, "JDBC 3.13.9", "3.13.9", environment("Linux", "etl")),
         (3, ts("2024-06-03 06:00:00"), "u3", 3, "ODBC 3.1.3", "3.1.3", environment("Linux", "etl")),
     ]
-    root = tempfile.mkdtemp(prefix="late-")
     login_rows = {"now": [(1, "10.0.0.1")]}
 
     def logins():
         return spark.createDataFrame(login_rows["now"], "event_id long, client_ip string")
 
-    job = InventoryStream(spark, logins, root)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SESSIONS_SCHEMA.fields)
-    job.fold_batch(spark.createDataFrame(sessions, schema), 0)
-    login_rows["now"] = [(1, "10.0.0.1"), (2, "10.0.0.2"), (3, "10.0.0.3")]
-    job.fold_batch(spark.createDataFrame([], schema), 1)
-    deltas = {(r.user_name, r.ip_address) for r in spark.read.parquet(f"{root}/deltas").collect()}
-    # u2 waited and was merged; u3 was more than two hours older than the newest session
-    # of the first batch, so it stopped waiting.
-    assert deltas == {("u1", "10.0.0.1"), ("u2", "10.0.0.2")}
+    everything = [(1, "10.0.0.1"), (2, "10.0.0.2"), (3, "10.0.0.3")]
+    for batches in ([sessions], [sessions[:1], sessions[1:]]):
+        root = tempfile.mkdtemp(prefix="late-")
+        login_rows["now"] = everything[:1]
+        job = InventoryStream(spark, logins, root)
+        for number, rows in enumerate(batches):
+            job.fold_batch(spark.createDataFrame(rows, schema), number)
+        login_rows["now"] = everything
+        found = job.compact(spark.createDataFrame([], INVENTORY_SCHEMA)).collect()
+        assert {(r.user_name, r.ip_address) for r in found} == {("u1", "10.0.0.1"), ("u2", "10.0.0.2"), ("u3", "10.0.0.3")}
+
+
+STREAMS = [
+    queries.stream_inventory,
+    queries.stream_daily_client_counts,
+    queries.stream_session_ips,
+    queries.stream_deprecated_alerts,
+    queries.stream_quarantine,
+]
+
+
+@pytest.mark.parametrize("query", STREAMS)
+def test_streams_read_a_folder_of_part_files(spark, data_dir, query):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    for name in ("logins", "version_feed", "tracked_clients", "audit_config", "deprecation_history"):
+        os.symlink(f"{data_dir}/{name}.parquet", f"{folder}/{name}.parquet")
+    spark.read.parquet(f"{data_dir}/sessions.parquet").repartition(3).write.parquet(f"{folder}/sessions.parquet")
+    columns = sorted(set(query(spark, data_dir).columns) - {"last_action", "batch_id"})
+    rows = lambda df: sorted(map(str, df.select(columns).collect()))
+    found = rows(query(spark, folder))
+    assert found and found == rows(query(spark, data_dir))
 
 
 def test_streams_keep_an_explicit_state_store(spark):

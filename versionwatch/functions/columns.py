@@ -19,7 +19,7 @@ EXCLUDED_ID_PARTS = ["SNOWFLAKE UI", "SQLAPI"]
 EXCLUDED_TOOL_PARTS = ["Snowflake Web App"]
 
 # The two keys read from the client environment JSON object.
-ENVIRONMENT_SCHEMA = "OS string, APPLICATION string"
+ENVIRONMENT_SCHEMA = "OS: string, APPLICATION: string"
 # Strict JSON: single-quoted strings are not JSON.
 _JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
@@ -28,18 +28,29 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _json_objects(text) -> Column:
+    """The text's single JSON object in an array; NULL for anything else.
+
+    Alone, the parser would accept an object followed by other text. As the only element of
+    an array, the whole text has to be one object.
+    """
+    listed = F.concat(F.lit("["), _col(text), F.lit("]"))
+    parsed = F.from_json(listed, f"array<struct<{ENVIRONMENT_SCHEMA}>>", _JSON_OPTIONS)
+    return F.when(F.size(parsed) == 1, parsed)
+
+
 def environment(text) -> Column:
     """Parse the client environment into a struct of ``OS`` and ``APPLICATION``.
 
     Keys are case-sensitive. A missing key, a JSON null, a NULL or malformed text, and
     text that is not a JSON object all give NULL fields.
     """
-    return F.from_json(_col(text), ENVIRONMENT_SCHEMA, _JSON_OPTIONS)
+    return F.get(_json_objects(text), F.lit(0))
 
 
 def is_json_object(text) -> Column:
     """True when the text is a JSON object, false otherwise (also for NULL)."""
-    return F.coalesce(F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
+    return F.get(_json_objects(text), F.lit(0)).isNotNull()
 
 
 def with_environment(df: DataFrame, column: str = "client_environment") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from versionwatch.functions.calendar import as_datetime, date_literal, date_text
 
 CHECKPOINT_KEY = "sessions_last_update"
+FULL_DATE = r"^\s*\d{4}-\d{1,2}-\d{1,2}([ T].*)?$"
 
 
 def upsert_config(config: DataFrame, name: str, value: str, as_of) -> DataFrame:
@@ -40,8 +41,13 @@ def update_config(config: DataFrame, name: str, value: str, as_of, when: bool =
 
 
 def checkpoint_column() -> "F.Column":
-    """The checkpoint parsed as a timestamp (a bare date gives midnight), else NULL."""
-    return F.try_to_timestamp(F.col("conf_value"))
+    """The checkpoint parsed as a timestamp (a bare date gives midnight), else NULL.
+
+    Only text that begins with a full date counts; a lone year or time of day would
+    otherwise be completed with a date nobody wrote.
+    """
+    dated = F.col("conf_value").rlike(FULL_DATE)
+    return F.when(dated, F.try_to_timestamp(F.col("conf_value")))
 
 
 def read_checkpoint(config: DataFrame):

@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 from versionwatch.session import checkpointed
 
-MAX_ROUNDS = 100
 
-
-def linked_account_groups(logins: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def linked_account_groups(logins: DataFrame) -> DataFrame:
     """One row per account: ``group_id`` (smallest name in its group) and ``group_size``."""
     users = logins.select("user_name").filter(F.col("user_name").isNotNull()).distinct()
     edges = checkpointed(
@@ -27,7 +25,7 @@ def linked_account_groups(logins: DataFrame, max_rounds: int = MAX_ROUNDS) -> Da
         .distinct()
     )
     labels = checkpointed(users.select("user_name", F.col("user_name").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         ip_label = (
             edges.join(labels, "user_name")
             .groupBy("client_ip")
@@ -49,8 +47,6 @@ def linked_account_groups(logins: DataFrame, max_rounds: int = MAX_ROUNDS) -> Da
         labels = updated.select("user_name", "label")
         if moved == 0:
             break
-    else:
-        raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         "user_name", F.col("label").alias("group_id"), "group_size"

@@ -7,7 +7,7 @@ the driver and no per-row Python runs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versionwatch.functions.calendar import ts_literal
@@ -29,18 +29,14 @@ def _scalar(df: DataFrame, column: str) -> float:
 # Forecast -------------------------------------------------------------------------------
 
 
-def count_forecast(weekly: DataFrame, weeks: int = 12) -> DataFrame:
+def count_forecast(weekly: DataFrame) -> DataFrame:
     """Next week's deprecated and supported counts per client by a least-squares trend.
 
-    Fitted on each client's last ``weeks`` snapshots (one row per week and client, a
-    small table); time is measured in weeks. With a single snapshot the forecast is
+    Fitted on all snapshots of each client (one row per week and client); time is measured in weeks. With a single snapshot the forecast is
     that snapshot. Forecasts are clipped at zero.
     """
-    recent = weekly.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("client_name").orderBy(F.col("week_of").desc()))
-    ).filter(F.col("_r") <= weeks)
     t = (F.unix_date("week_of") / F.lit(7.0)).alias("t")
-    fit = recent.select("client_name", "week_of", t, "deprecated_count", "supported_count").groupBy(
+    fit = weekly.select("client_name", "week_of", t, "deprecated_count", "supported_count").groupBy(
         "client_name"
     ).agg(
         F.max("week_of").alias("last_week"),

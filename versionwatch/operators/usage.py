@@ -2,8 +2,7 @@
 
 Accounts are heavily skewed (one service account can own a large share of all
 sessions), so nothing here sorts or collects all of one account's sessions in one task:
-ordered comparisons run inside balanced ranges of the session order and are stitched
-across range edges with a small per-range summary; latest-per-group uses ``max_by``.
+ordered comparisons run inside days and are stitched across days with a small summary; latest-per-group uses ``max_by``.
 """
 
 from __future__ import annotations
@@ -22,31 +21,26 @@ def named_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def upgrade_events(sessions: DataFrame, buckets: int | None = None) -> DataFrame:
+def upgrade_events(sessions: DataFrame) -> DataFrame:
     """Every change of version per (account, client) in session order.
 
-    Sessions are ordered by (account, client, ``created_on``, ``session_id``) and cut into
-    ``buckets`` contiguous ranges of that order by Spark's range partitioner, whose
-    sampled bounds split even one account's sessions evenly, however skewed accounts
-    are. Within a range the previous session comes from a window; the first session of
-    an account in a range is compared with the account's last session in an earlier
-    range, taken from a summary with at most one row per account, client and range.
+    Sessions are ordered by ``created_on`` and ``session_id`` and compared within days, so
+    that even an account with a large share of all sessions is spread over many tasks. The first
+    session of a day is compared with the account's last one on an earlier day, taken from
+    a summary with one row per account, client and day. The day follows from the row itself, so
+    both uses of the log agree however they are computed.
 
     Repeated session rows need no deduplication: copies are identical, tie in the order
     and so never differ from the session before them.
     """
-    spark = sessions.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = ["user_name", "app_name"]
-    s = named_sessions(sessions).select(
+    ranged = named_sessions(sessions).select(
         "session_id",
         "user_name",
         "app_name",
         F.col("client_application_version").alias("version"),
         "created_on",
-    )
-    ranged = s.repartitionByRange(n, *group, "created_on", "session_id").withColumn(
-        "bucket", F.spark_partition_id()
+        F.unix_date(F.to_date("created_on")).alias("bucket"),
     )
     in_bucket = Window.partitionBy(*group, "bucket").orderBy("created_on", "session_id")
     ranged = ranged.withColumn("prev_version", F.lag("version").over(in_bucket))

@@ -66,10 +66,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, used to record that a job step completed."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder, on any Hadoop-compatible file system."""
     fs, hpath = _fs_path(spark, path)
-    fs.create(hpath, True).close()
+    return bool(fs.getFileStatus(hpath).isDirectory())
 
 
 def copy_folder(spark: SparkSession, source: str, target: str) -> bool:

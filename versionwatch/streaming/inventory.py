@@ -2,9 +2,9 @@
 
 Every micro-batch of sessions is reduced to a change set (joined to the login log and
 grouped on the full six-column grain) and stored under its batch id; sessions whose
-login has not landed yet wait for it over the next micro-batches. When the stream
-has caught up, the stored change sets are folded into the inventory with the
-idempotent merge: full grain, NULL equal to NULL, the later ``last_seen`` wins. The
+login has not landed yet are stored beside it. When the stream has caught up, those are
+joined to the login log as it then is, and all change sets are folded into the inventory
+with the idempotent merge: full grain, NULL equal to NULL, the later ``last_seen`` wins. The
 fold is a maximum per key, so the result does not depend on batch boundaries, late or
 repeated rows, or replayed batches.
 """
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from versionwatch.functions.calendar import ts_literal
 from versionwatch.operators.inventory import (
     created_between,
     delta_of_groups,
@@ -24,7 +23,7 @@ from versionwatch.operators.inventory import (
 )
 from versionwatch.operators.merge import merge_inventory
 from versionwatch.schemas import DELTA_GRAIN, INVENTORY_COLUMNS, INVENTORY_SCHEMA
-from versionwatch.session import checkpointed, path_exists
+from versionwatch.session import checkpointed
 from versionwatch.streaming.sources import batch_path, read_batches
 
 DELTA_BATCH_SCHEMA = T.StructType(INVENTORY_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
@@ -43,22 +42,19 @@ PENDING_SCHEMA = T.StructType(
     ]
 )
 
-# How long, in event time, a session waits for its login row to arrive.
-LOGIN_WAIT_HOURS = 2
+PENDING_BATCH_SCHEMA = T.StructType(PENDING_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 
 
 class InventoryStream:
     """Fold arriving sessions into a stored inventory.
 
     ``root`` holds ``progress`` (the stream checkpoint), ``deltas`` (one change set per
-    micro-batch), ``pending`` (sessions still waiting for their login, per micro-batch)
+    micro-batch), ``pending`` (sessions whose login was missing, per micro-batch)
     and, after ``compact()``, ``inventory``.
 
     ``logins`` is a DataFrame, or a function returning one, read again for every
-    micro-batch so that logins landing after their sessions are seen. Sessions whose
-    login is not there yet are carried to the next micro-batch, reduced per login id,
-    until they are ``LOGIN_WAIT_HOURS`` older than the newest session of the batch; then
-    they are dropped, as the weekly refresh drops sessions without a login.
+    micro-batch and in ``compact()``, so that logins landing after their sessions are seen
+    however late they are. Sessions that wait are reduced to one row per login id and client.
     """
 
     def __init__(self, spark: SparkSession, logins, root: str, since=None):
@@ -79,28 +75,14 @@ class InventoryStream:
         return self.logins() if callable(self.logins) else self.logins
 
     def fold_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch's change set and what still waits; a replay rewrites both."""
+        """Store one micro-batch's change set and the sessions without login; a replay rewrites both."""
         logins = self.current_logins()
         parsed = parsed_sessions(batch if self.since is None else created_between(batch, self.since, None))
         groups = per_login_groups(parsed).select(PENDING_SCHEMA.fieldNames())
-        waiting = batch_path(self.pending, batch_id - 1)
-        if batch_id > 0 and path_exists(self.spark, waiting):
-            groups = groups.unionByName(self.spark.read.schema(PENDING_SCHEMA).parquet(waiting))
         groups = checkpointed(groups)
-
         delta_of_groups(groups, logins).write.mode("overwrite").parquet(batch_path(self.deltas, batch_id))
-
-        newest = groups.agg(
-            F.date_format(F.max("seen_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t")
-        ).first()["t"]
-        unmatched = groups.filter(F.col("login_event_id").isNotNull()).join(
-            logins.select(F.col("event_id").alias("login_event_id")), "login_event_id", "left_anti"
-        )
-        if newest is not None:
-            horizon = ts_literal(newest) - F.expr(f"INTERVAL {LOGIN_WAIT_HOURS} HOURS")
-            unmatched = unmatched.filter(F.col("seen_at") >= horizon)
-        else:
-            unmatched = unmatched.limit(0)
+        known = logins.select(F.col("event_id").alias("login_event_id")).distinct()
+        unmatched = groups.filter(F.col("login_event_id").isNotNull()).join(known, "login_event_id", "left_anti")
         unmatched.select(PENDING_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
             batch_path(self.pending, batch_id)
         )
@@ -119,7 +101,9 @@ class InventoryStream:
 
     def compact(self, base: DataFrame) -> DataFrame:
         """Merge ``base`` with every stored change set and store the result."""
-        deltas = read_batches(self.spark, self.deltas, DELTA_BATCH_SCHEMA)
+        waiting = read_batches(self.spark, self.pending, PENDING_BATCH_SCHEMA).drop("batch_id")
+        late = delta_of_groups(waiting, self.current_logins())
+        deltas = read_batches(self.spark, self.deltas, DELTA_BATCH_SCHEMA).select(late.columns).unionByName(late)
         others = [c for c in INVENTORY_COLUMNS if c not in DELTA_GRAIN and c != "last_seen"]
         folded = deltas.groupBy(DELTA_GRAIN).agg(
             F.max("last_seen").alias("last_seen"), *[F.any_value(c).alias(c) for c in others]

@@ -12,9 +12,7 @@ from versionwatch.session import checkpointed, new_run_dir
 from versionwatch.sources.tables import scan_logins, scan_tracked_clients, scan_version_feed
 from versionwatch.streaming import monitors
 from versionwatch.streaming.inventory import InventoryStream
-from versionwatch.streaming.sources import session_stream
-
-SESSION_FILE = "sessions.parquet"
+from versionwatch.streaming.sources import session_table_stream
 
 
 def stream_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +24,14 @@ def stream_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     job = InventoryStream(
         spark, lambda: scan_logins(spark, data_dir), root, since=hours_before_hour(cal.AUDIT_AT, 2)
     )
-    job.run_until_caught_up(session_stream(spark, data_dir, SESSION_FILE))
+    job.run_until_caught_up(session_table_stream(spark, data_dir))
     return job.compact(inventory_of(spark, f"{root}/state"))
 
 
 def stream_daily_client_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and accounts per day and client name, kept by a stateful stream."""
     root = new_run_dir(spark, "stream-daily")
-    monitors.run_daily_client_counts(session_stream(spark, data_dir, SESSION_FILE), root)
+    monitors.run_daily_client_counts(session_table_stream(spark, data_dir), root)
     return monitors.daily_client_counts(spark, root)
 
 
@@ -41,7 +39,7 @@ def stream_session_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed session with its login's IP address."""
     root = new_run_dir(spark, "stream-ips")
     logins = scan_logins(spark, data_dir)
-    monitors.run_session_ips(session_stream(spark, data_dir, SESSION_FILE), logins, root)
+    monitors.run_session_ips(session_table_stream(spark, data_dir), logins, root)
     return spark.read.parquet(f"{root}/output")
 
 
@@ -50,12 +48,12 @@ def stream_deprecated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream-alerts")
     catalog = load_version_catalog(scan_version_feed(spark, data_dir), cal.AUDIT_AT)
     policy = checkpointed(version_policy(catalog, scan_tracked_clients(spark, data_dir)))
-    monitors.run_deprecated_alerts(session_stream(spark, data_dir, SESSION_FILE), policy, root)
+    monitors.run_deprecated_alerts(session_table_stream(spark, data_dir), policy, root)
     return monitors.deprecated_alerts(spark, root)
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined sessions of the stream with their reason."""
     root = new_run_dir(spark, "stream-quarantine")
-    monitors.run_quarantine(session_stream(spark, data_dir, SESSION_FILE), root)
+    monitors.run_quarantine(session_table_stream(spark, data_dir), root)
     return monitors.quarantined(spark, root)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from versionwatch.schemas import SESSIONS_SCHEMA
-from versionwatch.session import path_exists, use_utc
-
+from versionwatch.session import is_folder, path_exists, use_utc
+from versionwatch.sources.tables import table_path
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,6 +43,16 @@ def session_stream(
     return reader.parquet(folder)
 
 
+def session_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session table of ``data_dir`` as a stream, be it one file or a folder of part files."""
+    path = table_path(data_dir, "sessions")
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    if is_folder(spark, path):
+        return session_stream(spark, path)
+    return session_stream(spark, data_dir, path.rsplit("/", 1)[1])
+
+
 def batch_path(root: str, batch_id: int) -> str:
     """The output folder of one micro-batch; a replay of the batch overwrites it."""
     return f"{root.rstrip('/')}/batch_id={batch_id}"
