@@ -96,17 +96,18 @@ def _window_hashes(joined: bytes, at: np.ndarray, length: int) -> np.ndarray:
 
 
 def _pack(docs: np.ndarray, starts: np.ndarray, runs: list[bytes]) -> bytes:
-    """Runs of one bucket, compressed: count, ids, starts, sizes, texts."""
+    """Runs of one bucket, compressed: count, ids and starts (byte by byte, lowest bytes first), sizes, texts."""
+    numbers = np.concatenate([[len(runs)], np.diff(docs, prepend=0), starts]).astype("<i8")
     sizes = np.array([len(r) for r in runs], dtype="<u2")
-    head = np.array([len(runs)], dtype="<i8").tobytes()
-    body = b"".join([head, np.diff(docs, prepend=0).astype("<i8").tobytes(), starts.astype("<i8").tobytes(), sizes.tobytes(), *runs])
-    return zstandard.ZstdCompressor(level=3).compress(body)
+    planes = np.ascontiguousarray(numbers[1:].view(np.uint8).reshape(-1, 8).T)
+    return zstandard.ZstdCompressor(level=5).compress(b"".join([numbers[:1].tobytes(), planes.tobytes(), sizes.tobytes(), *runs]))
 
 
 def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
     body = zstandard.ZstdDecompressor().decompress(packed)
     n = int(np.frombuffer(body, "<i8", 1)[0])
-    docs, starts = np.frombuffer(body, "<i8", 2 * n, 8).reshape(2, n)
+    planes = np.frombuffer(body, np.uint8, 16 * n, 8).reshape(8, 2 * n)
+    docs, starts = np.ascontiguousarray(planes.T).view("<i8").reshape(2, n)
     return np.cumsum(docs), starts, np.frombuffer(body, "<u2", n, 8 + 16 * n).astype(np.int64), body[8 + 18 * n :]
 
 
