@@ -24,7 +24,7 @@ def test_forecast_matches_least_squares(spark, data_dir, con):
         "FROM deprecation_history GROUP BY ALL"
     ).df()
     for client, g in hist.groupby("client_name"):
-        g = g.sort_values("week_of").tail(12)
+        g = g.sort_values("week_of")
         t = np.array([pd.Timestamp(w).toordinal() for w in g["week_of"]], dtype=float) / 7.0
         for col, field in (("d", "deprecated_forecast"), ("s", "supported_forecast")):
             y = g[col].to_numpy(dtype=float)
