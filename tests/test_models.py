@@ -1,7 +1,8 @@
-"""Model queries checked against brute-force pandas versions of the same estimators."""
+"""Models checked against brute-force versions, held-out attempts and hand-worked rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -9,6 +10,8 @@ import pandas as pd
 import pytest
 
 from tests.compare import duck
+from tests.fixtures import LOGIN_DDL, ts
+from versionwatch.operators.models import failure_risk, unusual_addresses
 from versionwatch.plans import models
 
 
@@ -23,6 +26,7 @@ def test_forecast_matches_least_squares(spark, data_dir, con):
         "SELECT week_of, client_name, coalesce(max(deprecated_count), 0) d, coalesce(max(supported_count), 0) s "
         "FROM deprecation_history GROUP BY ALL"
     ).df()
+    next_week = pd.Timestamp(hist.week_of.max()).toordinal() / 7.0 + 1
     for client, g in hist.groupby("client_name"):
         g = g.sort_values("week_of")
         t = np.array([pd.Timestamp(w).toordinal() for w in g["week_of"]], dtype=float) / 7.0
@@ -30,43 +34,54 @@ def test_forecast_matches_least_squares(spark, data_dir, con):
             y = g[col].to_numpy(dtype=float)
             if len(g) > 1 and np.ptp(t) > 0:
                 slope, intercept = np.polyfit(t, y, 1)
-                expected = max(0.0, intercept + slope * (t.max() + 1))
+                expected = max(0.0, intercept + slope * next_week)
             else:
                 expected = max(0.0, y.mean())
             assert math.isclose(getattr(got[client], field), expected, rel_tol=1e-6, abs_tol=1e-6), client
 
 
-def test_failure_risk_matches_brute_force(spark, data_dir, con):
-    got = {r.event_id: r.risk for r in models.login_failure_risk(spark, data_dir).collect()}
-    logins = con.sql("SELECT event_id, event_timestamp, user_name, reported_client_type, client_ip, is_success FROM logins").df()
-    split = pd.Timestamp(models.RISK_SPLIT_AT, tz="UTC")
-    past = logins[logins.event_timestamp < split].copy()
-    future = logins[logins.event_timestamp >= split]
-    past["f"] = (past.is_success != "YES").astype(float)
-    p0 = (past.f.sum() + 1) / (len(past) + 2)
-    def logit(p):
-        return math.log(p / (1 - p))
-
-    lifts = {}
-    for feature in ("user_name", "reported_client_type", "client_ip"):
-        stats = past.dropna(subset=[feature]).groupby(feature).f.agg(["sum", "count"])
-        lifts[feature] = {k: logit((s + 20 * p0) / (n + 20)) - logit(p0) for k, (s, n) in stats.iterrows()}
-    assert set(got) == set(future.event_id)
-    for row in future.itertuples():
-        z = logit(p0) + sum(lifts[f].get(getattr(row, f), 0.0) for f in lifts)
-        assert math.isclose(got[row.event_id], 1 / (1 + math.exp(-z)), rel_tol=1e-9), row.event_id
-
-
-def test_unusual_addresses_match_brute_force(spark, data_dir, con):
-    got = {r.event_id for r in models.unusual_user_ip(spark, data_dir).collect()}
-    logins = con.sql("SELECT event_id, event_timestamp, user_name, client_ip FROM logins").df()
-    first_login = logins.groupby("user_name").event_timestamp.min()
-    expected = set()
-    for (user, ip), g in logins.dropna(subset=["client_ip"]).groupby(["user_name", "client_ip"]):
-        first = g.sort_values(["event_timestamp", "event_id"]).iloc[0]
-        if first.event_timestamp >= first_login[user] + pd.Timedelta(days=7):
-            expected.add(first.event_id)
-    assert got == expected
+def log_loss(failed, risk) -> float:
+    return -float(np.mean(np.where(failed, np.log(risk), np.log(1 - np.asarray(risk)))))
+
+
+def test_failure_risk_is_no_worse_than_the_plain_rate(spark, data_dir, con):
+    rows = models.login_failure_risk(spark, data_dir).collect()
+    split = f"event_timestamp >= TIMESTAMPTZ '{models.RISK_SPLIT_AT}+00'"
+    assert len(rows) == con.sql(f"SELECT count(*) FROM logins WHERE {split}").fetchall()[0][0]
+    failed = np.array([r.is_success != "YES" for r in rows])
+    plain = con.sql(f"SELECT avg(CAST(is_success <> 'YES' AS INT)) FROM logins WHERE NOT ({split})").fetchall()[0][0]
+    assert log_loss(failed, [r.risk for r in rows]) <= log_loss(failed, np.full(len(rows), plain)) + 0.002
+
+
+def test_failure_risk_uses_features_that_tell(spark):
+    """Made-up logins: one account nearly always fails, the others hardly ever."""
+    rows = [
+        (i, ts("2024-01-01 00:00:00") + dt.timedelta(hours=i), f"u{i % 4}", "10.0.0.1", "JDBC", "NO" if (i % 4 == 0) != (i % 37 == 0) else "YES")
+        for i in range(2000)
+    ]
+    scored = failure_risk(spark.createDataFrame(rows, LOGIN_DDL), "2024-03-01 00:00:00").collect()
+    failed = np.array([r.is_success == "NO" for r in scored])
+    assert log_loss(failed, [r.risk for r in scored]) < 0.5 * log_loss(failed, np.full(len(scored), failed.mean()))
+
+
+def test_unusual_addresses_by_hand(spark):
+    """Made-up logins: a failed attempt from a new address does not make it usual."""
+    rows = [
+        (1, "2024-01-01 08:00:00", "a", "home", "YES"),
+        (2, "2024-01-03 08:00:00", "a", "early", "YES"),  # the account is not yet established
+        (3, "2024-02-01 08:00:00", "a", "home", "YES"),
+        (4, "2024-02-02 08:00:00", "a", "new", "NO"),
+        (5, "2024-02-02 08:05:00", "a", "new", "YES"),
+        (6, "2024-02-02 09:00:00", "a", "new", "YES"),  # usual by now
+        (7, "2024-02-03 08:00:00", "a", None, "YES"),
+        (8, "2024-02-04 08:00:00", "b", "new", "NO"),  # never logged in
+        (9, "2024-02-05 08:00:00", "a", "other", "NO"),
+        (10, "2024-02-06 08:00:00", "a", "other", "NO"),
+    ]
+    logins = spark.createDataFrame([(i, ts(t), user, ip, "JDBC", ok) for i, t, user, ip, ok in rows], LOGIN_DDL)
+    found = unusual_addresses(logins).collect()
+    assert sorted(r.event_id for r in found) == [4, 5, 9, 10]
+    assert {r.event_id: r.days_since_first_login for r in found}[5] == 32
 
 
 def test_upgrade_propensity_is_a_probability_per_deprecated_row(spark, data_dir):

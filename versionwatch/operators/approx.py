@@ -1,54 +1,48 @@
 """Approximate aggregates and sampling: cheap answers at any log size.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) that merge
-map-side; quantiles use Spark's streaming percentile summary.
+Distinct counts use HyperLogLog sketches that merge map-side and stay small for small
+groups; quantiles use Spark's streaming percentile summary.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from versionwatch.functions.columns import client_name
 from versionwatch.operators.dimensions import broadcast_if_small
 from versionwatch.operators.logs import distinct_sessions
+from versionwatch.session import checkpointed
 
-# Relative standard deviation of the distinct-count sketches: 0.5% (65,536 registers)
-# keeps hash collisions rare even for groups of a handful of values.
-DISTINCT_RSD = 0.005
+# 2^14 registers: a relative standard error of about 0.8%, in at most 16 KB a group.
+SKETCH_BITS = 14
 # Accuracy of the percentile summary: rank error about 1/accuracy of the group size.
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_distinct_users_per_version(sessions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct accounts per non-NULL client id."""
-    return (
-        sessions.filter(F.col("client_application_id").isNotNull())
-        .groupBy("client_application_id")
-        .agg(F.approx_count_distinct("user_name", rsd).cast("double").alias("users"))
-    )
+def approx_distinct(column: str, bits: int = SKETCH_BITS) -> Column:
+    """The estimated number of distinct non-NULL values (0 when there are none)."""
+    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, F.lit(bits))).cast("double")
 
 
-# The top list tolerates an error relative to all sessions, not to each id's count, so a
-# coarser sketch suffices; its registers merge several times faster.
-TOP_RSD = 0.01
+def approx_distinct_users_per_version(sessions: DataFrame) -> DataFrame:
+    """Estimated distinct accounts per non-NULL client id."""
+    known = sessions.filter(F.col("client_application_id").isNotNull())
+    return known.groupBy("client_application_id").agg(approx_distinct("user_name").alias("users"))
 
 
-def approx_top_client_versions(sessions: DataFrame, n: int = 20, rsd: float = TOP_RSD) -> DataFrame:
+def approx_top_client_versions(sessions: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` client ids with the most sessions, by a one-pass distinct-count sketch."""
-    counts = (
-        sessions.filter(F.col("client_application_id").isNotNull())
-        .groupBy("client_application_id")
-        .agg(F.approx_count_distinct("session_id", rsd).cast("double").alias("approx_sessions"))
-    )
+    known = sessions.filter(F.col("client_application_id").isNotNull())
+    counts = known.groupBy("client_application_id").agg(approx_distinct("session_id").alias("approx_sessions"))
     return counts.orderBy(F.col("approx_sessions").desc(), F.col("client_application_id")).limit(n)
 
 
-def approx_daily_distinct_ips(logins: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_distinct_ips(logins: DataFrame) -> DataFrame:
     """Estimated distinct non-NULL client addresses per UTC day (0 when all are NULL)."""
-    return logins.groupBy(F.to_date("event_timestamp").alias("login_date")).agg(
-        F.approx_count_distinct("client_ip", rsd).cast("double").alias("ips")
-    )
+    day = F.to_date("event_timestamp").alias("login_date")
+    return logins.groupBy(day).agg(approx_distinct("client_ip").alias("ips"))
 
 
 def approx_sessions_per_user_quantiles(
@@ -69,33 +63,17 @@ def approx_sessions_per_user_quantiles(
     )
 
 
-def sample_per_group(df: DataFrame, group: str, per_group: int, key: str, seed: int = 17) -> DataFrame:
-    """Up to ``per_group`` rows per value of ``group``, chosen by a seeded hash of ``key``.
+def sampled_sessions(sessions: DataFrame, per_client: int = 5, seed: int = 17) -> DataFrame:
+    """A few random distinct sessions per client name, with their raw environment text.
 
-    Rows are first thinned with a per-group keep probability sized to leave a few times
-    ``per_group`` rows, so the final ranking window never sees a whole large group.
-    Groups with few rows keep all of them.
+    The lowest seeded hashes of the session ids win, a ranking that Spark cuts off before it
+    shuffles. Copies of a session share a rank. Texts are fetched for the chosen ids only.
     """
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    u = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    keep = F.least(F.lit(1.0), F.lit(4.0 * per_group) / F.col("_n"))
-    thinned = (
-        df.withColumn("_u", u)
-        .join(broadcast_if_small(sizes), df[group].eqNullSafe(sizes[group]), "inner")
-        .drop(sizes[group])
-        .filter(F.col("_u") < keep)
-    )
-    rank = F.row_number().over(Window.partitionBy(group).orderBy("_u", key))
-    return thinned.withColumn("_r", rank).filter(F.col("_r") <= per_group).drop("_u", "_r", "_n")
-
-
-def sampled_sessions(sessions: DataFrame, per_client: int = 5, seed: int = 17) -> DataFrame:
-    """A few random distinct sessions per client name, with their raw environment text."""
-    unique = distinct_sessions(
-        sessions, ["created_on", "user_name", "client_application_id", "client_environment"]
-    )
-    named = unique.withColumn("app_name", client_name("client_application_id"))
-    sample = sample_per_group(named, "app_name", per_client, "session_id", seed)
-    return sample.select(
-        "app_name", "session_id", "created_on", "user_name", "client_application_id", "client_environment"
-    )
+    named = sessions.select("session_id", client_name("client_application_id").alias("app_name"))
+    ranked = named.withColumn("draw", F.xxhash64("session_id", F.lit(seed)))
+    rank = F.dense_rank().over(Window.partitionBy("app_name").orderBy("draw", "session_id"))
+    chosen = ranked.withColumn("rank", rank).filter(F.col("rank") <= per_client)
+    chosen = broadcast_if_small(checkpointed(chosen.select("session_id").distinct()))
+    fields = ["created_on", "user_name", "client_application_id", "client_environment"]
+    drawn = distinct_sessions(sessions.join(chosen, "session_id", "left_semi"), fields)
+    return drawn.select(client_name("client_application_id").alias("app_name"), "session_id", *fields)

@@ -62,16 +62,30 @@ def duplicate_sessions(sessions: DataFrame) -> DataFrame:
     return copies.filter(F.col("copies") > 1)
 
 
+def _join_logins(sessions: DataFrame, logins: DataFrame, how: str) -> DataFrame:
+    """Join sessions to the ids of the login log (``_login_id``).
+
+    Sessions without a login id match nothing; they are dealt by their session id, so they do
+    not meet in one task.
+    """
+    ids = logins.filter("event_id IS NOT NULL").select(F.col("event_id").alias("_login_id")).distinct()
+    dealt = sessions.withColumn("_key", F.coalesce("login_event_id", "session_id"))
+    same = (F.col("_key") == F.col("_login_id")) & F.col("login_event_id").isNotNull()
+    return dealt.join(ids, same, how).drop("_key")
+
+
 def with_login_found(sessions: DataFrame, logins: DataFrame) -> DataFrame:
     """Add ``login_found``: the session's login id names a row of the login log."""
-    ids = logins.select(F.col("event_id").alias("_login_id"), F.lit(True).alias("login_found"))
-    joined = sessions.join(ids, sessions["login_event_id"] == ids["_login_id"], "left")
-    return joined.drop("_login_id").withColumn("login_found", F.coalesce("login_found", F.lit(False)))
+    joined = _join_logins(sessions, logins, "left")
+    return joined.withColumn("login_found", F.col("_login_id").isNotNull()).drop("_login_id")
 
 
 def session_log_quality(sessions: DataFrame, logins: DataFrame) -> DataFrame:
-    """Ten defect counts of the session log; a session may count under several."""
-    unique = distinct_sessions(sessions, with_copies=True)
+    """Ten defect counts of the session log; a session may count under several.
+
+    Each row is judged where it is read: only its flags and a hash that tells copies from
+    other rows are shuffled, not its texts.
+    """
     env = environment("client_environment")
     cid = F.col("client_application_id")
     version = F.col("client_application_version")
@@ -87,11 +101,19 @@ def session_log_quality(sessions: DataFrame, logins: DataFrame) -> DataFrame:
         "no_os": env["OS"].isNull(),
         "excluded_client": F.coalesce(is_excluded_client(cid, env["APPLICATION"]), F.lit(False)),
         "null_login_id": F.col("login_event_id").isNull(),
-        "login_not_found": F.col("login_event_id").isNotNull() & ~F.col("login_found"),
     }
+    judged = sessions.select(
+        "session_id",
+        "login_event_id",
+        F.xxhash64(*SESSION_FIELDS).alias("row_hash"),
+        *[cond.alias(name) for name, cond in checks.items()],
+    )
+    unique = distinct_sessions(judged, judged.columns[1:], with_copies=True)
+    not_found = F.col("login_event_id").isNotNull() & ~F.col("login_found")
     counted = with_login_found(unique, logins).agg(
         F.sum(F.col("copies") - 1).cast("long").alias("repeated_rows"),
-        *[F.count_if(cond).cast("long").alias(name) for name, cond in checks.items()],
+        *[F.count_if(name).cast("long").alias(name) for name in checks],
+        F.count_if(not_found).cast("long").alias("login_not_found"),
     )
     stack = ", ".join(f"'{name}', {name}" for name in QUALITY_ISSUES)
     return counted.selectExpr(f"stack({len(QUALITY_ISSUES)}, {stack}) as (issue, sessions)").select(
@@ -102,9 +124,7 @@ def session_log_quality(sessions: DataFrame, logins: DataFrame) -> DataFrame:
 def unmatched_sessions(sessions: DataFrame, logins: DataFrame) -> DataFrame:
     """Distinct sessions the login join loses: no login id, or one the login log lacks."""
     unique = distinct_sessions(sessions, ["created_on", "user_name", "login_event_id"])
-    lost = unique.join(
-        logins.select("event_id"), unique["login_event_id"] == F.col("event_id"), "left_anti"
-    )
+    lost = _join_logins(unique, logins, "left_anti")
     reason = F.when(F.col("login_event_id").isNull(), "no_login_id").otherwise("login_not_found")
     return lost.select("session_id", "created_on", "user_name", "login_event_id", reason.alias("reason"))
 
@@ -122,6 +142,14 @@ def with_quarantine_reason(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("reason", quarantine_reason())
 
 
+def write_checked(sessions: DataFrame, path: str) -> None:
+    """Write each distinct session once: to ``path/state=clean`` or, with its ``reason``, to
+    ``path/state=quarantined``."""
+    checked = with_quarantine_reason(distinct_sessions(sessions))
+    state = F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
+    checked.withColumn("state", state).write.partitionBy("state").parquet(path)
+
+
 def client_version_distribution(sessions: DataFrame) -> DataFrame:
     """Per client id: distinct sessions and accounts, first and last use."""
     unique = distinct_sessions(sessions, ["client_application_id", "user_name", "created_on"])
@@ -135,11 +163,11 @@ def client_version_distribution(sessions: DataFrame) -> DataFrame:
 
 def os_tool_matrix(sessions: DataFrame) -> DataFrame:
     """Sessions and accounts per (os, tool), console and REST traffic dropped."""
-    unique = distinct_sessions(sessions, ["client_application_id", "user_name", "client_environment"])
     env = environment("client_environment")
-    df = unique.withColumns({"os": env["OS"], "tool": env["APPLICATION"]})
+    df = sessions.withColumns({"os": env["OS"], "tool": env["APPLICATION"]})
     df = df.filter(~is_excluded_client("client_application_id", "tool"))
-    return df.groupBy("os", "tool").agg(
+    unique = distinct_sessions(df, ["user_name", "os", "tool"])
+    return unique.groupBy("os", "tool").agg(
         F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_name").alias("users")
     )
 

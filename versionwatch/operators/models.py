@@ -7,12 +7,13 @@ the driver and no per-row Python runs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from versionwatch.functions.calendar import ts_literal
 from versionwatch.functions.columns import below_version, version_part
 from versionwatch.operators.dimensions import broadcast_if_small
+from versionwatch.session import checkpointed
 
 
 def _logit(p) -> Column:
@@ -32,8 +33,10 @@ def _scalar(df: DataFrame, column: str) -> float:
 def count_forecast(weekly: DataFrame) -> DataFrame:
     """Next week's deprecated and supported counts per client by a least-squares trend.
 
-    Fitted on all snapshots of each client (one row per week and client); time is measured in weeks. With a single snapshot the forecast is
-    that snapshot. Forecasts are clipped at zero.
+    Fitted on all snapshots of each client (one row per week and client); time is measured in
+    weeks. The forecast is for the week after the latest snapshot of any client, also for a client
+    that stopped reporting. With a single snapshot the forecast is that snapshot. Forecasts are
+    clipped at zero.
     """
     t = (F.unix_date("week_of") / F.lit(7.0)).alias("t")
     fit = weekly.select("client_name", "week_of", t, "deprecated_count", "supported_count").groupBy(
@@ -52,6 +55,8 @@ def count_forecast(weekly: DataFrame) -> DataFrame:
             )
         ],
     )
+    everyone = Window.partitionBy()  # one row per client by now
+    fit = fit.withColumns({c: F.max(c).over(everyone) for c in ("last_week", "last_t")})
     next_t = F.col("last_t") + F.lit(1.0)
 
     def forecast(c: str) -> Column:
@@ -72,37 +77,59 @@ def count_forecast(weekly: DataFrame) -> DataFrame:
 # Login failure risk -----------------------------------------------------------------------
 
 RISK_FEATURES = ["user_name", "reported_client_type", "client_ip"]
+# How much of the features' evidence may count; 0 leaves the overall failure rate.
+EVIDENCE_WEIGHTS = [0.0, 0.1, 0.2, 0.35, 0.5, 0.75, 1.0]
+TRIAL_SHARE = 0.25  # the latest part of the past, on which the weights are compared
+
+
+def _with_evidence(attempts: DataFrame, past: DataFrame, prior_weight: float) -> tuple[DataFrame, float]:
+    """``attempts`` with ``evidence``, the summed log-odds of their features, and the overall rate."""
+    rate = (F.sum("_failed") + F.lit(1.0)) / (F.count(F.lit(1)) + F.lit(2.0))
+    p0 = _scalar(past.agg(rate.alias("rate")), "rate")
+    evidence = F.lit(0.0)
+    for feature in RISK_FEATURES:
+        known = past.filter(F.col(feature).isNotNull()).groupBy(feature)
+        stats = known.agg(F.sum("_failed").alias("_k"), F.count(F.lit(1)).alias("_n"))
+        p = (F.col("_k") + F.lit(prior_weight * p0)) / (F.col("_n") + F.lit(prior_weight))
+        lift = stats.select(F.col(feature).alias("_value"), (_logit(p) - _logit(p0)).alias(f"_{feature}"))
+        attempts = attempts.join(lift, F.col(feature) == F.col("_value"), "left").drop("_value")
+        evidence = evidence + F.coalesce(F.col(f"_{feature}"), F.lit(0.0))
+    return attempts.withColumn("evidence", evidence), p0
+
+
+def _risk(p0: float, weight: float) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-(_logit(p0) + F.lit(weight) * F.col("evidence"))))
+
+
+def evidence_weight(past: DataFrame, prior_weight: float) -> float:
+    """The weight with the lowest log-loss on the latest part of ``past``, learned from the rest."""
+    seconds = F.unix_seconds("event_timestamp")
+    cut = past.agg(F.percentile_approx(seconds, 1 - TRIAL_SHARE).alias("cut")).first().cut
+    if cut is None:
+        return 0.0
+    trial, p0 = _with_evidence(past.filter(seconds >= cut), past.filter(seconds < cut), prior_weight)
+    losses = [
+        F.avg(-F.log(F.when(F.col("_failed") == 1, _risk(p0, w)).otherwise(1 - _risk(p0, w)))).alias(str(i))
+        for i, w in enumerate(EVIDENCE_WEIGHTS)
+    ]
+    found = trial.agg(*losses).first()
+    return min(zip(found, EVIDENCE_WEIGHTS, strict=True))[1]
 
 
 def failure_risk(logins: DataFrame, split_at, prior_weight: float = 20.0) -> DataFrame:
     """Score login attempts from ``split_at`` on with failure rates learned before it.
 
     Per feature value (account, reported client type, address) the failure rate is
-    smoothed toward the overall rate with ``prior_weight`` pseudo-attempts; the log-odds
-    of the values an attempt has are added to the overall log-odds (values never seen
-    add nothing), and the sum is turned back into a probability.
+    smoothed toward the overall rate with ``prior_weight`` pseudo-attempts. The log-odds
+    of an attempt's values (none for values never seen) count by a weight that proved best on the
+    latest past attempts. Where the features carry no signal the weight is 0, and every attempt
+    has the overall rate.
     """
     failed = (F.col("is_success") != "YES").cast("double")
-    past = logins.filter(F.col("event_timestamp") < ts_literal(split_at)).withColumn("_f", failed)
+    past = logins.filter(F.col("event_timestamp") < ts_literal(split_at)).withColumn("_failed", failed)
     future = logins.filter(F.col("event_timestamp") >= ts_literal(split_at))
-    p0 = _scalar(
-        past.agg(((F.sum("_f") + F.lit(1.0)) / (F.count(F.lit(1)) + F.lit(2.0))).alias("p0")), "p0"
-    )
-    scored = future
-    lift_total = F.lit(0.0)
-    for feature in RISK_FEATURES:
-        stats = (
-            past.filter(F.col(feature).isNotNull())
-            .groupBy(feature)
-            .agg(F.sum("_f").alias("_k"), F.count(F.lit(1)).alias("_n"))
-        )
-        p = (F.col("_k") + F.lit(prior_weight * p0)) / (F.col("_n") + F.lit(prior_weight))
-        lift = stats.select(
-            F.col(feature).alias(f"_{feature}"), (_logit(p) - _logit(p0)).alias(f"_lift_{feature}")
-        )
-        scored = scored.join(lift, scored[feature] == lift[f"_{feature}"], "left").drop(f"_{feature}")
-        lift_total = lift_total + F.coalesce(F.col(f"_lift_{feature}"), F.lit(0.0))
-    risk = F.lit(1.0) / (F.lit(1.0) + F.exp(-(_logit(p0) + lift_total)))
+    weight = evidence_weight(past, prior_weight)
+    scored, p0 = _with_evidence(future, past, prior_weight)
     return scored.select(
         "event_id",
         "event_timestamp",
@@ -110,7 +137,7 @@ def failure_risk(logins: DataFrame, split_at, prior_weight: float = 20.0) -> Dat
         "reported_client_type",
         "client_ip",
         "is_success",
-        risk.alias("risk"),
+        _risk(p0, weight).alias("risk"),
     )
 
 
@@ -118,32 +145,20 @@ def failure_risk(logins: DataFrame, split_at, prior_weight: float = 20.0) -> Dat
 
 
 def unusual_addresses(logins: DataFrame, settle_days: int = 7) -> DataFrame:
-    """Logins where an established account uses an address for the first time.
+    """Login attempts of established accounts from addresses they had not yet logged in from.
 
-    An account is established ``settle_days`` days after its first login; before that
-    every address is new. The first use of each (account, address) pair is found with
-    an aggregate, so no window runs over an account's whole history.
+    Only successful logins make an address usual, so a failed attempt does not hide the
+    successful one that follows; every attempt up to the first success is listed. An account
+    is established ``settle_days`` days after its first successful login; before that every
+    address is new.
     """
-    with_ip = logins.filter(F.col("client_ip").isNotNull())
-    first_use = with_ip.groupBy("user_name", "client_ip").agg(
-        F.min(F.struct("event_timestamp", "event_id")).alias("_first")
-    )
-    accounts = logins.groupBy("user_name").agg(
-        F.min("event_timestamp").alias("first_login"),
-        F.count_distinct("client_ip").alias("addresses"),
-    )
-    firsts = first_use.select(
-        "user_name",
-        "client_ip",
-        F.col("_first.event_id").alias("event_id"),
-        F.col("_first.event_timestamp").alias("event_timestamp"),
-    ).join(accounts, "user_name")
-    established = F.col("event_timestamp") >= F.col("first_login") + F.make_interval(
-        F.lit(0), F.lit(0), F.lit(0), F.lit(settle_days)
-    )
-    flagged = firsts.filter(established)
-    details = logins.select("event_id", "is_success", "reported_client_type")
-    return flagged.join(details, "event_id").select(
+    succeeded = logins.filter(F.col("is_success") == "YES")
+    usual = succeeded.groupBy("user_name", "client_ip").agg(F.min("event_timestamp").alias("usual_from"))
+    accounts = succeeded.groupBy("user_name").agg(F.min("event_timestamp").alias("first_login"))
+    attempts = logins.filter(F.col("client_ip").isNotNull()).join(usual, ["user_name", "client_ip"], "left")
+    new = attempts.filter(F.col("usual_from").isNull() | (F.col("event_timestamp") <= F.col("usual_from")))
+    settled = F.col("first_login") + F.make_interval(days=F.lit(settle_days))
+    return new.join(accounts, "user_name").filter(F.col("event_timestamp") >= settled).select(
         "event_id",
         "user_name",
         "client_ip",
@@ -151,7 +166,6 @@ def unusual_addresses(logins: DataFrame, settle_days: int = 7) -> DataFrame:
         "is_success",
         "reported_client_type",
         F.datediff(F.to_date("event_timestamp"), F.to_date("first_login")).alias("days_since_first_login"),
-        F.col("addresses").alias("account_addresses"),
     )
 
 
@@ -193,6 +207,7 @@ def upgrade_propensity(
         "app_name",
         (F.datediff("last_day", "first_day") + F.lit(1)).cast("double").alias("days"),
     ).join(ups, ["user_name", "app_name"], "left").fillna({"upgrades": 0})
+    exposure = checkpointed(exposure)  # one row per account and client, read three times
     h0 = _scalar(exposure.agg((F.sum("upgrades") / F.sum("days")).alias("h0")), "h0")
     per_client = (
         exposure.groupBy("app_name")

@@ -7,6 +7,7 @@ is one (a top list or a sample).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from versionwatch.operators import approx, graph, logs, snapshots, usage
 from versionwatch.session import new_run_dir
@@ -87,12 +88,10 @@ def duplicate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the log: clean distinct sessions to one table, the rest aside with a reason."""
     out = new_run_dir(spark, "quarantine")
-    checked = logs.with_quarantine_reason(logs.distinct_sessions(_sessions(spark, data_dir)))
-    checked.write.partitionBy("reason").mode("overwrite").parquet(out + "/checked")
-    stored = spark.read.parquet(out + "/checked")
-    stored.filter("reason IS NULL").drop("reason").write.mode("overwrite").parquet(out + "/clean")
-    stored.filter("reason IS NOT NULL").write.mode("overwrite").parquet(out + "/quarantined")
-    return spark.read.parquet(out + "/quarantined").select("session_id", "reason")
+    sessions = _sessions(spark, data_dir)
+    logs.write_checked(sessions, out)
+    schema = sessions.select("session_id", F.lit("").alias("reason"), F.lit("").alias("state")).schema
+    return spark.read.schema(schema).parquet(out).filter("state = 'quarantined'").select("session_id", "reason")
 
 
 def os_tool_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
