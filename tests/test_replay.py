@@ -54,3 +54,36 @@ def test_run_log_matches_each_refresh(spark, data_dir):
     got = {r.run_date: (r.rows_inserted, r.rows_updated, r.checkpoint) for r in log}
     assert got == expected
     assert all(r.history_rows > 0 for r in log)
+
+
+def test_interrupted_replay_continues(spark, data_dir, tmp_path):
+    from pathlib import Path
+
+    from versionwatch.plans import calendar as cal
+    from versionwatch.operators.grading import classify
+    from versionwatch.plans.jobs import AuditInputs, WeeklyRefresh, deprecated_users_by_week, inventory_of, policy_of, replay
+
+    inputs, start, end = AuditInputs.read(spark, data_dir), cal.BACKFILL_BOOTSTRAP_AT, "2024-03-24 01:00:00"
+    whole, broken = str(tmp_path / "whole"), str(tmp_path / "broken")
+    replay(inputs, whole, start, end)
+    replay(inputs, broken, start, "2024-03-10 01:00:00")
+    stopped = WeeklyRefresh(inputs, f"{broken}/2024-03-10", f"{broken}/2024-03-17", "2024-03-17 01:00:00")
+    stopped.copy_dimensions()
+    stopped.write_delta()
+    stopped.write_inventory()
+    done = {p: p.stat().st_mtime_ns for week in ("2024-03-03", "2024-03-10") for p in Path(broken, week).rglob("*.parquet")}
+    final = replay(inputs, broken, start, end)
+    assert all(p.stat().st_mtime_ns == t for p, t in done.items())
+    assert spark_rows(inventory_of(spark, final)) == spark_rows(inventory_of(spark, f"{whole}/2024-03-24"))
+
+    expected = {}
+    for week in ("2024-03-03", "2024-03-10", "2024-03-17", "2024-03-24"):
+        for r in classify(inventory_of(spark, f"{whole}/{week}"), policy_of(spark, f"{whole}/2024-03-03")).collect():
+            if r.is_deprecated:
+                expected.setdefault((week, r.user_name), []).append(r)
+    got = {(str(r.week_of), r.user_name): r for r in deprecated_users_by_week(spark, whole, start, end).collect()}
+    assert expected and set(got) == set(expected)
+    for key, rows in expected.items():
+        assert got[key].deprecated_rows == len(rows)
+        assert got[key].client_names == sorted({r.app_name for r in rows})
+        assert got[key].last_seen == max(r.last_seen for r in rows)

@@ -17,6 +17,7 @@ from versionwatch.plans.jobs import (
     AuditInputs,
     WeeklyRefresh,
     bootstrap,
+    deprecated_users_by_week as weekly_deprecated_users,
     inventory_of,
     refresh,
     replay,
@@ -140,6 +141,12 @@ def weekly_refresh_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory_of(spark, final)
 
 
+def deprecated_users_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with a deprecated client version in each weekly state of the backfill."""
+    root = new_run_dir(spark, "backfill")
+    replay(AuditInputs.read(spark, data_dir), root, cal.BACKFILL_BOOTSTRAP_AT, cal.BACKFILL_LAST_REFRESH_AT)
+    return weekly_deprecated_users(spark, root, cal.BACKFILL_BOOTSTRAP_AT, cal.BACKFILL_LAST_REFRESH_AT)
+
 
 def refresh_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill audit trail: per weekly run, rows inserted and updated, history rows

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from versionwatch.operators.config import (
     read_checkpoint,
     upsert_config,
 )
-from versionwatch.operators.grading import classify
+from versionwatch.operators.grading import classify, grade
 from versionwatch.operators.inventory import (
     build_inventory,
     delta_of_parsed,
@@ -46,7 +47,7 @@ from versionwatch.operators.snapshots import (
     status_counts,
 )
 from versionwatch.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, INVENTORY_COLUMNS
-from versionwatch.session import checkpointed, copy_folder
+from versionwatch.session import checkpointed, copy_folder, path_exists
 from versionwatch.sources import state as st
 from versionwatch.sources.tables import (
     scan_config,
@@ -274,23 +275,46 @@ def replay(inputs: AuditInputs, root_dir: str, bootstrap_at, last_refresh_at, id
     """Backfill: bootstrap at ``bootstrap_at``, then every weekly refresh in order.
 
     Each week's state is kept in its own folder below ``root_dir``; the catalog loaded
-    at the bootstrap is never reloaded. Returns the final state folder.
+    at the bootstrap is never reloaded. After an interruption, the same call continues behind
+    the last complete week. Returns the final state folder.
     """
+    spark = inputs.sessions.sparkSession
     root = root_dir.rstrip("/")
     state = f"{root}/{date_text(bootstrap_at)}"
-    bootstrap(inputs, state, bootstrap_at)
+    if not st.is_complete(spark, state):
+        bootstrap(inputs, state, bootstrap_at, rebuild=True)
     # The session log is parsed once for the whole replay; each week reads its own days.
     staged_path = f"{root}/staged-sessions"
-    stage_parsed_sessions(inputs.sessions, hours_before_hour(bootstrap_at, 2), staged_path)
-    staged = inputs.sessions.sparkSession.read.parquet(staged_path)
+    if not path_exists(spark, f"{staged_path}/_SUCCESS"):
+        stage_parsed_sessions(inputs.sessions, hours_before_hour(bootstrap_at, 2), staged_path)
+    staged = spark.read.parquet(staged_path)
     first = as_datetime(bootstrap_at) + dt.timedelta(days=7)
     for run_at in weekly_dates(first, last_refresh_at):
         nxt = f"{root}/{date_text(run_at)}"
-        refresh(inputs, state, nxt, run_at, idempotent, staged)
+        if not st.is_complete(spark, nxt):
+            refresh(inputs, state, nxt, run_at, idempotent, staged)
         state = nxt
     return state
 
 
+def deprecated_users_by_week(spark: SparkSession, root_dir: str, bootstrap_at, last_refresh_at) -> DataFrame:
+    """Per weekly state of a replay, the accounts that have used a deprecated client version.
+
+    Every week is graded by the policy loaded at the bootstrap. Rows never leave the inventory,
+    so an account stays listed after it upgrades; ``last_seen`` tells whether it still uses one.
+    """
+    root = root_dir.rstrip("/")
+    policy = policy_of(spark, f"{root}/{date_text(bootstrap_at)}")
+    weeks = [date_text(t) for t in weekly_dates(bootstrap_at, last_refresh_at)]
+    states = [inventory_of(spark, f"{root}/{w}").withColumn("week_of", F.lit(w).cast("date")) for w in weeks]
+    graded = grade(reduce(DataFrame.unionByName, states), policy)
+    return graded.filter("is_deprecated").groupBy("week_of", "user_name").agg(
+        F.count(F.lit(1)).alias("deprecated_rows"),
+        F.sort_array(F.collect_set("app_name")).alias("client_names"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
 def run_log(spark: SparkSession, root_dir: str, bootstrap_at, last_refresh_at) -> DataFrame:
     """One row per weekly run of a replay: what it changed, appended and left behind.
 
