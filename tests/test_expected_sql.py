@@ -66,6 +66,12 @@ CASES = {
     "stream_deprecated_alerts": streams.stream_deprecated_alerts,
     "stream_quarantine": streams.stream_quarantine,
     "shared_ip_user_groups": logs.shared_ip_user_groups,
+    "login_failures_by_client_version": logs.login_failures_by_client_version,
+    "upgrade_worklist": logs.upgrade_worklist,
+    "weekly_deprecated_usage": logs.weekly_deprecated_usage,
+    "threshold_followup": logs.threshold_followup,
+    "reconcile_inventory": inventory.reconcile_inventory,
+    "client_dashboard": inventory.client_dashboard,
 }
 
 

@@ -87,3 +87,13 @@ def test_interrupted_replay_continues(spark, data_dir, tmp_path):
         assert got[key].deprecated_rows == len(rows)
         assert got[key].client_names == sorted({r.app_name for r in rows})
         assert got[key].last_seen == max(r.last_seen for r in rows)
+
+
+def test_resumed_backfill_leaves_the_history_of_an_uninterrupted_one(spark, data_dir, tmp_path):
+    from versionwatch.plans import calendar as cal
+    from versionwatch.plans.jobs import AuditInputs, replay
+    from versionwatch.sources import state as st
+
+    final = replay(AuditInputs.read(spark, data_dir), str(tmp_path), cal.BACKFILL_BOOTSTRAP_AT, cal.BACKFILL_LAST_REFRESH_AT)
+    whole = spark_rows(st.read_state(spark, final, "history"))
+    assert whole and spark_rows(inventory.resume_backfill(spark, data_dir)) == whole

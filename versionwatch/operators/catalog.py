@@ -74,6 +74,19 @@ def version_policy(catalog: DataFrame, tracked: DataFrame) -> DataFrame:
     return with_version_parts(joined, "near_end_of_support_version", "eol").select(POLICY_COLUMNS)
 
 
+def policies_over_time(feed: DataFrame, tracked: DataFrame) -> DataFrame:
+    """The policy of every parsable download, in force from ``valid_from`` until ``valid_to``.
+
+    ``valid_to`` is the time of the next download, NULL for the newest. Downloads are few (one row
+    each), so numbering them in one window is cheap.
+    """
+    downloads = parsable_downloads(feed)
+    later = F.lead("fetched_at").over(Window.orderBy("fetched_at"))
+    spans = downloads.select("fetched_at").distinct().withColumn("valid_to", later)
+    rows = flatten_downloads(downloads).join(spans, "fetched_at").join(tracked.select("app_name", "is_supported"), "app_name")
+    return with_version_parts(rows, "near_end_of_support_version", "eol").withColumnRenamed("fetched_at", "valid_from")
+
+
 def graded_client_names(policy: DataFrame) -> DataFrame:
     """Names of the policy rows that are graded; not deduplicated."""
     return policy.filter(F.col("is_supported")).select("app_name")

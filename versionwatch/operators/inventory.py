@@ -82,12 +82,13 @@ def tool_kept() -> "F.Column":
     """Aggregate carrying the tool check through a grouping keyed on the tool.
 
     The tool is a grouping key, so every group is kept or dropped whole;
-    ``_kept_groups`` applies the check after the aggregate.
+    ``kept_groups`` applies the check after the aggregate.
     """
     return F.min(F.coalesce(~is_excluded_tool("tool"), F.lit(False))).alias("_tool_kept")
 
 
-def _kept_groups(grouped: DataFrame) -> DataFrame:
+def kept_groups(grouped: DataFrame) -> DataFrame:
+    """The groups that pass the check ``tool_kept`` carried along."""
     return grouped.filter(F.col("_tool_kept")).drop("_tool_kept")
 
 
@@ -115,7 +116,7 @@ def latest_per_client(sessions: DataFrame) -> DataFrame:
         F.max(F.to_date("created_on")).alias("last_seen"),
         tool_kept(),
     )
-    return _kept_groups(grouped)
+    return kept_groups(grouped)
 
 
 def attach_latest_ip(grouped: DataFrame, logins: DataFrame) -> DataFrame:
@@ -147,7 +148,7 @@ def per_login_groups(parsed: DataFrame) -> DataFrame:
     ``last_seen`` is the latest date and ``seen_at`` the latest time; web-console tools
     are dropped here.
     """
-    return _kept_groups(
+    return kept_groups(
         parsed.groupBy(SESSION_KEYS + ["login_event_id"]).agg(
             F.max(F.to_date("created_on")).alias("last_seen"),
             F.max("created_on").alias("seen_at"),

@@ -13,6 +13,9 @@ MIDWEEK_REFRESH_AT = "2024-06-05 01:00:00"
 # Backfill: bootstrap early, then replay each weekly refresh in turn.
 BACKFILL_BOOTSTRAP_AT = "2024-03-03 01:00:00"
 BACKFILL_LAST_REFRESH_AT = "2024-06-30 01:00:00"
+# An interrupted backfill: its last complete week, and the run that stops halfway.
+BACKFILL_COMPLETE_AT = "2024-04-28 01:00:00"
+BACKFILL_STOPPED_AT = "2024-05-05 01:00:00"
 
 # The two catalog downloads compared when regrading (their fetch dates).
 OLDER_CATALOG_ON = "2024-03-01"

@@ -602,3 +602,110 @@ grp AS (
 )
 SELECT user_name, least(g, user_name) AS group_id, count(*) OVER (PARTITION BY least(g, user_name)) AS group_size
 FROM grp"""
+
+# Follow-up on deprecated clients ------------------------------------------------------------
+
+LOGIN_FAILURES_BY_CLIENT_VERSION_SQL = """WITH used AS (
+  SELECT user_name, created_on, arg_max({'id': client_application_id}, session_id) AS client
+  FROM sessions GROUP BY ALL
+)
+SELECT u.client.id AS client_app_id, count(*) AS attempts, count(*) FILTER (is_success = 'NO') AS failures,
+       count(DISTINCT l.user_name) FILTER (is_success = 'NO') AS failed_users
+FROM logins l ASOF LEFT JOIN used u ON l.user_name = u.user_name AND l.event_timestamp > u.created_on
+GROUP BY 1"""
+
+_PARTS = ", ".join(f"{_part('client_application_version', i)} AS ver_{s}" for i, s in enumerate("abc", start=1))
+
+UPGRADE_WORKLIST_SQL = f"""WITH {_env_sessions('s', None, None)},
+{_catalog('cat', '2999-01-01 00:00:00', '2024-06-30')},
+{_policy('pol', 'cat')},
+named AS (
+  SELECT *, {_name('client_application_id')} AS app_name, {_PARTS} FROM s
+),
+full_ AS (SELECT * FROM named WHERE app_name IS NOT NULL AND ver_a IS NOT NULL AND ver_b IS NOT NULL AND ver_c IS NOT NULL),
+latest AS (
+  SELECT DISTINCT user_name, app_name, client_application_version, created_on, ver_a, ver_b, ver_c FROM full_
+  QUALIFY rank() OVER (PARTITION BY user_name, app_name ORDER BY created_on DESC, session_id DESC) = 1
+),
+{_graded('cls', 'latest', 'pol')}
+SELECT user_name, app_name, client_application_version AS version, max(recommended_version) AS recommended_version,
+       timezone('UTC', created_on) AS last_session_at,
+       (SELECT list_sort(list(DISTINCT tool)) FROM full_ f WHERE f.user_name = c.user_name AND f.app_name = c.app_name
+        AND f.client_application_version = c.client_application_version) AS tools
+FROM cls c WHERE is_deprecated GROUP BY ALL"""
+
+_POLICIES = f"""ok AS (
+  SELECT fetched_at, payload FROM version_feed
+  WHERE json_type(CASE WHEN json_valid(payload) THEN payload END) = 'ARRAY'
+),
+cat AS (
+  SELECT fetched_at, el.clientAppId AS app_name, el.minimumNearingEndOfSupportVersion AS t
+  FROM (SELECT fetched_at, unnest(from_json(payload, '{_FEED_SCHEMA}')) AS el FROM ok)
+)"""
+
+
+def _under(threshold: str) -> str:
+    a, b, c = (_part(threshold, i) for i in (1, 2, 3))
+    return f"(ver_a < {a} OR (ver_a = {a} AND ver_b < {b}) OR (ver_a = {a} AND ver_b = {b} AND ver_c < {c}))"
+
+
+WEEKLY_DEPRECATED_USAGE_SQL = f"""WITH {_env_sessions('s', None, None)},
+{_POLICIES},
+one AS (
+  SELECT DISTINCT session_id, created_on, user_name, {_name('client_application_id')} AS app_name, {_PARTS},
+         (SELECT max(fetched_at) FROM ok WHERE fetched_at <= created_on) AS in_force
+  FROM s
+),
+graded AS (
+  SELECT session_id, created_on, user_name, one.app_name, bool_or(coalesce({_under('cat.t')}, FALSE)) AS old
+  FROM one JOIN cat ON cat.fetched_at = one.in_force AND cat.app_name = one.app_name
+  JOIN tracked_clients t ON t.app_name = one.app_name
+  WHERE t.is_supported AND cat.t <> '' AND ver_a IS NOT NULL AND ver_b IS NOT NULL AND ver_c IS NOT NULL
+  GROUP BY ALL
+),
+dated AS (SELECT *, timezone('UTC', created_on) AS opened_at FROM graded)
+SELECT CAST(date_trunc('week', opened_at + INTERVAL 23 HOUR) AS DATE) + 6 AS week_of, app_name, count(*) AS sessions,
+       count(DISTINCT user_name) AS users, count(*) FILTER (old) AS deprecated_sessions,
+       count(DISTINCT user_name) FILTER (old) AS deprecated_users
+FROM dated GROUP BY ALL"""
+
+THRESHOLD_FOLLOWUP_SQL = f"""WITH changes AS ({CATALOG_THRESHOLD_CHANGES_SQL}),
+one AS (
+  SELECT DISTINCT session_id, timezone('UTC', created_on) AS opened_at, user_name, client_application_version AS version,
+         {_name('client_application_id')} AS app_name, {_PARTS}
+  FROM sessions
+),
+seen AS (
+  SELECT c.changed_at, one.*, coalesce({_under('c.new_threshold')}, FALSE) AS below,
+         lead(opened_at) OVER (PARTITION BY one.app_name, changed_at, user_name ORDER BY opened_at, session_id) AS next_at
+  FROM one JOIN changes c ON c.app_name = one.app_name JOIN tracked_clients t ON t.app_name = c.app_name AND t.is_supported
+  WHERE ver_a IS NOT NULL AND ver_b IS NOT NULL AND ver_c IS NOT NULL
+),
+before AS (
+  SELECT * FROM seen WHERE opened_at < changed_at
+  QUALIFY row_number() OVER (PARTITION BY app_name, changed_at, user_name ORDER BY opened_at DESC, session_id DESC) = 1
+),
+last_below AS (
+  SELECT * FROM seen WHERE below
+  QUALIFY row_number() OVER (PARTITION BY app_name, changed_at, user_name ORDER BY opened_at DESC, session_id DESC) = 1
+)
+SELECT b.app_name, b.changed_at, b.user_name, b.version AS version_before, l.opened_at AS last_below_at, l.next_at AS upgraded_at
+FROM before b JOIN last_below l ON l.app_name = b.app_name AND l.changed_at = b.changed_at AND l.user_name = b.user_name
+WHERE b.below"""
+
+_INVENTORY_KEY = "client_app_id, app_version, os, tool, user_name"
+RECONCILE_INVENTORY_SQL = f"""WITH {_refreshed(NEXT_AT, False)},
+{inventory_cte('reb', '2024-03-01 00:00:00', NEXT_AT)},
+a AS (SELECT {_INVENTORY_KEY}, max(last_seen) AS seen FROM mrg GROUP BY ALL),
+b AS (SELECT {_INVENTORY_KEY}, max(last_seen) AS seen FROM reb GROUP BY ALL),
+both_ AS (
+  SELECT {', '.join(f'coalesce(a.{k}, b.{k}) AS {k}' for k in _INVENTORY_KEY.split(', '))}, a.seen AS stored_last_seen, b.seen AS rebuilt_last_seen
+  FROM a FULL JOIN b ON {' AND '.join(f'a.{k} IS NOT DISTINCT FROM b.{k}' for k in _INVENTORY_KEY.split(', '))}
+)
+SELECT *, CASE WHEN stored_last_seen IS NULL THEN 'missing' WHEN rebuilt_last_seen IS NULL THEN 'extra'
+               WHEN stored_last_seen < rebuilt_last_seen THEN 'stale' ELSE 'ahead' END AS status
+FROM both_ WHERE stored_last_seen IS DISTINCT FROM rebuilt_last_seen"""
+
+CLIENT_DASHBOARD_SQL = f"""WITH {_refreshed(NEXT_AT, False)},
+{_graded('after_refresh', 'mrg', 'pol')}
+SELECT {_REPORT} FROM after_refresh WHERE app_name IN ('JDBC', 'PythonConnector', 'PHP')"""

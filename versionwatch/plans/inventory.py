@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from versionwatch.functions.calendar import hours_before_hour
+from versionwatch.functions.calendar import date_text, hours_before_hour
+from versionwatch.operators.followup import inventory_differences
 from versionwatch.operators.inventory import build_inventory, delta_sessions, session_delta
 from versionwatch.operators.merge import merge_counts
 from versionwatch.operators.reports import new_client_versions as new_versions_report
@@ -22,11 +23,14 @@ from versionwatch.plans.jobs import (
     refresh,
     replay,
     run_log,
+    write_dashboard,
 )
 from versionwatch.session import new_run_dir
 from versionwatch.sources import state as st
 from versionwatch.sources.tables import scan_history
 
+DASHBOARD_CLIENTS = ("JDBC", "PythonConnector", "PHP")
+
 
 def _bootstrapped(spark: SparkSession, data_dir: str, as_of=cal.AUDIT_AT, history=None):
     inputs = AuditInputs.read(spark, data_dir)
@@ -148,6 +152,34 @@ def deprecated_users_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_deprecated_users(spark, root, cal.BACKFILL_BOOTSTRAP_AT, cal.BACKFILL_LAST_REFRESH_AT)
 
 
+def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of a backfill that stopped within a week and was started again."""
+    inputs = AuditInputs.read(spark, data_dir)
+    root = new_run_dir(spark, "backfill")
+    complete = replay(inputs, root, cal.BACKFILL_BOOTSTRAP_AT, cal.BACKFILL_COMPLETE_AT)
+    stopped = WeeklyRefresh(inputs, complete, f"{root}/{date_text(cal.BACKFILL_STOPPED_AT)}", cal.BACKFILL_STOPPED_AT)
+    stopped.copy_dimensions()
+    stopped.write_delta()
+    stopped.write_inventory()
+    final = replay(inputs, root, cal.BACKFILL_BOOTSTRAP_AT, cal.BACKFILL_LAST_REFRESH_AT)
+    return st.read_state(spark, final, "history")
+
+
+def client_dashboard(spark: SparkSession, data_dir: str, names=DASHBOARD_CLIENTS, deprecated_only: bool = False) -> DataFrame:
+    """The dashboard of chosen clients after the weekly refresh; returns its detail report."""
+    state, _ = _refreshed(spark, data_dir, history=scan_history(spark, data_dir))
+    out = new_run_dir(spark, "dashboard")
+    write_dashboard(spark, state, out, cal.NEXT_REFRESH_AT, names, deprecated_only)
+    return spark.read.parquet(f"{out}/report")
+
+
+def reconcile_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the weekly merge lost, kept or misdated, compared with an inventory built from scratch."""
+    inputs = AuditInputs.read(spark, data_dir)
+    rebuilt = build_inventory(inputs.sessions, inputs.logins, cal.NEXT_REFRESH_AT)
+    return inventory_differences(refresh_inventory(spark, data_dir), rebuilt)
+
+
 def refresh_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill audit trail: per weekly run, rows inserted and updated, history rows
     appended and the checkpoint left behind."""

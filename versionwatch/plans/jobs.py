@@ -22,11 +22,13 @@ from versionwatch.functions.calendar import (
     hours_before_hour,
     timestamp_text,
 )
-from versionwatch.operators.catalog import load_version_catalog, version_policy
+from versionwatch.operators import reports
+from versionwatch.operators.catalog import catalog_is_stale, load_version_catalog, version_policy
 from versionwatch.operators.config import (
     CHECKPOINT_KEY,
     advance_checkpoint,
     checkpoint_moves,
+    last_refresh_date,
     read_checkpoint,
     upsert_config,
 )
@@ -45,6 +47,7 @@ from versionwatch.operators.snapshots import (
     replace_week_rows,
     snapshot_zero_filled,
     status_counts,
+    trend,
 )
 from versionwatch.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, INVENTORY_COLUMNS
 from versionwatch.session import checkpointed, copy_folder, path_exists
@@ -355,6 +358,25 @@ def run_log(spark: SparkSession, root_dir: str, bootstrap_at, last_refresh_at) -
     )
 
 
+def write_dashboard(spark: SparkSession, state_dir: str, out_dir: str, as_of, names=(), deprecated_only: bool = False) -> None:
+    """Store what the dashboard shows for the clients ``names`` (none: all) after a refresh.
+
+    Tables below ``out_dir``: ``report`` (detail rows), ``trend`` (weekly counts), ``daily_totals``
+    (known rows of the last seven days), ``catalog_is_stale`` and ``last_refresh``.
+    """
+    policy = policy_of(spark, state_dir)
+    classified = checkpointed(classify(inventory_of(spark, state_dir), policy))
+    tables = {
+        "report": reports.session_report(classified, names, deprecated_only),
+        "trend": trend(st.read_state(spark, state_dir, "history"), names),
+        "daily_totals": reports.daily_client_totals(reports.recent_version_counts(classified, as_of, names)),
+        "catalog_is_stale": catalog_is_stale(policy, as_of),
+        "last_refresh": last_refresh_date(st.read_state(spark, state_dir, "config")),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{out_dir}/{name}")
+
+
 def inventory_of(spark: SparkSession, state_dir: str) -> DataFrame:
     return st.read_state(spark, state_dir, "inventory").select(INVENTORY_COLUMNS)
 
@@ -368,4 +390,5 @@ __all__ = [
     "policy_of",
     "refresh",
     "replay",
+    "write_dashboard",
 ]

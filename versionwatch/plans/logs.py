@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versionwatch.operators import approx, graph, logs, snapshots, usage
+from versionwatch.operators import approx, followup, graph, logs, snapshots, usage
 from versionwatch.session import new_run_dir
-from versionwatch.sources.tables import scan_history, scan_logins, scan_sessions
+from versionwatch.sources.tables import scan_history, scan_logins, scan_sessions, scan_tracked_clients, scan_version_feed
 
 LOGIN_FIELDS = ("event_id", "event_timestamp", "user_name", "client_ip", "reported_client_type", "is_success")
 TREND_CLIENTS = ["JDBC", "ODBC", "Go"]
@@ -137,3 +137,27 @@ def approx_sessions_per_user_quantiles(spark: SparkSession, data_dir: str) -> Da
 def sampled_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few random sessions per client name, with their raw environment text."""
     return approx.sampled_sessions(_sessions(spark, data_dir), per_client=5)
+
+
+def _with_catalog(report, spark: SparkSession, data_dir: str) -> DataFrame:
+    return report(_sessions(spark, data_dir), scan_version_feed(spark, data_dir), scan_tracked_clients(spark, data_dir))
+
+
+def upgrade_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that have to upgrade now, and to which version."""
+    return _with_catalog(followup.upgrade_worklist, spark, data_dir)
+
+
+def weekly_deprecated_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Use of versions that were deprecated at the time, per week and client."""
+    return _with_catalog(followup.weekly_deprecated_usage, spark, data_dir)
+
+
+def threshold_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was below each new end-of-support threshold, and when they left the old versions."""
+    return _with_catalog(followup.threshold_followup, spark, data_dir)
+
+
+def login_failures_by_client_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed logins by the client version each account had last used."""
+    return followup.login_failures_by_client_version(_sessions(spark, data_dir), _logins(spark, data_dir))
