@@ -85,6 +85,8 @@ def draw_blocks(sources: DataFrame, block_words: int, shard_blocks: int, max_pas
     count = F.floor(F.col("upto") + offset) - F.floor(F.col("upto") - F.col("share") + offset)
     by_shard = Window.partitionBy("stream").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
     drawn = drawn.withColumn("count", count).withColumn("last", F.sum("count").over(by_shard)).filter("count > 0")
+    # A shard's row becomes thousands of slots, so the rows are dealt out first.
+    drawn = drawn.repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "stream", "shard")
     slots = drawn.select("stream", "blocks", "shard", F.explode(F.sequence(F.col("last") - F.col("count"), F.col("last") - 1)).alias("slot"))
     slots = slots.withColumn("pass", F.floor(F.col("slot") / F.col("blocks"))).filter(F.col("pass") < max_passes)
     stride = F.when(F.col("blocks") % STRIDES[0] == 0, STRIDES[1]).otherwise(STRIDES[0])
@@ -111,7 +113,8 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, weights: tuple
     to_word = F.least((F.col("block") + 1) * block_words, F.col("end")) - F.col("start")
     parts = parts.select("stream", "block", "start", from_word.alias("from_word"), to_word.alias("to_word"))
     drawn = draw_blocks(sources, block_words, shard_blocks, max_passes)
-    return placed, parts.join(drawn, ["stream", "block"]).drop("block")
+    # Slots grow with the corpus but compress well, so Spark would take them for small enough to broadcast.
+    return placed, parts.join(drawn.hint("merge"), ["stream", "block"]).drop("block")
 
 
 def taken_words(docs: DataFrame, **options) -> DataFrame:
