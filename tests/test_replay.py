@@ -89,11 +89,13 @@ def test_interrupted_replay_continues(spark, data_dir, tmp_path):
         assert got[key].last_seen == max(r.last_seen for r in rows)
 
 
-def test_resumed_backfill_leaves_the_history_of_an_uninterrupted_one(spark, data_dir, tmp_path):
+def test_resumed_backfill_leaves_the_history_of_an_uninterrupted_one(spark, data_dir, tmp_path, monkeypatch):
     from versionwatch.plans import calendar as cal
     from versionwatch.plans.jobs import AuditInputs, replay
     from versionwatch.sources import state as st
 
+    for name, day in (("COMPLETE", "10"), ("STOPPED", "17"), ("LAST_REFRESH", "17")):  # a short backfill
+        monkeypatch.setattr(cal, f"BACKFILL_{name}_AT", f"2024-03-{day} 01:00:00")
     final = replay(AuditInputs.read(spark, data_dir), str(tmp_path), cal.BACKFILL_BOOTSTRAP_AT, cal.BACKFILL_LAST_REFRESH_AT)
     whole = spark_rows(st.read_state(spark, final, "history"))
     assert whole and spark_rows(inventory.resume_backfill(spark, data_dir)) == whole
