@@ -162,6 +162,16 @@ def test_learned_cutoffs_reject_symbol_noise_and_spare_good_texts(spark):
     assert {r.noise: r.kept for r in judged.collect()} == {True: 0.0, False: 1.0}
 
 
+def test_a_few_hundred_labels_are_enough_to_learn_cutoffs(spark):
+    """Made-up texts; some good ones repeat a line, which must not hold up the rule for symbols."""
+    words = lambda i, end: " ".join(f"w{i * 40 + k}{end}" for k in range(40))
+    rows = [(i, words(i, "" if i % 10 else "***") + ("\nsame\nsame" if i % 100 == 1 else ""), ("de", "fr")[i % 20 > 9], int(i % 10 > 0)) for i in range(700)]
+    texts = spark.createDataFrame(rows, "doc_id int, text string, lang string, quality int")
+    kept = {r.doc_id: r.kept for r in rules.apply_quality_rules(texts.drop("quality"), texts.select("doc_id", "quality")).collect()}
+    assert not any(kept[i] for i in range(0, 700, 10))
+    assert sum(kept.values()) >= 0.98 * 630
+
+
 def test_classifier_is_right_on_held_out_texts(spark, data_dir):
     root = os.path.dirname(data_dir)
     texts, labels = (spark.read.parquet(f"{root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))

@@ -1,9 +1,11 @@
 """Quality rules whose cutoffs keep the false rejection of good documents under control.
 
 Each rule compares one text statistic with a cutoff. Cutoffs are not chosen by hand: for
-every stratum (language), documents labelled as good are the holdout, and a cutoff is
-usable only if an exact binomial test shows that it rejects few enough of them. The test
-level is divided by the number of tests, so all cutoffs hold at once with the wanted confidence.
+every stratum (language), documents labelled as good are the holdout, and all rules together
+are tightened step by step for as long as an exact binomial test shows that they reject few
+enough of them. As each sequence of steps is fixed beforehand and ends at the first step
+without a proof, the test level is shared by strata and sequences only, not by steps, and a
+few hundred labels are enough.
 """
 
 from __future__ import annotations
@@ -28,6 +30,13 @@ CUTOFFS = {
     "duplicate_lines_per_word": (0.002, 0.005, 0.01, 0.02, 0.05, 0.1),
     "chars_per_word": (7.0, 8.0, 9.0, 10.0, 12.0, 15.0),
 }
+# Orders of tightening: one group after the other, the rules of a group in turn. Several of
+# them, so that a rule which good texts of a language often break does not hold up the others.
+SEQUENCES = (
+    (("symbols_per_word",), ("chars_per_word",), ("duplicate_lines_per_word", "repeated_share")),
+    (("duplicate_lines_per_word", "repeated_share"), ("chars_per_word",), ("symbols_per_word",)),
+    (("symbols_per_word", "chars_per_word", "duplicate_lines_per_word", "repeated_share"),),
+)
 
 
 def repeated_words(tokens: Column, window: int = WINDOW_WORDS) -> Column:
@@ -100,31 +109,45 @@ def binomial_tail(n: Column, k: Column, p: float) -> Column:
     return F.when(k >= n * p, 1.0).otherwise(F.aggregate(steps, start, add, lambda a: F.exp(a["total"])))
 
 
+def _base_failed() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+
+
+def _steps(sequence: tuple) -> list[tuple[str, float]]:
+    """The rule that each step of a sequence tightens, and its new cutoff."""
+    return [(rule, level) for group in sequence for levels in zip(*(CUTOFFS[r][::-1] for r in group), strict=True) for rule, level in zip(group, levels, strict=True)]
+
+
 def learn_cutoffs(statistics: DataFrame, labels: DataFrame, false_rejection: float = FALSE_REJECTION, error: float = ERROR_PROBABILITY) -> DataFrame:
     """One row per stratum: ``stratum, n_docs, cutoffs`` (a map from rule to cutoff).
 
-    With probability ``1 - error`` no stratum loses more than ``false_rejection`` of its
-    good documents: each rule gets an equal part of that share, and each of all tests an
-    equal part of ``error``. A stratum with too few labels for a proof gets no cutoff.
+    With probability ``1 - error`` the cutoffs together reject at most ``false_rejection`` of
+    the good documents that pass the base rules, in all strata at once. Of the sequences'
+    last proven steps, the one that rejects most documents labelled as bad counts. A
+    stratum with too few labels for a proof gets no cutoff.
     """
-    good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("quality = 1").select("doc_id")
-    held_out = statistics.join(good, "doc_id")
-    values = F.array(*[
-        F.struct(F.lit(rule).alias("rule"), value.alias("value"), F.array(*[F.lit(float(c)) for c in CUTOFFS[rule]]).alias("cutoffs"))
-        for rule, value in _rule_values().items()
-    ])
-    tried = held_out.select("stratum", F.explode(values).alias("v")).select("stratum", "v.rule", "v.value", F.explode("v.cutoffs").alias("cutoff"))
-    counts = tried.groupBy("stratum", "rule", "cutoff").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("value") > F.col("cutoff")).alias("k")
-    )
-    tests = F.count(F.lit(1)).over(Window.partitionBy())
-    proven = counts.withColumn("tests", tests).filter(
-        binomial_tail(F.col("n"), F.col("k"), false_rejection / len(CUTOFFS)) <= error / F.col("tests")
-    )
-    strictest = proven.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"), F.max("n").alias("n"))
-    return strictest.groupBy("stratum").agg(
-        F.max("n").alias("n_docs"), F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
+    known = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("quality IS NOT NULL")
+    held_out = statistics.filter(~_base_failed()).join(known, "doc_id")
+    values, tried, reached = _rule_values(), [], []
+    for number, sequence in enumerate(SEQUENCES):
+        steps = _steps(sequence)
+        # Steps only ever tighten, so a document stays rejected from the first step that rejects it.
+        first = F.least(*[F.when(values[rule] > cutoff, i) for i, (rule, cutoff) in enumerate(steps)])
+        tried.append(F.struct(F.lit(number).alias("sequence"), F.coalesce(first, F.lit(len(steps))).alias("first")))
+        reached.append(F.array(*[F.create_map(*[F.lit(x) for rule in dict(steps[: i + 1]).items() for x in rule]) for i in range(len(steps))]))
+    firsts = held_out.select("stratum", "quality", F.explode(F.array(*tried)).alias("t")).groupBy("stratum", "t.sequence", "t.first").agg(
+        F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")
     )
+    steps = firsts.select("stratum", "sequence", "good", "bad", "first", F.explode(F.sequence(F.lit(0), F.lit(sum(map(len, CUTOFFS.values())) - 1))).alias("step"))
+    upto = lambda c: F.sum(F.when(F.col("first") <= F.col("step"), F.col(c)).otherwise(0))
+    counts = steps.groupBy("stratum", "sequence", "step").agg(F.sum("good").alias("n"), upto("good").alias("k"), upto("bad").alias("caught")).filter("n > 0")
+    # Each stratum has one first step per sequence.
+    tests = F.count_if(F.col("step") == 0).over(Window.partitionBy())
+    tested = counts.withColumn("proven", binomial_tail(F.col("n"), F.col("k"), false_rejection) <= error / tests)
+    so_far = Window.partitionBy("stratum", "sequence").orderBy("step")
+    proven = tested.withColumn("proven", F.bool_and("proven").over(so_far)).filter("proven")
+    best = proven.groupBy("stratum").agg(F.max("n").alias("n_docs"), F.max(F.struct("caught", "step", "sequence")).alias("best"))
+    return best.select("stratum", "n_docs", F.get(F.get(F.array(*reached), F.col("best.sequence")), F.col("best.step")).alias("cutoffs"))
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
@@ -140,8 +163,7 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, **options) -> DataFr
     judged = lookup(statistics, cutoffs, ["stratum"], "n_docs", ["doc_id"])
     above = [F.coalesce(value > F.try_element_at("cutoffs", F.lit(rule)), F.lit(False)) for rule, value in _rule_values().items()]
     rejected = above[0] | above[1] | above[2] | above[3]
-    too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    judged = judged.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
+    judged = judged.withColumn("base_failed", _base_failed())
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", (~F.col("base_failed") & ~rejected).alias("kept"),
