@@ -210,6 +210,19 @@ def test_redirects_carry_blocks_unless_a_name_is_allowed(spark):
     }
 
 
+def test_relative_links_stay_on_their_site(spark):
+    cases = {
+        "index.html": "http://a.org/x/index.html", "?page=1": "http://a.org/x/y?page=1", "../z/./w?q=../1#top": "http://a.org/z/w?q=../1", "..": "http://a.org/",
+        "/r/../s/": "http://a.org/s/", "//b.org/t": "http://b.org/t", "https://b.org/../t": "https://b.org/../t", "#": None, "mailto:me": None,
+    }
+    rows = spark.createDataFrame([("http://a.org/x/y?q=/1/2", t) for t in cases], "url string, target string")
+    assert {r.target: r.found for r in rows.withColumn("found", urls.resolved(F.col("url"), F.col("target"))).collect()} == cases
+    canonical = '<link rel="canonical" href="index.html">'
+    pages = spark.createDataFrame([(1, "http://a.org/1", canonical), (2, "http://b.net/2", canonical), (3, "http://b.org", canonical), (4, "http://b.org/index.html", "")], "page_id int, url string, html string")
+    known = spark.createDataFrame([("net", "/", "block"), ("b.org", "/index", "block")], "host string, path string, verdict string")
+    assert {r.page_id: r.verdict for r in urls.judge_urls(pages, known).collect()} == {1: "allow", 2: "block", 3: "block", 4: "block"}
+
+
 def test_files_inherit_the_nearest_licence(spark):
     files = [(1, "LICENSE", "Released under the MIT License."), (2, "a/x.py", "import os"), (3, "b/COPYING.txt", "x\nLicensed under the Apache License, Version 2.0"), (4, "b/c/d.py", None), (5, "b/e.py", "# Licensed under CC BY-NC 4.0."), (6, None, "text")]
     found = {r.doc_id: (r.license, r.inherited_from) for r in licenses.file_licenses(spark.createDataFrame(files, "doc_id int, path string, text string")).collect()}

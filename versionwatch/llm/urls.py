@@ -49,14 +49,36 @@ def attach_rule(addresses: DataFrame, rules: DataFrame, spread: str) -> DataFram
     return judged.withColumns({"rule": F.col("best.rule"), "ruling": F.col("best.verdict")}).drop("best", "host_rules", "host_key")
 
 
+def _without_dots(path: Column) -> Column:
+    """``path``, which starts with a slash, with its ``.`` and ``..`` steps carried out."""
+    steps = F.split(F.regexp_replace(F.substr(path, F.lit(2)), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    up = lambda done: F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))
+    walk = lambda done, s: F.when(s == ".", done).when(s == "..", up(done)).otherwise(F.concat(done, F.array(s)))
+    return F.concat(F.lit("/"), F.array_join(F.aggregate(steps, F.array().cast("array<string>"), walk), "/"))
+
+
+def resolved(url: Column, target: Column) -> Column:
+    """The whole address that ``target`` means on the page ``url``.
+
+    NULL for a target that names no other page: an empty one, a mere fragment, a scheme
+    without ``://`` such as ``mailto:``, or a relative one on a page without an address.
+    """
+    target = F.regexp_replace(F.btrim(target), r"(?s)#.*$", "")
+    site, path = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), F.regexp_extract(url, ADDRESS, 2)
+    folder = F.concat(F.lit("/"), F.regexp_replace(path, r"(?s)^/|[^/]*$", ""))
+    place, query = F.regexp_extract(target, r"(?s)^[^?]*", 0), F.regexp_extract(target, r"(?s)\?.*$", 0)
+    place = F.when(F.startswith(place, F.lit("/")), place).otherwise(F.concat(folder, place))
+    whole = F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://"), target)
+    whole = whole.when((target == "") | (site == "") | target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), None)
+    whole = whole.when(F.startswith(target, F.lit("//")), F.concat(F.regexp_extract(site, "^.*?:", 0), target))
+    whole = whole.when(F.startswith(target, F.lit("?")), F.concat(site, path, target))
+    return whole.otherwise(F.concat(site, _without_dots(place), query))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """``url, target`` for each page that names a canonical address or redirects by a meta tag."""
+    """``url, target`` for each page that names a canonical address or redirects by a meta tag, as written there."""
     likely = pages.filter(F.col("url").isNotNull() & F.col("html").rlike("(?i)canonical|http-equiv"))
-    site = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0)
-    found = likely.select("url", site.alias("site"), F.explode(F.array(*[F.regexp_extract("html", p, 1) for p in (CANONICAL, REFRESH)])).alias("target"))
-    whole = F.when(F.startswith("target", F.lit("//")), F.concat(F.regexp_extract("site", "^.*?:", 0), "target"))
-    whole = whole.when(F.startswith("target", F.lit("/")), F.concat("site", "target")).otherwise(F.col("target"))
-    return found.filter("target != ''").select("url", whole.alias("target"))
+    return likely.select("url", F.explode(F.array(*[F.regexp_extract("html", p, 1) for p in (CANONICAL, REFRESH)])).alias("target")).filter("target != ''")
 
 
 def _node(url: Column) -> Column:
@@ -70,13 +92,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     The longest fitting rule decides. A page without one is blocked if any address linked
     to it, directly or through others, is blocked and none is explicitly allowed; else it is
     allowed. ``redirects`` (``url, target``) adds known redirects to the links found in the
-    pages. A NULL url, or one without ``://``, has empty parts, no rule and is allowed.
+    pages; relative targets of both are resolved. A NULL url, or one without ``://``, has empty parts, no rule and is allowed.
     """
     links = page_links(pages) if "html" in pages.columns else None
     if redirects is not None:
         links = redirects.select("url", "target") if links is None else links.unionByName(redirects.select("url", "target"))
     own = attach_rule(with_address(pages.select("page_id", "url")), rules, "page_id").withColumn("node", _node(F.col("url")))
-    links = None if links is None else checkpointed(links.filter("url IS NOT NULL AND target IS NOT NULL"))
+    links = None if links is None else checkpointed(links.select("url", resolved(F.col("url"), F.col("target")).alias("target")).filter("url IS NOT NULL AND target IS NOT NULL"))
     if links is None or links.isEmpty():
         return own.select("page_id", "host", "path", "rule", F.coalesce("ruling", F.lit("allow")).alias("verdict"))
     groups = connected_components(links.select(_node(F.col("url")), _node(F.col("target"))))
