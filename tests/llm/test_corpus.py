@@ -72,6 +72,18 @@ def test_near_duplicates_match_all_pairs(docs):
     assert {r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in found} == {i: (codes[i], group[i]) for i in codes}
 
 
+def test_rows_without_id_or_with_a_shared_one_are_kept(spark):
+    """Made-up texts: one copy, two texts without id, two different texts under one id."""
+    prose = [" ".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=60)) for i in range(5)]
+    rows = [(1, prose[0]), (2, prose[0]), (None, prose[0]), (None, prose[1]), (None, prose[1]), (None, prose[2]), (3, prose[3]), (3, prose[4])]
+    texts = spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id int, text string, source string")
+    expected = Counter([(1, prose[0]), (None, prose[1]), (None, prose[2]), (3, prose[3]), (3, prose[4])])
+    kept = simhash.one_per_group(texts)
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == expected
+    mixed = mixing.mixed_documents(kept, block_words=60).collect()
+    assert Counter((r.doc_id, r.text) for r in mixed) == expected
+
+
 def test_dense_group_of_fingerprints_is_one_component():
     """Thousands of codes around one centre, and a chain whose ends are far apart."""
     import numpy as np

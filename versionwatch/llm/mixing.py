@@ -147,12 +147,13 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """
     placed, pieces = mix_sources(docs, **options)
     ranges = pieces.groupBy("stream", "start", "pass").agg(F.collect_list(F.struct("from_word", "to_word")).alias("pieces"))
-    named = placed.filter("size > 0").select("stream", "start", "doc_id", "text_key")
+    keys = ["id_key", "text_key"]  # the id itself can be NULL, which a join would drop
+    named = placed.filter("size > 0").select("stream", "start", F.xxhash64("doc_id").alias("id_key"), "text_key")
     ranges = ranges.join(named, ["stream", "start"])
-    whole = docs.select("doc_id", "text", carried(docs, "doc_id", "text"), F.xxhash64("text").alias("text_key"))
+    whole = docs.select("doc_id", "text", carried(docs, "doc_id", "text"), F.xxhash64("doc_id").alias("id_key"), F.xxhash64("text").alias("text_key"))
     # Copies of a row are alike, so the first one stands for all and each keeps its own pieces.
-    whole = whole.dropDuplicates(["doc_id", "text_key"])
-    joined = whole.join(ranges, ["doc_id", "text_key"]).select("doc_id", "text", "rest", "pass", "pieces")
+    whole = whole.dropDuplicates(keys)
+    joined = whole.join(ranges, keys).select("doc_id", "text", "rest", "pass", "pieces")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:

@@ -47,15 +47,15 @@ def simhash(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` (a signed long) for every row."""
+    """``doc_id, text_key, fingerprint`` (a hash of the text and a signed long) for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = np.array([simhash(t, shingle_words) for t in batch.column(1).to_pylist()], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64))], ["doc_id", "fingerprint"])
+            codes = np.array([simhash(t, shingle_words) for t in batch.column(2).to_pylist()], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(codes.view(np.int64))], ["doc_id", "text_key", "fingerprint"])
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    schema = texts.select("doc_id", F.lit(0).cast("long").alias("fingerprint")).schema
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
+    schema = texts.select("doc_id", "text_key", F.lit(0).cast("long").alias("fingerprint")).schema
     return texts.mapInArrow(run, schema)
 
 
@@ -175,6 +175,20 @@ def near_links(codes: DataFrame, n_codes: int, radius: int = MAX_DISTANCE) -> Da
     return dealt.mapInArrow(run, "a long, b long").distinct()
 
 
+def _groups(found: DataFrame, radius: int) -> tuple[DataFrame, DataFrame]:
+    """``(codes, firsts)``: each fingerprint's ``component`` and each component's ``first`` row.
+
+    ``first`` holds ``doc_id`` and ``text_key``. Rows without ``doc_id`` come last, so they
+    are first only in components that have no other rows.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
+    codes = checkpointed(found.groupBy("fingerprint").agg(first, F.count(F.lit(1)).alias("n")))
+    groups = connected_components(near_links(codes.select("fingerprint"), codes.count(), radius))
+    grouped = codes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    grouped = checkpointed(grouped.withColumn("component", F.coalesce("component", "fingerprint")))
+    return grouped, checkpointed(grouped.groupBy("component").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("n_codes")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row.
 
@@ -184,17 +198,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     their component; a row without ``doc_id`` never names one; an empty table gives an empty one.
     """
     found = checkpointed(fingerprints(docs, shingle_words))
-    codes = checkpointed(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n")))
-    groups = connected_components(near_links(codes.select("fingerprint"), codes.count(), radius))
-    grouped = codes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    grouped = checkpointed(grouped.withColumn("component", F.coalesce("component", "fingerprint")))
-    firsts = checkpointed(grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"), F.count(F.lit(1)).alias("n_codes")))
+    grouped, firsts = _groups(found, radius)
+    firsts = firsts.select("component", F.col("first.doc_id").alias("component_id"), "n_codes")
     named = lookup(grouped.select("component", "fingerprint", "n"), firsts, ["component"], "n_codes", ["fingerprint"])
-    return lookup(found, checkpointed(named.select("fingerprint", "component_id", "n")), ["fingerprint"], "n", ["doc_id"])
+    return lookup(found.drop("text_key"), checkpointed(named.select("fingerprint", "component_id", "n")), ["fingerprint"], "n", ["doc_id"])
+
 
+def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:
+    """``docs`` with only the first document, by ``doc_id``, of each group of near duplicates.
 
-def one_per_group(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with only the first document, by ``doc_id``, of each group of near duplicates."""
-    groups = near_duplicates(docs, **options)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    Every group keeps one row, also one whose rows have no ``doc_id`` or share it with
+    other groups: a row is known by its id and its text.
+    """
+    _, firsts = _groups(checkpointed(fingerprints(docs, shingle_words)), radius)
+    keys = ["_id_key", "_text_key"]  # never NULL, unlike the id
+    kept = firsts.select(F.xxhash64("first.doc_id").alias(keys[0]), F.col("first.text_key").alias(keys[1]))
+    keyed = docs.withColumns({keys[0]: F.xxhash64("doc_id"), keys[1]: F.xxhash64("text")})
+    return keyed.join(kept, keys, "left_semi").dropDuplicates(keys).select(docs.columns)
