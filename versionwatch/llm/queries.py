@@ -12,10 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versionwatch.llm import bpe, digests, lines, mixing, passages, quality, rules, simhash, urls
+from versionwatch.llm import bpe, centroids, digests, lines, mixing, passages, pieces, quality, rules, simhash, urls, whitening
 from versionwatch.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 # Block and allow rules for page addresses: host, start of the path, verdict.
 URL_RULES = (
     ("net", "/", "block"),
@@ -87,3 +88,28 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked."""
     rows = F.array(*[F.struct(*[F.lit(v).alias(c) for v, c in zip(r, ("host", "path", "verdict"), strict=True)]) for r in URL_RULES])
     return urls.judge_urls(read(spark, data_dir, "pages"), spark.range(1).select(F.inline(rows)))
+
+
+def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Counts of SentencePiece ids of all documents, with digests of the ids and of the text decoded from them."""
+    model = pieces.read_model(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    decoded = pieces.decode(pieces.encode(read(spark, data_dir, "documents"), model), model)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "n_differing",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen leading whitened components of every embedding, far from the origin to show that no digits are lost."""
+    return whitening.whiten(read(spark, data_dir, "embeddings"), components=16, scale=64, offset=1_000_000)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding after three rounds of sixteen moving centroids."""
+    found = centroids.cluster_vectors(read(spark, data_dir, "embeddings"), dimensions=64, clusters=16, rounds=3)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
