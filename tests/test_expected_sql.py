@@ -65,6 +65,7 @@ CASES = {
     "stream_session_ips": streams.stream_session_ips,
     "stream_deprecated_alerts": streams.stream_deprecated_alerts,
     "stream_quarantine": streams.stream_quarantine,
+    "stream_weekly_history": streams.stream_weekly_history,
     "shared_ip_user_groups": logs.shared_ip_user_groups,
     "login_failures_by_client_version": logs.login_failures_by_client_version,
     "upgrade_worklist": logs.upgrade_worklist,

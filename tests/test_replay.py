@@ -99,3 +99,20 @@ def test_resumed_backfill_leaves_the_history_of_an_uninterrupted_one(spark, data
     final = replay(AuditInputs.read(spark, data_dir), str(tmp_path), cal.BACKFILL_BOOTSTRAP_AT, cal.BACKFILL_LAST_REFRESH_AT)
     whole = spark_rows(st.read_state(spark, final, "history"))
     assert whole and spark_rows(inventory.resume_backfill(spark, data_dir)) == whole
+
+
+def test_continued_backfill_sees_sessions_that_landed_since(spark, data_dir, tmp_path):
+    """The log grows by a file, then is written anew as one; the missing weeks see all of it each time."""
+    from versionwatch.operators.inventory import created_between
+    from versionwatch.plans.jobs import AuditInputs, inventory_of, replay
+
+    inputs, start, log = AuditInputs.read(spark, data_dir), "2024-03-03 01:00:00", str(tmp_path / "log")
+    whole, weeks = inputs.sessions, [f"2024-03-{day} 01:00:00" for day in ("17", "24", "31")]
+    for first, week, mode in (("2023-12-01", weeks[0], "overwrite"), (weeks[0], weeks[1], "append"), ("2023-12-01", weeks[2], "overwrite")):
+        created_between(whole, first, week).coalesce(1).write.mode(mode).parquet(log)
+        inputs.sessions = spark.read.parquet(log)
+        continued = replay(inputs, str(tmp_path / "continued"), start, week)
+    covered = spark.read.parquet(str(tmp_path / "continued" / "staged-sessions" / "record"))
+    assert covered.select("file", "part").distinct().count() == covered.count() >= 3  # no file was parsed twice
+    fresh = replay(inputs, str(tmp_path / "fresh"), start, weeks[2])
+    assert spark_rows(inventory_of(spark, continued)) == spark_rows(inventory_of(spark, fresh))

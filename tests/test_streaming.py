@@ -12,11 +12,11 @@ from tests.compare import diff, duck
 from versionwatch.functions.calendar import hours_before_hour
 from versionwatch.plans import calendar as cal
 from versionwatch.plans import expected_sql as ref
-from versionwatch.plans.jobs import AuditInputs, bootstrap, inventory_of
+from versionwatch.plans.jobs import AuditInputs, bootstrap, inventory_of, policy_of
 from versionwatch.schemas import INVENTORY_SCHEMA, SESSIONS_SCHEMA
 from versionwatch.streaming import monitors, queries
-from versionwatch.streaming.inventory import InventoryStream
-from versionwatch.streaming.sources import session_stream
+from versionwatch.streaming.inventory import CHANGE_SCHEMA, InventoryStream
+from versionwatch.streaming.sources import finished_batches, session_stream
 
 
 def _land_in_files(spark, data_dir, files):
@@ -44,6 +44,30 @@ def test_inventory_stream_in_many_batches(spark, data_dir):
     assert not diff(result, duck(data_dir), ref.STREAM_INVENTORY_SQL)
 
 
+def test_history_corrects_earlier_weeks_and_reads_each_batch_once(spark, data_dir):
+    """The log lands newest first in two goes, so the second one changes every week of the history."""
+    inputs = AuditInputs.read(spark, data_dir)
+    root = tempfile.mkdtemp(prefix="weekly-")
+    bootstrap(inputs, f"{root}/state", cal.AUDIT_AT)
+    base, policy = inventory_of(spark, f"{root}/state"), policy_of(spark, f"{root}/state")
+    weeks = ["2024-06-09", "2024-06-16", "2024-06-23", "2024-06-30"]
+    middle = F.lit("2024-06-14").cast("timestamp")
+    histories = []
+    for part in (F.col("created_on") >= middle, F.col("created_on") < middle):
+        inputs.sessions.filter(part).repartition(2).write.mode("append").parquet(f"{root}/landing")
+        job = InventoryStream(spark, inputs.logins, root, since=hours_before_hour(cal.AUDIT_AT, 2))
+        job.run_until_caught_up(session_stream(spark, f"{root}/landing", max_files_per_trigger=1))
+        folded = set(finished_batches(spark, job.deltas))
+        job.compact(base)
+        histories.append({(str(r.week_of), r.client_name): r.deprecated_count + r.supported_count for r in job.write_history(base, policy, weeks).collect()})
+        # A batch that has been folded is not read again.
+        for batch in folded:
+            spark.createDataFrame([], CHANGE_SCHEMA).write.mode("overwrite").parquet(f"{job.deltas}/batch_id={batch}")
+    assert not diff(job.compact(base), duck(data_dir), ref.STREAM_INVENTORY_SQL)
+    assert not diff(job.write_history(base, policy, weeks), duck(data_dir), ref.STREAM_WEEKLY_HISTORY_SQL)
+    assert any(histories[0].get(key, 0) < count for key, count in histories[1].items() if key[0] == weeks[0])
+
+
 def test_replayed_batch_rewrites_the_same_output(spark, data_dir):
     inputs = AuditInputs.read(spark, data_dir)
     root = tempfile.mkdtemp(prefix="replay-")

@@ -66,3 +66,8 @@ def timestamp_text(value) -> str:
 
 def date_text(value) -> str:
     return as_datetime(value).strftime("%Y-%m-%d")
+
+
+def weekly_run_after(time: Column) -> Column:
+    """The date of the first weekly run (Sunday at 01:00) that comes after a time, which sees it."""
+    return F.next_day(F.to_date(time - F.expr("INTERVAL 1 HOUR")), "Sunday")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from versionwatch.functions.calendar import weekly_run_after
 from versionwatch.functions.columns import below_version, version_part, with_client_fields
 from versionwatch.operators.catalog import policies_over_time, threshold_changes
 from versionwatch.operators.dimensions import broadcast_if_small
@@ -56,7 +57,7 @@ def weekly_deprecated_usage(sessions: DataFrame, feed: DataFrame, tracked: DataF
     in_force = (F.col("created_on") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("created_on") < F.col("valid_to")))
     joined = named.join(policy, (F.col("s.app_name") == F.col("p.app_name")) & in_force).drop(F.col("p.app_name"))
     known = joined.withColumn("unknown", unknown_driver()).filter("NOT unknown")
-    week = F.next_day(F.to_date(F.col("created_on") - F.expr("INTERVAL 1 HOUR")), "Sunday")
+    week = weekly_run_after(F.col("created_on"))
     old = F.coalesce(deprecated(F.col("unknown")), F.lit(False))
     # A catalog that names a client twice must not count its sessions twice.
     graded = known.select("session_id", "app_name", "user_name", week.alias("week_of"), old.alias("old"))

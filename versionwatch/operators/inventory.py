@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from versionwatch.functions.calendar import hours_before_hour, months_back, ts_literal
+from versionwatch.functions.calendar import months_back, ts_literal
 from versionwatch.functions.columns import (
     environment,
     is_excluded_id,
@@ -43,14 +43,6 @@ def recent_months(sessions: DataFrame, as_of, months: int = 3) -> DataFrame:
     return created_between(sessions, months_back(as_of, months), as_of)
 
 
-def since_checkpoint(sessions: DataFrame, checkpoint, as_of, overlap_hours: int = 2) -> DataFrame:
-    """Sessions from ``overlap_hours`` hour boundaries before the checkpoint up to ``as_of``.
-
-    The overlap re-reads sessions the log exported late around the previous run.
-    """
-    return created_between(sessions, hours_before_hour(checkpoint, overlap_hours), as_of)
-
-
 def exclude_clients(sessions: DataFrame) -> DataFrame:
     """Drop console and REST traffic, and rows whose client id or tool is NULL.
 
@@ -92,8 +84,11 @@ def kept_groups(grouped: DataFrame) -> DataFrame:
     return grouped.filter(F.col("_tool_kept")).drop("_tool_kept")
 
 
-def to_inventory(df: DataFrame) -> DataFrame:
-    """Rename grouped session columns to inventory names and derive name and version parts."""
+def to_inventory(df: DataFrame, *also: str) -> DataFrame:
+    """Rename grouped session columns to inventory names and derive name and version parts.
+
+    The columns ``also`` are kept as they are.
+    """
     df = df.withColumnsRenamed(
         {
             "client_application_id": "client_app_id",
@@ -101,7 +96,7 @@ def to_inventory(df: DataFrame) -> DataFrame:
             "client_ip": "ip_address",
         }
     )
-    return with_client_fields(df, "client_app_id", "app_version").select(INVENTORY_COLUMNS)
+    return with_client_fields(df, "client_app_id", "app_version").select(*INVENTORY_COLUMNS, *also)
 
 
 def latest_per_client(sessions: DataFrame) -> DataFrame:
@@ -119,6 +114,16 @@ def latest_per_client(sessions: DataFrame) -> DataFrame:
     return kept_groups(grouped)
 
 
+def logins_within(logins: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The logins whose ids lie between the smallest and largest that ``sessions`` name.
+
+    Login ids grow with time, so with these bounds the scan skips the rest of the login log. Finding them
+    reads one column of the sessions.
+    """
+    low, high = sessions.agg(F.min("login_event_id"), F.max("login_event_id")).first()
+    return logins.filter(F.lit(False) if low is None else F.col("event_id").between(low, high))
+
+
 def attach_latest_ip(grouped: DataFrame, logins: DataFrame) -> DataFrame:
     """The IP address of each group's highest login; a group without that login is dropped."""
     return grouped.join(logins, grouped["m_login_event_id"] == logins["event_id"], "inner")
@@ -128,7 +133,7 @@ def build_inventory(sessions: DataFrame, logins: DataFrame, as_of, months: int =
     """The bootstrap inventory at ``as_of`` from the last ``months`` month boundaries."""
     recent = parsed_sessions(recent_months(sessions, as_of, months))
     grouped = latest_per_client(recent)
-    return to_inventory(attach_latest_ip(grouped, logins))
+    return to_inventory(attach_latest_ip(grouped, logins_within(logins, recent)))
 
 
 def session_delta(sessions: DataFrame, logins: DataFrame, start, end) -> DataFrame:
@@ -145,40 +150,43 @@ def session_delta(sessions: DataFrame, logins: DataFrame, start, end) -> DataFra
 def per_login_groups(parsed: DataFrame) -> DataFrame:
     """Parsed sessions reduced per (client id, version, os, tool, user, login id).
 
-    ``last_seen`` is the latest date and ``seen_at`` the latest time; web-console tools
+    ``last_seen`` is the latest date and ``first_at`` the earliest time; web-console tools
     are dropped here.
     """
     return kept_groups(
         parsed.groupBy(SESSION_KEYS + ["login_event_id"]).agg(
             F.max(F.to_date("created_on")).alias("last_seen"),
-            F.max("created_on").alias("seen_at"),
+            F.min("created_on").alias("first_at"),
             tool_kept(),
         )
     )
 
 
-def delta_of_groups(per_login: DataFrame, logins: DataFrame) -> DataFrame:
-    """The change set of per-login groups: each joined to its login's IP, then grouped."""
-    return to_inventory(latest_per_client_ip(attach_session_ip(per_login, logins)))
+def delta_of_groups(per_login: DataFrame, logins: DataFrame, *also: str) -> DataFrame:
+    """The change set of per-login groups: each joined to its login's IP, then grouped.
+
+    ``also`` may name ``first_at``, the earliest time of each row's sessions.
+    """
+    return to_inventory(latest_per_client_ip(attach_session_ip(per_login, logins)), *also)
 
 
 def delta_of_parsed(parsed: DataFrame, logins: DataFrame) -> DataFrame:
     """The change set of sessions already passed through ``parsed_sessions``."""
-    return delta_of_groups(per_login_groups(parsed), logins)
+    return delta_of_groups(per_login_groups(parsed), logins_within(logins, parsed))
 
 
 def _week(column) -> "F.Column":
     return F.to_date(F.date_trunc("week", column))
 
 
-def stage_parsed_sessions(sessions: DataFrame, start, path: str) -> None:
-    """Store sessions from ``start`` on, parsed once and partitioned by week.
+def stage_parsed_sessions(sessions: DataFrame, start, end, path: str) -> None:
+    """Store sessions created from ``start`` to before ``end``, parsed once and partitioned by week.
 
     A backfill replays many weekly windows; each then reads only the one or two weeks it
     spans from the staged table instead of scanning and parsing the whole log again.
     """
     spark = sessions.sparkSession
-    parsed = parsed_sessions(created_between(sessions, start, None)).withColumn(
+    parsed = parsed_sessions(created_between(sessions, start, end)).withColumn(
         "week", _week(F.col("created_on"))
     )
     # Contiguous time ranges per task: each task writes one or two week folders, not a
@@ -199,15 +207,16 @@ def attach_session_ip(sessions: DataFrame, logins: DataFrame) -> DataFrame:
     """Each session (or per-login group of sessions) with its own login's IP address.
 
     An inner join: a session whose login is missing is lost, as the weekly refresh
-    always did. Logins are never filtered by time, so on a large log Spark's runtime
-    filters prune the login scan to the ids the sessions name.
+    always did. Logins are never filtered by time, only by the range of ids in hand (``logins_within``).
     """
     return sessions.join(logins, sessions["login_event_id"] == logins["event_id"], "inner")
 
 
 def latest_per_client_ip(joined: DataFrame) -> DataFrame:
-    """One row per (client id, version, os, tool, user, IP) with the latest date."""
-    return joined.groupBy(SESSION_KEYS + ["client_ip"]).agg(F.max("last_seen").alias("last_seen"))
+    """One row per (client id, version, os, tool, user, IP) with the latest date and the earliest time."""
+    return joined.groupBy(SESSION_KEYS + ["client_ip"]).agg(
+        F.max("last_seen").alias("last_seen"), F.min("first_at").alias("first_at")
+    )
 
 
 

@@ -17,6 +17,7 @@ from versionwatch.functions.columns import (
     is_json_object,
     version_part,
 )
+from versionwatch.operators.inventory import kept_groups, parsed_sessions, tool_kept
 
 SESSION_FIELDS = [
     "created_on",
@@ -86,7 +87,7 @@ def session_log_quality(sessions: DataFrame, logins: DataFrame) -> DataFrame:
     Each row is judged where it is read: only its flags and a hash that tells copies from
     other rows are shuffled, not its texts.
     """
-    env = environment("client_environment")
+    env = F.col("env")  # parsed once per row
     cid = F.col("client_application_id")
     version = F.col("client_application_version")
     bad_version = version.isNull()
@@ -96,13 +97,13 @@ def session_log_quality(sessions: DataFrame, logins: DataFrame) -> DataFrame:
         "null_client_id": cid.isNull(),
         "no_client_name": cid.isNotNull() & client_name(cid).isNull(),
         "bad_version": bad_version,
-        "bad_environment": ~is_json_object("client_environment"),
+        "bad_environment": env.isNull(),
         "no_tool": env["APPLICATION"].isNull(),
         "no_os": env["OS"].isNull(),
         "excluded_client": F.coalesce(is_excluded_client(cid, env["APPLICATION"]), F.lit(False)),
         "null_login_id": F.col("login_event_id").isNull(),
     }
-    judged = sessions.select(
+    judged = sessions.withColumn("env", environment("client_environment")).select(
         "session_id",
         "login_event_id",
         F.xxhash64(*SESSION_FIELDS).alias("row_hash"),
@@ -163,10 +164,7 @@ def client_version_distribution(sessions: DataFrame) -> DataFrame:
 
 def os_tool_matrix(sessions: DataFrame) -> DataFrame:
     """Sessions and accounts per (os, tool), console and REST traffic dropped."""
-    env = environment("client_environment")
-    df = sessions.withColumns({"os": env["OS"], "tool": env["APPLICATION"]})
-    df = df.filter(~is_excluded_client("client_application_id", "tool"))
-    unique = distinct_sessions(df, ["user_name", "os", "tool"])
+    unique = kept_groups(parsed_sessions(sessions).groupBy("session_id", "user_name", "os", "tool").agg(tool_kept()))
     return unique.groupBy("os", "tool").agg(
         F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_name").alias("users")
     )

@@ -130,3 +130,20 @@ def trend(history: DataFrame, names=()) -> DataFrame:
     if not names:
         return history.select(list(HISTORY_COLUMNS))
     return history.filter(F.col("client_name").isin(names)).select(list(HISTORY_COLUMNS))
+
+
+def snapshots_over_time(graded: DataFrame, weeks) -> DataFrame:
+    """The zero-filled snapshot of every date of ``weeks``, from rows that stay once they are there.
+
+    ``graded`` holds each inventory row once, with ``present_from``, the first weekly run that sees it. Rows
+    are counted by client and that date first, so only these few counts are repeated for the weeks.
+    """
+    counts = (
+        graded.filter(~F.col("is_unknown_driver"))
+        .groupBy("app_name", "present_from")
+        .agg(F.count_if("is_deprecated").alias("old"), F.count_if(~F.col("is_deprecated")).alias("current"))
+    )
+    later = F.filter(F.array(*map(date_literal, weeks)), lambda week: week >= F.col("present_from"))
+    return counts.select(F.explode(later).alias("week_of"), F.col("app_name").alias("client_name"), "old", "current").groupBy(
+        "week_of", "client_name"
+    ).agg(F.sum("old").alias("deprecated_count"), F.sum("current").alias("supported_count"))

@@ -437,6 +437,24 @@ STREAM_INVENTORY_SQL = "WITH " + ",\n".join(
 ) + f"\nSELECT {_INVENTORY_COLUMNS} FROM mrg"
 STREAM_INVENTORY_RESTART_SQL = STREAM_INVENTORY_SQL
 
+_COUNTS = """SELECT week_of, app_name AS client_name, count(*) FILTER (is_deprecated) AS deprecated_count,
+       count(*) FILTER (NOT is_deprecated) AS supported_count
+FROM cls WHERE NOT is_unknown_driver GROUP BY ALL"""
+STREAM_WEEKLY_HISTORY_SQL = f"""WITH {inventory_cte('inv', LOOKBACK_START, AUDIT_AT)},
+{_catalog('cat', AUDIT_AT, '2024-06-02')},
+{_policy('pol', 'cat')},
+{_env_sessions('late', OVERLAP_START, None)},
+weeks AS (SELECT unnest([DATE '2024-06-09', DATE '2024-06-16', DATE '2024-06-23', DATE '2024-06-30']) AS week_of),
+present AS (
+  SELECT week_of, client_app_id, app_name, app_version, os, tool, user_name, ip_address, ver_a, ver_b, ver_c FROM inv, weeks
+  UNION
+  SELECT week_of, client_application_id, {_name('client_application_id')}, client_application_version, os, tool, late.user_name,
+         client_ip, {', '.join(_part('client_application_version', i) for i in (1, 2, 3))}
+  FROM late JOIN logins ON login_event_id = event_id JOIN weeks ON timezone('UTC', created_on) < week_of + INTERVAL 1 HOUR
+),
+{_graded('cls', 'present', 'pol')}
+{_COUNTS}"""
+
 # History ----------------------------------------------------------------------------------------
 
 HISTORY_LATEST_PER_WEEK_SQL = """SELECT week_of, client_name,

@@ -37,7 +37,6 @@ from versionwatch.operators.inventory import (
     build_inventory,
     delta_of_parsed,
     session_delta,
-    stage_parsed_sessions,
     staged_between,
 )
 from versionwatch.operators.merge import merge_counts, merge_inventory
@@ -49,8 +48,9 @@ from versionwatch.operators.snapshots import (
     status_counts,
     trend,
 )
+from versionwatch.operators.staging import StagedSessions
 from versionwatch.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, INVENTORY_COLUMNS
-from versionwatch.session import checkpointed, copy_folder, path_exists
+from versionwatch.session import checkpointed, copy_folder
 from versionwatch.sources import state as st
 from versionwatch.sources.tables import (
     scan_config,
@@ -279,24 +279,25 @@ def replay(inputs: AuditInputs, root_dir: str, bootstrap_at, last_refresh_at, id
 
     Each week's state is kept in its own folder below ``root_dir``; the catalog loaded
     at the bootstrap is never reloaded. After an interruption, the same call continues behind
-    the last complete week. Returns the final state folder.
+    the last complete week, with the sessions as they are then. Returns the final state folder.
     """
     spark = inputs.sessions.sparkSession
     root = root_dir.rstrip("/")
     state = f"{root}/{date_text(bootstrap_at)}"
     if not st.is_complete(spark, state):
         bootstrap(inputs, state, bootstrap_at, rebuild=True)
-    # The session log is parsed once for the whole replay; each week reads its own days.
-    staged_path = f"{root}/staged-sessions"
-    if not path_exists(spark, f"{staged_path}/_SUCCESS"):
-        stage_parsed_sessions(inputs.sessions, hours_before_hour(bootstrap_at, 2), staged_path)
-    staged = spark.read.parquet(staged_path)
-    first = as_datetime(bootstrap_at) + dt.timedelta(days=7)
-    for run_at in weekly_dates(first, last_refresh_at):
-        nxt = f"{root}/{date_text(run_at)}"
-        if not st.is_complete(spark, nxt):
-            refresh(inputs, state, nxt, run_at, idempotent, staged)
-        state = nxt
+    runs = weekly_dates(as_datetime(bootstrap_at) + dt.timedelta(days=7), last_refresh_at)
+    folders = {run_at: f"{root}/{date_text(run_at)}" for run_at in runs}
+    while runs and st.is_complete(spark, folders[runs[0]]):
+        state = folders[runs.pop(0)]
+    if not runs:
+        return state
+    # The sessions of the missing weeks are parsed once; each week then reads its own days.
+    start = hours_before_hour(read_checkpoint(st.read_state(spark, state, "config")), 2)
+    staged = StagedSessions(spark, f"{root}/staged-sessions").covering(inputs.sessions, start, runs[-1])
+    for run_at in runs:
+        refresh(inputs, state, folders[run_at], run_at, idempotent, staged)
+        state = folders[run_at]
     return state
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -72,6 +73,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies directly in a folder, on any Hadoop-compatible file system."""
+    fs, hpath = _fs_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def copy_folder(spark: SparkSession, source: str, target: str) -> bool:
     """Copy a stored table's folder as files, without a Spark job, if ``target`` is absent.
 
@@ -85,3 +92,22 @@ def copy_folder(spark: SparkSession, source: str, target: str) -> bool:
     if dst_fs.exists(dst):
         return False
     return bool(jvm.org.apache.hadoop.fs.FileUtil.copy(src.getFileSystem(conf), src, dst_fs, dst, False, conf))
+
+
+def file_versions(spark: SparkSession, names: list[str]) -> dict[str, str]:
+    """Size and time of change of each input file, by its path as ``_metadata.file_path`` gives it.
+
+    ``names`` are those of ``DataFrame.inputFiles()``. Without any there is one nameless file whose version
+    never recurs.
+    """
+    if not names:
+        return {"": uuid.uuid4().hex}
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    plain = lambda name: re.sub("^([^:/]+):///", r"\1:/", name)
+    versions = {}
+    for folder in sorted({name.rsplit("/", 1)[0] for name in names}):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(folder))
+        for status in path.getFileSystem(conf).listStatus(path):
+            versions[plain(status.getPath().toUri().toString())] = f"{status.getLen()}-{status.getModificationTime()}"
+    return {plain(name): versions[plain(name)] for name in names}

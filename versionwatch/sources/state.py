@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from versionwatch import schemas
 from versionwatch.session import path_exists
 
-STATE_TABLES = ("tracked", "catalog", "inventory", "history", "config")
 _EMPTY_SCHEMAS = {"history": schemas.HISTORY_SCHEMA, "config": schemas.CONFIG_SCHEMA}
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from versionwatch.functions.calendar import hours_before_hour
 from versionwatch.operators.catalog import load_version_catalog, version_policy
 from versionwatch.plans import calendar as cal
-from versionwatch.plans.jobs import AuditInputs, bootstrap, inventory_of
+from versionwatch.plans.jobs import AuditInputs, bootstrap, inventory_of, policy_of, weekly_dates
 from versionwatch.session import checkpointed, new_run_dir
 from versionwatch.sources.tables import scan_logins, scan_tracked_clients, scan_version_feed
 from versionwatch.streaming import monitors
@@ -15,8 +15,8 @@ from versionwatch.streaming.inventory import InventoryStream
 from versionwatch.streaming.sources import session_table_stream
 
 
-def stream_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold streamed sessions into the bootstrap inventory with the idempotent merge."""
+def _caught_up(spark: SparkSession, data_dir: str) -> tuple[InventoryStream, DataFrame, DataFrame]:
+    """The streaming inventory after all sessions, with the bootstrap inventory and policy it started from."""
     inputs = AuditInputs.read(spark, data_dir)
     root = new_run_dir(spark, "stream-inventory")
     bootstrap(inputs, f"{root}/state", cal.AUDIT_AT)
@@ -25,7 +25,20 @@ def stream_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: scan_logins(spark, data_dir), root, since=hours_before_hour(cal.AUDIT_AT, 2)
     )
     job.run_until_caught_up(session_table_stream(spark, data_dir))
-    return job.compact(inventory_of(spark, f"{root}/state"))
+    return job, inventory_of(spark, f"{root}/state"), policy_of(spark, f"{root}/state")
+
+
+def stream_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold streamed sessions into the bootstrap inventory with the idempotent merge."""
+    job, base, _ = _caught_up(spark, data_dir)
+    return job.compact(base)
+
+
+def stream_weekly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly deprecation history kept by the streaming inventory, late sessions included."""
+    job, base, policy = _caught_up(spark, data_dir)
+    job.compact(base)
+    return job.write_history(base, policy, weekly_dates(cal.NEXT_REFRESH_AT, cal.BACKFILL_LAST_REFRESH_AT))
 
 
 def stream_daily_client_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from versionwatch.schemas import SESSIONS_SCHEMA
-from versionwatch.session import is_folder, path_exists, use_utc
+from versionwatch.session import folder_names, is_folder, path_exists, use_utc
 from versionwatch.sources.tables import table_path
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -66,3 +66,11 @@ def read_batches(spark: SparkSession, root: str, schema, before: int | None = No
     if before is not None:
         df = df.filter(df["batch_id"] < before)
     return df
+
+
+def finished_batches(spark: SparkSession, root: str) -> list[int]:
+    """The ids of the micro-batches whose output below ``root`` is complete, in order."""
+    if not path_exists(spark, root):
+        return []
+    ids = [int(name.removeprefix("batch_id=")) for name in folder_names(spark, root) if name.startswith("batch_id=")]
+    return sorted(i for i in ids if path_exists(spark, f"{batch_path(root, i)}/_SUCCESS"))
