@@ -73,6 +73,8 @@ CASES = {
     "threshold_followup": logs.threshold_followup,
     "reconcile_inventory": inventory.reconcile_inventory,
     "client_dashboard": inventory.client_dashboard,
+    "hidden_deprecated_use": grading.hidden_deprecated_use,
+    "rebuilt_weekly_history": logs.rebuilt_weekly_history,
 }
 
 

@@ -16,6 +16,8 @@ BACKFILL_LAST_REFRESH_AT = "2024-06-30 01:00:00"
 # An interrupted backfill: its last complete week, and the run that stops halfway.
 BACKFILL_COMPLETE_AT = "2024-04-28 01:00:00"
 BACKFILL_STOPPED_AT = "2024-05-05 01:00:00"
+# First week of the trend that is rebuilt from the logs.
+TREND_FROM = "2024-04-07 01:00:00"
 
 # The two catalog downloads compared when regrading (their fetch dates).
 OLDER_CATALOG_ON = "2024-03-01"

@@ -727,3 +727,41 @@ FROM both_ WHERE stored_last_seen IS DISTINCT FROM rebuilt_last_seen"""
 CLIENT_DASHBOARD_SQL = f"""WITH {_refreshed(NEXT_AT, False)},
 {_graded('after_refresh', 'mrg', 'pol')}
 SELECT {_REPORT} FROM after_refresh WHERE app_name IN ('JDBC', 'PythonConnector', 'PHP')"""
+
+HIDDEN_DEPRECATED_USE_SQL = f"""WITH {_AUDIT_STATE},
+{_env_sessions('h', LOOKBACK_START, AUDIT_AT, '(SELECT DISTINCT * FROM sessions)')},
+named AS (
+  SELECT *, {_name('client_application_id')} AS app_name, {_PARTS} FROM h_env
+  WHERE client_application_id NOT ILIKE '%SNOWFLAKE UI%' AND client_application_id NOT ILIKE '%SQLAPI%'
+    AND (tool IS NULL OR tool NOT ILIKE '%Snowflake Web App%')
+),
+{_graded('old', 'named', 'pol')},
+once AS (SELECT DISTINCT session_id, user_name, app_name, client_application_version AS version, created_on, tool FROM old WHERE is_deprecated)
+SELECT user_name, app_name, version, count(*) AS sessions, timezone('UTC', max(created_on)) AS last_session_at,
+       count(*) - count(tool) AS lost_by_tool, count(tool) AS lost_by_login
+FROM once o WHERE NOT EXISTS (
+  SELECT 1 FROM cls c WHERE c.user_name = o.user_name AND c.app_name = o.app_name AND c.app_version = o.version)
+GROUP BY ALL"""
+
+REBUILT_WEEKLY_HISTORY_SQL = f"""WITH {_env_sessions('s', None, None)},
+{_POLICIES},
+runs AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2024-04-07', TIMESTAMP '2024-06-30', INTERVAL 7 DAY)) AS DATE) AS week_of),
+latest AS (
+  SELECT week_of, client_application_id, client_application_version, os, tool, user_name, max(login_event_id) AS login
+  FROM s JOIN runs ON timezone('UTC', created_on) < week_of + INTERVAL 1 HOUR
+    AND timezone('UTC', created_on) >= date_trunc('month', week_of) - INTERVAL 3 MONTH
+  GROUP BY ALL
+),
+rows_ AS (
+  SELECT week_of, {_name('client_application_id')} AS app_name, {_PARTS} FROM latest JOIN logins ON login = event_id
+),
+graded AS (
+  SELECT r.*, {_under('t')} AS is_deprecated FROM rows_ r
+  JOIN cat c ON c.app_name = r.app_name AND c.fetched_at = (
+    SELECT max(fetched_at) FROM ok WHERE timezone('UTC', fetched_at) <= week_of + INTERVAL 1 HOUR)
+  JOIN tracked_clients k ON k.app_name = r.app_name AND k.is_supported
+  WHERE t <> '' AND ver_a IS NOT NULL AND ver_b IS NOT NULL AND ver_c IS NOT NULL
+)
+SELECT week_of, app_name AS client_name, count(*) FILTER (is_deprecated) AS deprecated_count,
+       count(*) FILTER (NOT is_deprecated) AS supported_count
+FROM graded GROUP BY ALL"""

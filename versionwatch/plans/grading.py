@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from versionwatch.functions.calendar import months_back
 from versionwatch.operators import catalog as cat
-from versionwatch.operators import grading, reports
+from versionwatch.operators import campaign, grading, reports
 from versionwatch.operators.config import last_refresh_date as checkpoint_date
 from versionwatch.operators.inventory import build_inventory
 from versionwatch.plans import calendar as cal
@@ -151,3 +152,9 @@ def vanished_client_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows that share the weekly refresh's merge key."""
     return reports.merge_key_conflicts(audit_inventory(spark, data_dir))
+
+
+def hidden_deprecated_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deprecated versions in use that no row of the inventory shows."""
+    inventory, policy = audit_inventory(spark, data_dir), audit_policy(spark, data_dir)
+    return campaign.hidden_deprecated_use(scan_sessions(spark, data_dir), inventory, policy, months_back(cal.AUDIT_AT, 3), cal.AUDIT_AT)

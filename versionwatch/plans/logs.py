@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versionwatch.operators import approx, followup, graph, logs, snapshots, usage
+from versionwatch.operators import approx, campaign, followup, graph, logs, snapshots, usage
+from versionwatch.plans import calendar as cal
+from versionwatch.plans.jobs import weekly_dates
 from versionwatch.session import new_run_dir
 from versionwatch.sources.tables import scan_history, scan_logins, scan_sessions, scan_tracked_clients, scan_version_feed
 
@@ -161,3 +163,16 @@ def threshold_followup(spark: SparkSession, data_dir: str) -> DataFrame:
 def login_failures_by_client_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed logins by the client version each account had last used."""
     return followup.login_failures_by_client_version(_sessions(spark, data_dir), _logins(spark, data_dir))
+
+
+def tool_upgrade_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order of upgrading tools that rids the most accounts of deprecated versions at each step."""
+    return campaign.tool_upgrade_order(upgrade_worklist(spark, data_dir))
+
+
+def rebuilt_weekly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly trend that a fresh audit every Sunday would show, stored as a history table."""
+    inputs = _sessions(spark, data_dir), scan_logins(spark, data_dir), scan_version_feed(spark, data_dir), scan_tracked_clients(spark, data_dir)
+    path = new_run_dir(spark, "rebuilt-history") + "/history"
+    campaign.rebuilt_history(*inputs, weekly_dates(cal.TREND_FROM, cal.BACKFILL_LAST_REFRESH_AT)).write.parquet(path)
+    return spark.read.parquet(path)
