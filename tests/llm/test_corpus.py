@@ -235,6 +235,65 @@ def test_relative_links_stay_on_their_site(spark):
     assert {r.page_id: r.verdict for r in urls.judge_urls(pages, known).collect()} == {1: "allow", 2: "block", 3: "block", 4: "block"}
 
 
+def test_aliases_are_found_however_their_address_is_spelt(spark):
+    """Made-up links whose targets differ in the host's case, in ``&amp;`` and in an empty path."""
+    link = lambda target: f'<link rel="canonical" href="{target}">'
+    pages = [(1, "http://a.org/1", link("http://Bad.ORG/x")), (2, "http://a.org/2", link("http://bad.org/x?a=1&amp;b=2")), (3, "http://a.org/3", link("http://BAD.com"))]
+    others = [(4, "http://bad.org/x", ""), (5, "http://bad.org/x?a=1&b=2", ""), (6, "http://bad.com/", ""), (7, "http://a.org/4", link("http://a.org/X")), (8, "http://a.org/x", "")]
+    known = spark.createDataFrame([("bad.org", "/x", "block"), ("bad.com", "/", "block")], "host string, path string, verdict string")
+    found = urls.judge_urls(spark.createDataFrame(pages + others, "page_id int, url string, html string"), known).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == {1, 2, 3, 4, 5, 6}
+
+
+def test_chains_of_aliases_match_a_search(spark):
+    """Made-up pages in rings, chains and one hub; each takes the verdict of whatever it is linked to."""
+    rnd = random.Random(11)
+    names = [f"http://h{i}.{'bad' if i % 37 == 0 else 'good' if i % 41 == 0 else 'org'}/{i}" for i in range(400)]
+    pairs = [(i, i + 1) for i in range(100)] + [(200, i) for i in range(201, 260)] + [(rnd.randrange(260, 400), rnd.randrange(260, 400)) for _ in range(90)]
+    rows = [(i, name, "") for i, name in enumerate(names)]
+    redirects = spark.createDataFrame([(names[a], names[b]) for a, b in pairs], "url string, target string")
+    known = spark.createDataFrame([("bad", "/", "block"), ("good", "/", "allow")], "host string, path string, verdict string")
+    group = list(range(400))
+    for _ in range(400):
+        before = list(group)
+        for a, b in pairs:
+            group[a] = group[b] = min(group[a], group[b])
+        if group == before:
+            break
+    kinds = defaultdict(set)
+    for i, name in enumerate(names):
+        kinds[group[i]].add(name.split("/")[2].split(".")[1])
+    verdict = lambda i, name: "block" if ".bad/" in name or (".org/" in name and "bad" in kinds[group[i]] and "good" not in kinds[group[i]]) else "allow"
+    found = urls.judge_urls(spark.createDataFrame(rows, "page_id int, url string, html string"), known, redirects).collect()
+    assert {r.page_id: r.verdict for r in found} == {i: verdict(i, name) for i, name in enumerate(names)}
+
+
+def test_every_passage_of_a_dictionary_counts():
+    """Random passages, so that each is only compressible with its own copy in the dictionary."""
+    rnd = random.Random(2)
+    passages = ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=quality.PASSAGE_CHARS)) for _ in range(quality.PASSAGES)]
+    model = quality.CompressionClassifier(quality.joined_passages(passages), b"\n" * 8)
+    good, _ = model.compressors()
+    assert all(len(good.compress(p[100:600].encode())) < 100 for p in passages)
+    assert len(quality.joined_passages(["é" * 5000] * 300)) <= quality.DICTIONARY_BYTES
+
+
+def test_repetitive_texts_differ():
+    one, other, none = digests.fingerprints([b"ab " * 500, b"xyz, " * 300, b""])
+    assert one and other and one != other and not none
+    assert digests.fingerprints([b"ab " * 500]) == [one]
+
+
+def test_counts_do_not_depend_on_the_ansi_mode(spark, docs):
+    found = lambda: Counter((r.doc_id, r.n_dropped) for r in lines.drop_shared_lines(docs).collect())
+    expected, before = found(), spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert found() == expected
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_files_inherit_the_nearest_licence(spark):
     files = [(1, "LICENSE", "Released under the MIT License."), (2, "a/x.py", "import os"), (3, "b/COPYING.txt", "x\nLicensed under the Apache License, Version 2.0"), (4, "b/c/d.py", None), (5, "b/e.py", "# Licensed under CC BY-NC 4.0."), (6, None, "text")]
     found = {r.doc_id: (r.license, r.inherited_from) for r in licenses.file_licenses(spark.createDataFrame(files, "doc_id int, path string, text string")).collect()}

@@ -85,7 +85,8 @@ def _features(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
     found, sizes = [], []
     for text in texts:
         if len(text) > SHORT_TEXT:
-            own = list(islice(windows, next(counts)))
+            # A text that repeats itself all the time has no rare windows; it has few different ones.
+            own = list(islice(windows, next(counts))) or sorted({text[p : p + WINDOW] for p in range(len(text) - WINDOW + 1)})
         else:
             own = [text[p : p + SHORT_RUN] for p in range(max(len(text) - SHORT_RUN, 0) + bool(text))]
         found += own

@@ -21,15 +21,16 @@ from versionwatch.llm.text import carried
 
 LEVEL = 3
 PIECE_BYTES = 512
-PASSAGE_CHARS = 1000
-PASSAGES = 2000  # labelled texts of each class that give a passage to its dictionary
+DICTIONARY_BYTES = 1_000_000  # of a longer dictionary only the end is used
+PASSAGE_CHARS = 1000  # of each of these texts
+PASSAGES = 950  # labelled texts of each class that give a passage to its dictionary
 CALIBRATION_TEXTS = 8000  # labelled texts that the curve is fitted to
 THRESHOLD = 0.7
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Two dictionaries (each under ``PASSAGES`` times ``PASSAGE_CHARS`` characters) and the curve."""
+    """Two dictionaries (each up to ``DICTIONARY_BYTES``) and the curve."""
 
     good: bytes
     bad: bytes
@@ -87,21 +88,30 @@ def _ranked(labels: DataFrame, part: int) -> DataFrame:
     return labels.withColumn("rank", F.xxhash64("doc_id")).filter(F.pmod("rank", F.lit(2)) == part)
 
 
-def train(docs: DataFrame, labels: DataFrame, passages: int = PASSAGES, calibration_texts: int = CALIBRATION_TEXTS) -> CompressionClassifier:
+def joined_passages(passages: list[str]) -> bytes:
+    """A dictionary of all ``passages``, cut to an even share each if they are too long together."""
+    share = DICTIONARY_BYTES // max(len(passages), 1) - 1
+    return b"\n".join(passage.encode()[:share] for passage in passages)
+
+
+def train(
+    docs: DataFrame, labels: DataFrame, passages: int = PASSAGES, calibration_texts: int = CALIBRATION_TEXTS, passage_chars: int = PASSAGE_CHARS
+) -> CompressionClassifier:
     """Fit a classifier to ``labels`` (``doc_id, quality`` 0 or 1) of ``docs``.
 
-    The samples are bounded by the two parameters, whatever the corpus size; NULL labels are
-    ignored. Without any labels the score of every text is 0.5.
+    Each dictionary has ``passage_chars`` characters, from a place fixed by the id, of up to ``passages``
+    texts, and the curve is fitted to up to ``calibration_texts`` others, whatever the corpus size. NULL labels
+    are ignored, and a repeated one counts once. Without any labels the score of every text is 0.5.
     """
     known = labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    start = F.lit(1) + F.pmod(F.xxhash64("doc_id"), F.greatest(F.char_length("text") - PASSAGE_CHARS, F.lit(1))).cast("int")
+    start = F.lit(1) + F.pmod(F.xxhash64("doc_id"), F.greatest(F.char_length("text") - passage_chars, F.lit(1))).cast("int")
     texts = docs.filter("text IS NOT NULL").select("doc_id", "text")
     classes = [_ranked(known, 0).filter(F.col("quality") == q).orderBy("rank").limit(passages) for q in (0, 1)]
     cut = texts.join(F.broadcast(classes[0].unionByName(classes[1])), "doc_id")
-    found = sorted(cut.select("quality", "rank", F.substring("text", start, F.lit(PASSAGE_CHARS)).alias("passage")).collect())
+    found = sorted(cut.select("quality", "rank", F.substring("text", start, F.lit(passage_chars)).alias("passage")).collect())
     by_class = [[r.passage for r in found if r.quality == q] for q in (1, 0)]
     even = min(map(len, by_class))  # dictionaries of one size, or the larger would win on any text
-    good, bad = ("\n".join(p[:even]).encode() for p in by_class)
+    good, bad = (joined_passages(p[:even]) for p in by_class)
     model = CompressionClassifier(good or b"\n" * 8, bad or b"\n" * 8)
     rest = texts.join(F.broadcast(_ranked(known, 1).orderBy("rank").limit(calibration_texts)), "doc_id")
     scored = np.array(sorted(raw_scores(rest, model, "quality").select("difference", "quality").collect()), dtype=float).reshape(-1, 2)
@@ -113,7 +123,8 @@ def train(docs: DataFrame, labels: DataFrame, passages: int = PASSAGES, calibrat
 def score(docs: DataFrame, model: CompressionClassifier, *carry: str) -> DataFrame:
     """``doc_id``, the ``carry`` columns and ``score``, from 0 (bad) to 1 (good), for every row.
 
-    NULL and empty texts get the score at which both dictionaries do equally well.
+    NULL and empty texts get the score at which both dictionaries do equally well. Repeated rows are scored
+    each, and an empty table gives an empty one.
     """
     value: Column = 1 / (1 + F.exp(-(F.col("difference") * model.slope + model.intercept)))
     return raw_scores(docs, model, *carry).select("doc_id", *carry, value.alias("score"))

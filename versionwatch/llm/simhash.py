@@ -211,7 +211,7 @@ def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: i
     other groups: a row is known by its id and its text.
     """
     _, firsts = _groups(checkpointed(fingerprints(docs, shingle_words)), radius)
-    keys = ["_id_key", "_text_key"]  # never NULL, unlike the id
+    keys = ["id_key", "text_key"]  # never NULL, unlike the id
     kept = firsts.select(F.xxhash64("first.doc_id").alias(keys[0]), F.col("first.text_key").alias(keys[1]))
-    keyed = docs.withColumns({keys[0]: F.xxhash64("doc_id"), keys[1]: F.xxhash64("text")})
-    return keyed.join(kept, keys, "left_semi").dropDuplicates(keys).select(docs.columns)
+    keyed = docs.select(F.xxhash64("doc_id").alias(keys[0]), F.xxhash64("text").alias(keys[1]), F.struct("*").alias("row"))
+    return keyed.join(kept, keys, "left_semi").dropDuplicates(keys).select("row.*")

@@ -76,14 +76,18 @@ def resolved(url: Column, target: Column) -> Column:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """``url, target`` for each page that names a canonical address or redirects by a meta tag, as written there."""
+    """``url, target`` for each page that names a canonical address or redirects by a meta tag, as written there but for ``&amp;``."""
     likely = pages.filter(F.col("url").isNotNull() & F.col("html").rlike("(?i)canonical|http-equiv"))
-    return likely.select("url", F.explode(F.array(*[F.regexp_extract("html", p, 1) for p in (CANONICAL, REFRESH)])).alias("target")).filter("target != ''")
+    found = F.explode(F.array(*[F.replace(F.regexp_extract("html", p, 1), F.lit("&amp;"), F.lit("&")) for p in (CANONICAL, REFRESH)]))
+    return likely.select("url", found.alias("target")).filter("target != ''")
 
 
 def _node(url: Column) -> Column:
-    """One id for all spellings of an address that differ in scheme or fragment only."""
-    return F.xxhash64(F.regexp_replace(F.coalesce(url, F.lit("")), r"(?s)^.*?://|#.*$", ""))
+    """One id for all spellings of an address that differ in scheme, fragment, case of the host or an empty path only."""
+    url = F.coalesce(url, F.lit(""))
+    host, path = lower_ascii(F.regexp_extract(url, ADDRESS, 1)), F.regexp_extract(url, ADDRESS, 2)
+    query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
+    return F.xxhash64(F.concat(host, F.when(path == "", "/").otherwise(path), query))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
@@ -103,7 +107,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         return own.select("page_id", "host", "path", "rule", F.coalesce("ruling", F.lit("allow")).alias("verdict"))
     groups = connected_components(links.select(_node(F.col("url")), _node(F.col("target"))))
     ends = links.select(F.explode(F.array("url", "target")).alias("url")).distinct()
-    ruled = attach_rule(with_address(ends), rules, "url").withColumn("node", _node(F.col("url"))).select("node", "ruling")
+    named = with_address(ends).withColumn("path", F.when(F.col("path") == "", "/").otherwise(F.col("path")))
+    ruled = attach_rule(named, rules, "url").withColumn("node", _node(F.col("url"))).select("node", "ruling")
     members = checkpointed(groups.join(ruled, "node").groupBy("component", "node").agg(F.max(F.col("ruling") == "block").alias("block"), F.max(F.col("ruling") == "allow").alias("allow")))
     spread = members.groupBy("component").agg(F.max("block").alias("any_block"), F.max("allow").alias("any_allow"), F.count(F.lit(1)).alias("n"))
     blocked = spread.filter("any_block AND NOT coalesce(any_allow, false)").select("component", F.lit("block").alias("inherited"), "n")
