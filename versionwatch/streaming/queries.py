@@ -11,6 +11,7 @@ from versionwatch.plans.jobs import AuditInputs, bootstrap, inventory_of, policy
 from versionwatch.session import checkpointed, new_run_dir
 from versionwatch.sources.tables import scan_logins, scan_tracked_clients, scan_version_feed
 from versionwatch.streaming import monitors
+from versionwatch.streaming.cases import CaseStream
 from versionwatch.streaming.inventory import InventoryStream
 from versionwatch.streaming.sources import session_table_stream
 
@@ -65,6 +66,13 @@ def stream_deprecated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.deprecated_alerts(spark, root)
 
 
+def stream_upgrade_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A case for every installation that fell below its end-of-support threshold."""
+    job = CaseStream(spark, new_run_dir(spark, "stream-cases"))
+    job.run_until_caught_up(session_table_stream(spark, data_dir))
+    return job.write_cases(scan_version_feed(spark, data_dir), scan_tracked_clients(spark, data_dir))
+
+
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined sessions of the stream with their reason."""
     root = new_run_dir(spark, "stream-quarantine")
