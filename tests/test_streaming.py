@@ -95,6 +95,11 @@ def test_alerts_stream_in_many_batches(spark, data_dir):
     policy = audit_policy(spark, data_dir).checkpoint(eager=True)
     monitors.run_deprecated_alerts(session_stream(spark, landing, max_files_per_trigger=1), policy, root)
     assert not diff(monitors.deprecated_alerts(spark, root), duck(data_dir), ref.STREAM_DEPRECATED_ALERTS_SQL)
+    # A correction is earlier than what was known before.
+    told = {}
+    for r in sorted(spark.read.parquet(f"{root}/alerts").unionByName(spark.read.parquet(f"{root}/corrections")).collect(), key=lambda r: r.batch_id):
+        assert told.get(r[:3], r.first_seen) >= r.first_seen
+        told[r[:3]] = r.first_seen
     # Each alert key was appended once.
     alerts = spark.read.parquet(f"{root}/alerts")
     assert alerts.count() == alerts.select("user_name", "client_application_id", "client_application_version").distinct().count()

@@ -115,27 +115,28 @@ def deprecated_sessions(sessions: DataFrame, policy: DataFrame) -> DataFrame:
 def run_deprecated_alerts(sessions: DataFrame, policy: DataFrame, root: str) -> None:
     """Emit one alert per (account, client id, version) on its first deprecated session.
 
-    Each batch appends alerts for keys never alerted before, and records corrections
-    when a late session is earlier than an alert's ``first_seen``. Both are keyed by
-    batch id, so a replayed batch rewrites the same rows.
+    The state store keeps the earliest session of each key and when that arrived, so no batch reads
+    earlier output. A key that arrives for the first time is an alert; a late session earlier than
+    an alert's ``first_seen`` is a correction. Both are keyed by batch id, so a replayed batch,
+    which has its time again, rewrites the same rows.
     """
-    spark = sessions.sparkSession
+    now = F.current_timestamp()  # the same for all rows of a batch
+    earliest = (
+        deprecated_sessions(sessions, policy)
+        .withColumn("arrived", now)
+        .groupBy(ALERT_KEY)
+        .agg(F.min("arrived").alias("alerted"), F.min(F.struct("created_on", "arrived")).alias("first"))
+    )
+    changed = earliest.filter(F.col("first.arrived") == now).select(
+        *ALERT_KEY, F.col("first.created_on").alias("first_seen"), (F.col("alerted") == now).alias("is_new")
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        found = checkpointed(
-            deprecated_sessions(batch, policy)
-            .groupBy(ALERT_KEY)
-            .agg(F.min("created_on").alias("first_seen"))
-        )
-        earlier = read_batches(spark, f"{root}/alerts", ALERT_SCHEMA, before=batch_id)
-        earlier = earlier.unionByName(read_batches(spark, f"{root}/corrections", ALERT_SCHEMA, before=batch_id))
-        known = earlier.groupBy(ALERT_KEY).agg(F.min("first_seen").alias("known_seen"))
-        new = found.join(known, ALERT_KEY, "left_anti")
-        new.write.mode("overwrite").parquet(batch_path(f"{root}/alerts", batch_id))
-        corrected = found.join(known, ALERT_KEY, "inner").filter(F.col("first_seen") < F.col("known_seen"))
-        corrected.drop("known_seen").write.mode("overwrite").parquet(batch_path(f"{root}/corrections", batch_id))
-
-    _run(sessions.writeStream.foreachBatch(write), f"{root}/progress")
+        found = checkpointed(batch)
+        for table, part in (("alerts", F.col("is_new")), ("corrections", ~F.col("is_new"))):
+            found.filter(part).drop("is_new").write.mode("overwrite").parquet(batch_path(f"{root}/{table}", batch_id))
+
+    _run(changed.writeStream.outputMode("update").foreachBatch(write), f"{root}/progress")
 
 
 def deprecated_alerts(spark: SparkSession, root: str) -> DataFrame:
