@@ -1,11 +1,7 @@
-"""Accounts linked through shared IP addresses: connected components on Spark.
+"""Accounts linked through shared IP addresses.
 
-Accounts and addresses form a bipartite graph. Every account starts labelled with its
-own name; each round an address takes the smallest label among its accounts and each
-account the smallest label among its addresses. When no label changes, the label is
-the smallest account name of the component. Each round is two joins and two
-aggregates; the labels are checkpointed to the shared folder every round so the plan
-never grows with the number of rounds.
+Accounts and addresses are the nodes of one graph, known by a 64-bit hash, and each login links two of them. A
+gateway address can have most accounts; the joins on its links and on its group are spread out.
 """
 
 from __future__ import annotations
@@ -13,41 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from versionwatch.operators.components import connected_components
+from versionwatch.operators.skew import lookup
 from versionwatch.session import checkpointed
 
 
 def linked_account_groups(logins: DataFrame) -> DataFrame:
     """One row per account: ``group_id`` (smallest name in its group) and ``group_size``."""
-    users = logins.select("user_name").filter(F.col("user_name").isNotNull()).distinct()
-    edges = checkpointed(
-        logins.filter(F.col("client_ip").isNotNull() & F.col("user_name").isNotNull())
-        .select("user_name", "client_ip")
-        .distinct()
-    )
-    labels = checkpointed(users.select("user_name", F.col("user_name").alias("label")))
-    while True:
-        ip_label = (
-            edges.join(labels, "user_name")
-            .groupBy("client_ip")
-            .agg(F.min("label").alias("ip_label"))
-        )
-        offered = (
-            edges.join(ip_label, "client_ip")
-            .groupBy("user_name")
-            .agg(F.min("ip_label").alias("offered"))
-        )
-        updated = checkpointed(
-            labels.join(offered, "user_name", "left").select(
-                "user_name",
-                F.least("label", F.coalesce("offered", "label")).alias("label"),
-                (F.coalesce(F.col("offered") < F.col("label"), F.lit(False))).alias("changed"),
-            )
-        )
-        moved = updated.filter("changed").limit(1).count()
-        labels = updated.select("user_name", "label")
-        if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "user_name", F.col("label").alias("group_id"), "group_size"
-    )
+    named = logins.filter(F.col("user_name").isNotNull())
+    account = F.xxhash64(F.lit("account"), "user_name").alias("node")
+    links = named.filter(F.col("client_ip").isNotNull()).select(account, F.xxhash64(F.lit("address"), "client_ip").alias("address"))
+    found = connected_components(links)
+    accounts = named.select("user_name").distinct().select("user_name", account).join(found, "node", "left")
+    accounts = checkpointed(accounts.select("user_name", F.coalesce("component", "node").alias("component")))
+    size = F.count(F.lit(1))
+    groups = accounts.groupBy("component").agg(F.min("user_name").alias("group_id"), size.alias("group_size"), size.alias("n"))
+    return lookup(accounts, checkpointed(groups), ["component"], "n", ["user_name"]).drop("component")
