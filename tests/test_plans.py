@@ -89,3 +89,13 @@ def test_checked_sessions_are_written_once(spark, tmp_path):
     ]
     clean = stored.filter("state = 'clean'").first()
     assert (clean.client_environment, clean.user_name, clean.login_event_id) == (good, "a", 1)
+
+
+def test_environment_is_parsed_once_and_logins_are_bounded(spark, data_dir):
+    from versionwatch.plans import inventory, logs
+
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan(logs.session_log_quality(spark, data_dir)).count("from_json") == 1
+    delta = inventory.refresh_delta(spark, data_dir)
+    assert plan(delta).count("from_json") == 1
+    assert "GreaterThanOrEqual(event_id" in delta._jdf.queryExecution().executedPlan().toString()

@@ -53,6 +53,18 @@ def is_json_object(text) -> Column:
     return F.get(_json_objects(text), F.lit(0)).isNotNull()
 
 
+def with_environment_struct(df: DataFrame, name: str, column: str = "client_environment") -> DataFrame:
+    """Add ``environment(column)`` as ``name``, parsing each text once.
+
+    The parsed value is used twice, so it gets a column of its own first; within one expression
+    Spark would parse the text for each use.
+    """
+    listed = F.concat(F.lit("["), F.col(column), F.lit("]"))
+    parsed = df.withColumn("_objects", F.from_json(listed, f"array<struct<{ENVIRONMENT_SCHEMA}>>", _JSON_OPTIONS))
+    only = F.when(F.size("_objects") == 1, F.col("_objects"))
+    return parsed.withColumn(name, F.get(only, F.lit(0))).drop("_objects")
+
+
 def with_environment(df: DataFrame, column: str = "client_environment") -> DataFrame:
     """Add ``os`` and ``tool`` from the JSON keys ``OS`` and ``APPLICATION``."""
     env = environment(column)

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from versionwatch.functions.calendar import months_back, ts_literal
 from versionwatch.functions.columns import (
-    environment,
     is_excluded_id,
     is_excluded_tool,
     keeps_client,
     with_client_fields,
     with_environment,
+    with_environment_struct,
 )
 from versionwatch.schemas import INVENTORY_COLUMNS
 
@@ -64,7 +64,7 @@ def parsed_sessions(sessions: DataFrame) -> DataFrame:
     instead of once in a filter and again in the projection.
     """
     kept = sessions.filter(~is_excluded_id("client_application_id"))
-    parsed = kept.withColumn("_env", environment("client_environment"))
+    parsed = with_environment_struct(kept, "_env")
     return parsed.select(
         "*", F.col("_env.OS").alias("os"), F.col("_env.APPLICATION").alias("tool")
     ).drop("_env", "client_environment")

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from versionwatch.functions.columns import (
     client_name,
-    environment,
     is_excluded_client,
     is_json_object,
     version_part,
+    with_environment_struct,
 )
 from versionwatch.operators.inventory import kept_groups, parsed_sessions, tool_kept
 
@@ -103,7 +103,7 @@ def session_log_quality(sessions: DataFrame, logins: DataFrame) -> DataFrame:
         "excluded_client": F.coalesce(is_excluded_client(cid, env["APPLICATION"]), F.lit(False)),
         "null_login_id": F.col("login_event_id").isNull(),
     }
-    judged = sessions.withColumn("env", environment("client_environment")).select(
+    judged = with_environment_struct(sessions, "env").select(
         "session_id",
         "login_event_id",
         F.xxhash64(*SESSION_FIELDS).alias("row_hash"),
