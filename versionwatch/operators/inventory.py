@@ -7,6 +7,8 @@ Parsing of names and versions runs after the aggregation, on far fewer rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,9 @@ from versionwatch.functions.columns import (
     with_environment,
     with_environment_struct,
 )
+from versionwatch.operators.dimensions import BROADCAST_ROW_LIMIT, broadcast_if_small
 from versionwatch.schemas import INVENTORY_COLUMNS
+from versionwatch.session import checkpointed
 
 SESSION_KEYS = [
     "client_application_id",
@@ -70,6 +74,20 @@ def parsed_sessions(sessions: DataFrame) -> DataFrame:
     ).drop("_env", "client_environment")
 
 
+def parsed_by_environment(sessions: DataFrame) -> DataFrame:
+    """``parsed_sessions`` of a large log, with each distinct environment text parsed once.
+
+    Most sessions share their environment with others, and parsing is the dearest step. When there are
+    too many texts to broadcast, each row is parsed.
+    """
+    kept = sessions.filter(~is_excluded_id("client_application_id"))
+    texts = checkpointed(kept.select("client_environment").distinct().limit(BROADCAST_ROW_LIMIT + 1))
+    side = broadcast_if_small(texts)
+    if side is texts:
+        return parsed_sessions(sessions)
+    return kept.join(with_environment(side), "client_environment", "left").drop("client_environment")
+
+
 def tool_kept() -> "F.Column":
     """Aggregate carrying the tool check through a grouping keyed on the tool.
 
@@ -131,8 +149,12 @@ def attach_latest_ip(grouped: DataFrame, logins: DataFrame) -> DataFrame:
 
 def build_inventory(sessions: DataFrame, logins: DataFrame, as_of, months: int = 3) -> DataFrame:
     """The bootstrap inventory at ``as_of`` from the last ``months`` month boundaries."""
-    recent = parsed_sessions(recent_months(sessions, as_of, months))
-    grouped = latest_per_client(recent)
+    recent = recent_months(sessions, as_of, months)
+    # Reduced by the unparsed environment first, so that fewer texts are parsed.
+    latest = recent.groupBy(
+        "client_application_id", "client_application_version", "client_environment", "user_name"
+    ).agg(F.max("login_event_id").alias("login_event_id"), F.max("created_on").alias("created_on"))
+    grouped = latest_per_client(parsed_sessions(latest))
     return to_inventory(attach_latest_ip(grouped, logins_within(logins, recent)))
 
 
@@ -185,16 +207,12 @@ def stage_parsed_sessions(sessions: DataFrame, start, end, path: str) -> None:
     A backfill replays many weekly windows; each then reads only the one or two weeks it
     spans from the staged table instead of scanning and parsing the whole log again.
     """
-    spark = sessions.sparkSession
-    parsed = parsed_sessions(created_between(sessions, start, end)).withColumn(
+    parsed = parsed_by_environment(created_between(sessions, start, end)).withColumn(
         "week", _week(F.col("created_on"))
     )
-    # Contiguous time ranges per task: each task writes one or two week folders, not a
-    # file for every week it happens to hold.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parsed.repartitionByRange(parts, "week", "created_on").write.partitionBy("week").mode(
-        "overwrite"
-    ).parquet(path)
+    # No shuffle: a log is written in order of time, so a task holds few weeks. Range
+    # partitioning would parse the log again to find its limits.
+    parsed.write.partitionBy("week").mode("overwrite").parquet(path)
 
 
 def staged_between(staged: DataFrame, start, end) -> DataFrame:
@@ -203,6 +221,20 @@ def staged_between(staged: DataFrame, start, end) -> DataFrame:
     return created_between(staged.filter(weeks), start, end).drop("week")
 
 
+def deltas_of_windows(staged: DataFrame, logins: DataFrame, windows) -> DataFrame:
+    """The change sets of several refreshes, computed together from a staged table.
+
+    ``windows`` lists the (start, end) of each; ``run`` numbers them from 1. A session in two
+    windows belongs to both change sets.
+    """
+    kept = staged.filter(~is_excluded_tool("tool"))
+    parts = [staged_between(kept, *window).withColumn("run", F.lit(run)) for run, window in enumerate(windows, 1)]
+    sessions = reduce(DataFrame.unionByName, parts).select(*SESSION_KEYS, "login_event_id", "created_on", "run")
+    joined = attach_session_ip(sessions, logins_within(logins, staged))
+    grouped = joined.groupBy(*SESSION_KEYS, "client_ip", "run").agg(F.max(F.to_date("created_on")).alias("last_seen"))
+    return to_inventory(grouped, "run")
+
+
 def attach_session_ip(sessions: DataFrame, logins: DataFrame) -> DataFrame:
     """Each session (or per-login group of sessions) with its own login's IP address.
 
