@@ -116,3 +116,46 @@ def test_continued_backfill_sees_sessions_that_landed_since(spark, data_dir, tmp
     assert covered.select("file", "part").distinct().count() == covered.count() >= 3  # no file was parsed twice
     fresh = replay(inputs, str(tmp_path / "fresh"), start, weeks[2])
     assert spark_rows(inventory_of(spark, continued)) == spark_rows(inventory_of(spark, fresh))
+
+
+def test_backfill_shuffles_the_inventory_once_for_all_weeks(spark, data_dir, tmp_path, monkeypatch):
+    """Merging week by week would shuffle the whole stored inventory for each week."""
+    from versionwatch.plans import jobs
+
+    def weekly(*args, **kwargs):
+        raise AssertionError("merged week by week")
+
+    inputs, root, last = jobs.AuditInputs.read(spark, data_dir), str(tmp_path), "2024-03-24 01:00:00"
+    state = f"{root}/stepwise/2024-03-03"
+    jobs.bootstrap(inputs, state, "2024-03-03 01:00:00")
+    for run_at in jobs.weekly_dates("2024-03-10 01:00:00", last):
+        jobs.refresh(inputs, state, f"{root}/stepwise/{run_at:%Y-%m-%d}", run_at)
+        state = f"{root}/stepwise/{run_at:%Y-%m-%d}"
+    monkeypatch.setattr(jobs, "merge_inventory", weekly)
+    final = jobs.replay(inputs, f"{root}/together", "2024-03-03 01:00:00", last)
+    for table in ("delta", "inventory", "history", "config"):
+        assert spark_rows(spark.read.parquet(f"{final}/{table}")) == spark_rows(spark.read.parquet(f"{state}/{table}"))
+
+
+def test_merges_in_order_equal_single_merges(spark):
+    """Made-up rows: a key that returns, one that moves back, repeats, and NULL in the merge key."""
+    import datetime as dt
+
+    from versionwatch.operators.merge import inventory_after, merge_in_order, merge_inventory
+    from versionwatch.schemas import INVENTORY_SCHEMA
+
+    def rows(*items):
+        made = [(c, "JDBC", "1.2.3", dt.date(2024, 3, day), "Linux", "dbt", user, ip, 1, 2, 3) for c, day, user, ip in items]
+        return spark.createDataFrame(made, INVENTORY_SCHEMA)
+
+    stored = rows(("JDBC 1", 9, "a", "i"), ("JDBC 1", 8, "b", "i"), ("JDBC 2", 5, "a", None))
+    sets = [
+        rows(("JDBC 1", 4, "c", "i"), ("JDBC 3", 6, "a", "i"), ("JDBC 3", 7, "b", "i"), ("JDBC 2", 7, "a", None)),
+        rows(("JDBC 3", 3, "d", "i"), ("JDBC 2", 8, "a", None), ("JDBC 2", 8, "a", None), ("JDBC 4", 8, "a", "i")),
+        rows(("JDBC 1", 12, "a", "i"), ("JDBC 1", 11, "d", "i"), ("JDBC 5", 12, "a", "i")),
+    ]
+    numbered = [changes.selectExpr("*", f"{run} AS run") for run, changes in enumerate(sets, 1)]
+    merged = merge_in_order(stored, numbered[0].unionByName(numbered[1]).unionByName(numbered[2]), 3)
+    for run, changes in enumerate(sets, 1):
+        stored = merge_inventory(stored, changes)
+        assert spark_rows(inventory_after(merged, run)) == spark_rows(stored)

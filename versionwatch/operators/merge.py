@@ -81,6 +81,35 @@ def merge_inventory(
     return target.unionByName(inserts)
 
 
+def merge_in_order(inventory: DataFrame, changes: DataFrame, runs: int) -> DataFrame:
+    """Merge several change sets one after another by the default rules, in one pass.
+
+    ``changes`` holds the change sets with their number ``run``, from 1 to ``runs``. By these rules a
+    merge key enters the inventory once, with all rows of the first change set that has it; later
+    ones only move its date. So each row is stored once, with the ``run`` that inserted it (0: it was
+    there before) and, as ``seen_<run>``, the date that each change set has for its key. A row with a
+    NULL in its key matches nothing: it is inserted each time and keeps its date.
+    ``inventory_after`` reads the inventory that a run leaves.
+    """
+    stored = inventory.select(*INVENTORY_COLUMNS, F.lit(0).alias("run"))
+    rows = stored.unionByName(changes.select(*INVENTORY_COLUMNS, "run"))
+    # Sorting by a number first is much faster than comparing four texts that begin alike.
+    rows = rows.withColumn("_hash", F.xxhash64(*MERGE_KEY))
+    keys = ["_hash", *MERGE_KEY]
+    seen = [F.max(F.when(F.col("run") == run, F.col("last_seen"))).alias(f"seen_{run}") for run in range(1, runs + 1)]
+    dates = rows.dropna(subset=MERGE_KEY).groupBy(keys).agg(F.min("run").alias("_first"), *seen)
+    joined = rows.join(dates, keys, "left")
+    return joined.filter(F.col("_first").isNull() | (F.col("run") == F.col("_first"))).drop("_hash", "_first")
+
+
+def inventory_after(merged: DataFrame, run: int) -> DataFrame:
+    """The inventory after change set ``run`` of ``merge_in_order``, with its ``last_action`` column."""
+    dates = [F.when(F.col("run") < i, F.col(f"seen_{i}")) for i in range(run, 0, -1)]
+    action = F.when(F.col("run") == run, "inserted").when(dates[0].isNotNull(), "updated").otherwise("kept")
+    present = merged.filter(F.col("run") <= run).withColumn("last_action", action)
+    return present.withColumn("last_seen", F.coalesce(*dates, "last_seen")).select(*INVENTORY_COLUMNS, "last_action")
+
+
 def merge_counts(merged: DataFrame) -> DataFrame:
     """One row: rows inserted, rows updated and the summary message.
 

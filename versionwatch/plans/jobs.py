@@ -36,21 +36,22 @@ from versionwatch.operators.grading import classify, grade
 from versionwatch.operators.inventory import (
     build_inventory,
     delta_of_parsed,
+    deltas_of_windows,
     session_delta,
     staged_between,
 )
-from versionwatch.operators.merge import merge_counts, merge_inventory
+from versionwatch.operators.merge import inventory_after, merge_counts, merge_in_order, merge_inventory
 from versionwatch.operators.snapshots import (
     append_history,
     due_snapshots,
+    graded_counts,
     replace_week_rows,
     snapshot_zero_filled,
-    status_counts,
     trend,
 )
 from versionwatch.operators.staging import StagedSessions
 from versionwatch.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, INVENTORY_COLUMNS
-from versionwatch.session import checkpointed, copy_folder
+from versionwatch.session import checkpointed, copy_folder, new_run_dir
 from versionwatch.sources import state as st
 from versionwatch.sources.tables import (
     scan_config,
@@ -215,13 +216,11 @@ class WeeklyRefresh:
             run_date = as_datetime(self.as_of).date()
             if latest is not None and (run_date - latest).days < 7:
                 return None
-        classified = classify(
-            st.read_state(self.spark, self.next_dir, "inventory"), policy_of(self.spark, self.next_dir)
-        )
-        counts = status_counts(classified)
+        inventory = st.read_state(self.spark, self.next_dir, "inventory")
+        counts = graded_counts(inventory, policy_of(self.spark, self.next_dir))
         if self.idempotent:
             return snapshot_zero_filled(counts, self.as_of)
-        return due_snapshots(classified, self.as_of, self.gap, changes, counts=counts)
+        return due_snapshots(None, self.as_of, self.gap, changes, counts=counts)
 
     def write_history(self, changes: int) -> None:
         """Store the added rows, then the history they leave (old rows plus added ones)."""
@@ -265,6 +264,43 @@ def refresh(
     return WeeklyRefresh(inputs, state_dir, next_dir, as_of, idempotent, staged).run()
 
 
+class BackfillWeeks:
+    """The change sets and merges of consecutive weekly refreshes, computed together and stored.
+
+    Merging week by week would shuffle the whole inventory for each. Every run must move the
+    checkpoint, as one does that comes a week after the last.
+    """
+
+    def __init__(self, inputs: AuditInputs, state_dir: str, staged: DataFrame, checkpoint, runs: list):
+        spark = inputs.sessions.sparkSession
+        checkpoints = [checkpoint, *map(date_text, runs[:-1])]
+        windows = [(hours_before_hour(since, 2), run_at) for since, run_at in zip(checkpoints, runs)]
+        folder = new_run_dir(spark, "backfill-weeks")
+        deltas = deltas_of_windows(staged, inputs.logins, windows)
+        # In order of the run, so that reading one skips the others.
+        deltas.sortWithinPartitions("run").write.parquet(f"{folder}/deltas")
+        self.deltas = spark.read.parquet(f"{folder}/deltas")
+        merge_in_order(inventory_of(spark, state_dir), self.deltas, len(runs)).write.parquet(f"{folder}/merged")
+        self.merged = spark.read.parquet(f"{folder}/merged")
+        self.numbers = {run_at: number for number, run_at in enumerate(runs, 1)}
+
+
+class BackfillRefresh(WeeklyRefresh):
+    """A weekly refresh whose change set and merged inventory are taken from ``BackfillWeeks``."""
+
+    def __init__(self, inputs: AuditInputs, state_dir: str, next_dir: str, as_of, weeks: BackfillWeeks):
+        super().__init__(inputs, state_dir, next_dir, as_of)
+        self.weeks = weeks
+        self.number = weeks.numbers[as_of]
+
+    def write_delta(self) -> None:
+        delta = self.weeks.deltas.filter(F.col("run") == self.number)
+        st.replace_table(delta.select(INVENTORY_COLUMNS), self.next_dir, "delta")
+
+    def write_inventory(self) -> None:
+        st.replace_table(inventory_after(self.weeks.merged, self.number), self.next_dir, "inventory")
+
+
 def weekly_dates(first, last) -> list[dt.datetime]:
     """Every run time from ``first`` to ``last`` inclusive, a week apart."""
     t, end, out = as_datetime(first), as_datetime(last), []
@@ -292,11 +328,17 @@ def replay(inputs: AuditInputs, root_dir: str, bootstrap_at, last_refresh_at, id
         state = folders[runs.pop(0)]
     if not runs:
         return state
-    # The sessions of the missing weeks are parsed once; each week then reads its own days.
-    start = hours_before_hour(read_checkpoint(st.read_state(spark, state, "config")), 2)
+    # The sessions of the missing weeks are parsed once, and their merges computed together.
+    checkpoint = read_checkpoint(st.read_state(spark, state, "config"))
+    start = hours_before_hour(checkpoint, 2)
     staged = StagedSessions(spark, f"{root}/staged-sessions").covering(inputs.sessions, start, runs[-1])
+    together = not idempotent and days_between(checkpoint, runs[0]) > 6
+    weeks = BackfillWeeks(inputs, state, staged, checkpoint, runs) if together else None
     for run_at in runs:
-        refresh(inputs, state, folders[run_at], run_at, idempotent, staged)
+        if weeks:
+            BackfillRefresh(inputs, state, folders[run_at], run_at, weeks).run()
+        else:
+            refresh(inputs, state, folders[run_at], run_at, idempotent, staged)
         state = folders[run_at]
     return state
 
