@@ -159,3 +159,27 @@ def test_merges_in_order_equal_single_merges(spark):
     for run, changes in enumerate(sets, 1):
         stored = merge_inventory(stored, changes)
         assert spark_rows(inventory_after(merged, run)) == spark_rows(stored)
+
+
+def test_backfill_counts_all_weeks_in_one_pass(spark, data_dir, tmp_path, monkeypatch):
+    """Counting week by week would read every stored inventory again."""
+    from versionwatch.operators.merge import merge_counts
+    from versionwatch.operators.snapshots import due_snapshots, graded_counts
+    from versionwatch.plans import jobs
+    from versionwatch.sources import state as st
+
+    def weekly(*args, **kwargs):
+        raise AssertionError("counted week by week")
+
+    results, run = {}, jobs.BackfillRefresh.run
+    monkeypatch.setattr(jobs.BackfillRefresh, "run", lambda self: results.setdefault(self.next_dir, run(self)))
+    for name in ("graded_counts", "merge_counts"):
+        monkeypatch.setattr(jobs, name, weekly)
+    jobs.replay(jobs.AuditInputs.read(spark, data_dir), str(tmp_path), "2024-03-03 01:00:00", "2024-03-17 01:00:00")
+    assert len(results) == 2
+    for folder, result in results.items():
+        stored = merge_counts(st.read_merged(spark, folder)).first()
+        assert (result.rows_inserted, result.rows_updated) == (stored.rows_inserted, stored.rows_updated)
+        counts = graded_counts(jobs.inventory_of(spark, folder), jobs.policy_of(spark, folder))
+        expected = due_snapshots(None, f"{folder[-10:]} 01:00:00", result.gap, result.changes, counts=counts)
+        assert spark_rows(st.read_state(spark, folder, "history_added")) == spark_rows(expected)

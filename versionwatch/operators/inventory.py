@@ -32,6 +32,8 @@ SESSION_KEYS = [
     "tool",
     "user_name",
 ]
+# What change sets are made of; a staged log keeps nothing else.
+STAGED_COLUMNS = [*SESSION_KEYS, "login_event_id", "created_on"]
 
 
 def created_between(sessions: DataFrame, start, end) -> DataFrame:
@@ -207,8 +209,8 @@ def stage_parsed_sessions(sessions: DataFrame, start, end, path: str) -> None:
     A backfill replays many weekly windows; each then reads only the one or two weeks it
     spans from the staged table instead of scanning and parsing the whole log again.
     """
-    parsed = parsed_by_environment(created_between(sessions, start, end)).withColumn(
-        "week", _week(F.col("created_on"))
+    parsed = parsed_by_environment(created_between(sessions, start, end)).select(
+        *STAGED_COLUMNS, _week(F.col("created_on")).alias("week")
     )
     # No shuffle: a log is written in order of time, so a task holds few weeks. Range
     # partitioning would parse the log again to find its limits.

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versionwatch.operators.dimensions import BROADCAST_ROW_LIMIT, broadcast_if_small
+from versionwatch.operators.snapshots import VERSION_COLUMNS
 from versionwatch.schemas import DELTA_GRAIN, INVENTORY_COLUMNS, MERGE_KEY
 
 
@@ -110,6 +111,18 @@ def inventory_after(merged: DataFrame, run: int) -> DataFrame:
     return present.withColumn("last_seen", F.coalesce(*dates, "last_seen")).select(*INVENTORY_COLUMNS, "last_action")
 
 
+def tallies_in_order(merged: DataFrame, runs: int) -> DataFrame:
+    """What all runs of ``merge_in_order`` did, counted in one pass by client version and inserting ``run``.
+
+    ``n`` counts the rows with a version, ``inserted`` all rows, and ``updated_<run>`` those that a later
+    run dated anew. Rows stay once they are in, so the sums up to a run describe the inventory it left.
+    """
+    updated = [F.count(F.when(F.col("run") < i, F.col(f"seen_{i}"))).alias(f"updated_{i}") for i in range(1, runs + 1)]
+    return merged.groupBy("run", *VERSION_COLUMNS).agg(
+        F.count("app_version").alias("n"), F.count(F.lit(1)).alias("inserted"), *updated
+    )
+
+
 def merge_counts(merged: DataFrame) -> DataFrame:
     """One row: rows inserted, rows updated and the summary message.
 

@@ -24,9 +24,16 @@ def status_counts(classified: DataFrame) -> DataFrame:
     )
 
 
+VERSION_COLUMNS = ["app_name", "app_version", "ver_a", "ver_b", "ver_c"]
+
+
 def graded_counts(inventory: DataFrame, policy: DataFrame) -> DataFrame:
     """``status_counts`` of an inventory that is not graded yet; each version is graded once, not each row."""
-    versions = inventory.groupBy("app_name", "app_version", "ver_a", "ver_b", "ver_c").agg(F.count("app_version").alias("n"))
+    return graded_version_counts(inventory.groupBy(VERSION_COLUMNS).agg(F.count("app_version").alias("n")), policy)
+
+
+def graded_version_counts(versions: DataFrame, policy: DataFrame) -> DataFrame:
+    """``status_counts`` from the number ``n`` of rows per client version."""
     known = grade(versions, policy).filter(~F.col("is_unknown_driver"))
     return known.groupBy("app_name", "is_deprecated").agg(F.sum("n").alias("rcount"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versionwatch.functions.calendar import as_datetime, timestamp_text
-from versionwatch.operators.inventory import parsed_sessions, stage_parsed_sessions
+from versionwatch.operators.inventory import STAGED_COLUMNS, parsed_sessions, stage_parsed_sessions
 from versionwatch.session import file_versions, path_exists
 
 RECORD_SCHEMA = "file string, version string, start string, upto string, part int"
@@ -59,5 +59,5 @@ class StagedSessions:
             chosen = sessions if len(names) == len(files) else sessions.filter(F.col("_metadata.file_path").isin(names))
             self._add(part, chosen, {name: files[name] for name in names}, as_datetime(known), end)
             valid.append(part)
-        schema = parsed_sessions(sessions).schema.add("week", "date").add("part", "integer")
+        schema = parsed_sessions(sessions).select(STAGED_COLUMNS).schema.add("week", "date").add("part", "integer")
         return self.spark.read.schema(schema).parquet(f"{self.root}/rows").filter(F.col("part").isin(valid)).drop("part")

@@ -9,6 +9,7 @@ is simply run again. Inside a folder ``config`` is written last.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -40,11 +41,18 @@ from versionwatch.operators.inventory import (
     session_delta,
     staged_between,
 )
-from versionwatch.operators.merge import inventory_after, merge_counts, merge_in_order, merge_inventory
+from versionwatch.operators.merge import (
+    inventory_after,
+    merge_counts,
+    merge_in_order,
+    merge_inventory,
+    tallies_in_order,
+)
 from versionwatch.operators.snapshots import (
     append_history,
     due_snapshots,
     graded_counts,
+    graded_version_counts,
     replace_week_rows,
     snapshot_zero_filled,
     trend,
@@ -62,6 +70,10 @@ from versionwatch.sources.tables import (
 )
 
 
+# Weeks of a backfill that are stored at the same time, so that no core waits for a week's last task.
+WEEKS_AT_ONCE = 4
+
+
 @dataclass
 class AuditInputs:
     """The audit's input tables as DataFrames."""
@@ -206,6 +218,10 @@ class WeeklyRefresh:
         row = merge_counts(merged).first()
         return int(row["rows_inserted"]), int(row["rows_updated"])
 
+    def graded_counts(self) -> DataFrame:
+        """The known rows of the new inventory per client name and verdict."""
+        return graded_counts(st.read_state(self.spark, self.next_dir, "inventory"), policy_of(self.spark, self.next_dir))
+
     def history_rows(self, changes: int) -> DataFrame | None:
         """The rows this run adds to the history, or ``None`` when no snapshot is due."""
         if not self.idempotent and self.gap < 6:
@@ -216,8 +232,7 @@ class WeeklyRefresh:
             run_date = as_datetime(self.as_of).date()
             if latest is not None and (run_date - latest).days < 7:
                 return None
-        inventory = st.read_state(self.spark, self.next_dir, "inventory")
-        counts = graded_counts(inventory, policy_of(self.spark, self.next_dir))
+        counts = self.graded_counts()
         if self.idempotent:
             return snapshot_zero_filled(counts, self.as_of)
         return due_snapshots(None, self.as_of, self.gap, changes, counts=counts)
@@ -265,10 +280,10 @@ def refresh(
 
 
 class BackfillWeeks:
-    """The change sets and merges of consecutive weekly refreshes, computed together and stored.
+    """The change sets and merges of consecutive weekly refreshes, computed and counted together.
 
-    Merging week by week would shuffle the whole inventory for each. Every run must move the
-    checkpoint, as one does that comes a week after the last.
+    Merging week by week would shuffle the whole inventory for each, and counting would read it again.
+    Every run must move the checkpoint, as one does that comes a week after the last.
     """
 
     def __init__(self, inputs: AuditInputs, state_dir: str, staged: DataFrame, checkpoint, runs: list):
@@ -282,11 +297,22 @@ class BackfillWeeks:
         self.deltas = spark.read.parquet(f"{folder}/deltas")
         merge_in_order(inventory_of(spark, state_dir), self.deltas, len(runs)).write.parquet(f"{folder}/merged")
         self.merged = spark.read.parquet(f"{folder}/merged")
+        self.tallies = checkpointed(tallies_in_order(self.merged, len(runs)))
         self.numbers = {run_at: number for number, run_at in enumerate(runs, 1)}
 
+    def _store(self, run_at, folder: str) -> None:
+        number = self.numbers[run_at]
+        st.replace_table(self.deltas.filter(F.col("run") == number).select(INVENTORY_COLUMNS), folder, "delta")
+        st.replace_table(inventory_after(self.merged, number), folder, "inventory")
+
+    def store(self, folders: dict) -> None:
+        """Write each run's change set and inventory to its state folder, several weeks at a time."""
+        with ThreadPoolExecutor(WEEKS_AT_ONCE) as pool:
+            list(pool.map(lambda run_at: self._store(run_at, folders[run_at]), self.numbers))
+
 
 class BackfillRefresh(WeeklyRefresh):
-    """A weekly refresh whose change set and merged inventory are taken from ``BackfillWeeks``."""
+    """A weekly refresh whose change set and inventory ``BackfillWeeks`` has stored and counted."""
 
     def __init__(self, inputs: AuditInputs, state_dir: str, next_dir: str, as_of, weeks: BackfillWeeks):
         super().__init__(inputs, state_dir, next_dir, as_of)
@@ -294,11 +320,19 @@ class BackfillRefresh(WeeklyRefresh):
         self.number = weeks.numbers[as_of]
 
     def write_delta(self) -> None:
-        delta = self.weeks.deltas.filter(F.col("run") == self.number)
-        st.replace_table(delta.select(INVENTORY_COLUMNS), self.next_dir, "delta")
+        """Stored before, with those of the other weeks."""
 
     def write_inventory(self) -> None:
-        st.replace_table(inventory_after(self.weeks.merged, self.number), self.next_dir, "inventory")
+        """Stored before, with those of the other weeks."""
+
+    def counts(self) -> tuple[int, int]:
+        inserted = F.sum(F.when(F.col("run") == self.number, F.col("inserted")))
+        row = self.weeks.tallies.agg(inserted, F.sum(f"updated_{self.number}")).first()
+        return row[0] or 0, row[1] or 0
+
+    def graded_counts(self) -> DataFrame:
+        present = self.weeks.tallies.filter(F.col("run") <= self.number)
+        return graded_version_counts(present, policy_of(self.spark, self.next_dir))
 
 
 def weekly_dates(first, last) -> list[dt.datetime]:
@@ -334,6 +368,8 @@ def replay(inputs: AuditInputs, root_dir: str, bootstrap_at, last_refresh_at, id
     staged = StagedSessions(spark, f"{root}/staged-sessions").covering(inputs.sessions, start, runs[-1])
     together = not idempotent and days_between(checkpoint, runs[0]) > 6
     weeks = BackfillWeeks(inputs, state, staged, checkpoint, runs) if together else None
+    if weeks:
+        weeks.store(folders)
     for run_at in runs:
         if weeks:
             BackfillRefresh(inputs, state, folders[run_at], run_at, weeks).run()

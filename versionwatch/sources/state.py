@@ -18,6 +18,10 @@ from versionwatch.session import path_exists
 _EMPTY_SCHEMAS = {"history": schemas.HISTORY_SCHEMA, "config": schemas.CONFIG_SCHEMA}
 
 
+# Few accounts and addresses recur within a file: Parquet would collect a dictionary of them only to drop it.
+_PLAIN_COLUMNS = {f"parquet.enable.dictionary#{name}": "false" for name in ("user_name", "ip_address")}
+
+
 def state_path(state_dir: str, table: str) -> str:
     return f"{state_dir.rstrip('/')}/{table}"
 
@@ -54,7 +58,7 @@ def read_merged(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def replace_table(df: DataFrame, state_dir: str, table: str) -> None:
     """Reload a table by truncate-and-insert: the old content is replaced."""
-    df.write.mode("overwrite").parquet(state_path(state_dir, table))
+    df.write.options(**_PLAIN_COLUMNS).mode("overwrite").parquet(state_path(state_dir, table))
 
 
 def create_if_absent(df: DataFrame, state_dir: str, table: str) -> bool:
@@ -62,7 +66,7 @@ def create_if_absent(df: DataFrame, state_dir: str, table: str) -> bool:
     spark = df.sparkSession
     if table_exists(spark, state_dir, table):
         return False
-    df.write.mode("overwrite").parquet(state_path(state_dir, table))
+    df.write.options(**_PLAIN_COLUMNS).mode("overwrite").parquet(state_path(state_dir, table))
     return True
 
 
