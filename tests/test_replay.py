@@ -161,6 +161,26 @@ def test_merges_in_order_equal_single_merges(spark):
         assert spark_rows(inventory_after(merged, run)) == spark_rows(stored)
 
 
+def test_backfill_joins_large_logs_without_sorting_them(spark, data_dir):
+    """Change sets and merges hash the side whose keys are unique, also when it is too large to broadcast."""
+    from versionwatch.operators.inventory import build_inventory, deltas_of_windows, parsed_sessions
+    from versionwatch.operators.merge import merge_in_order
+    from versionwatch.plans.jobs import AuditInputs
+
+    inputs = AuditInputs.read(spark, data_dir)
+    staged = parsed_sessions(inputs.sessions).selectExpr("*", "to_date(date_trunc('week', created_on)) AS week")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        deltas = deltas_of_windows(staged, inputs.logins, [("2024-03-02 22:00:00", "2024-03-10 01:00:00")])
+        stored = build_inventory(inputs.sessions, inputs.logins, "2024-03-03 01:00:00").localCheckpoint()
+        for joined in (deltas, merge_in_order(stored, deltas.localCheckpoint(), 1)):
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_backfill_counts_all_weeks_in_one_pass(spark, data_dir, tmp_path, monkeypatch):
     """Counting week by week would read every stored inventory again."""
     from versionwatch.operators.merge import merge_counts

@@ -232,7 +232,8 @@ def deltas_of_windows(staged: DataFrame, logins: DataFrame, windows) -> DataFram
     kept = staged.filter(~is_excluded_tool("tool"))
     parts = [staged_between(kept, *window).withColumn("run", F.lit(run)) for run, window in enumerate(windows, 1)]
     sessions = reduce(DataFrame.unionByName, parts).select(*SESSION_KEYS, "login_event_id", "created_on", "run")
-    joined = attach_session_ip(sessions, logins_within(logins, staged))
+    # Login ids are unique, so the logins can be hashed instead of sorting both logs.
+    joined = attach_session_ip(sessions, logins_within(logins, staged).hint("shuffle_hash"))
     grouped = joined.groupBy(*SESSION_KEYS, "client_ip", "run").agg(F.max(F.to_date("created_on")).alias("last_seen"))
     return to_inventory(grouped, "run")
 

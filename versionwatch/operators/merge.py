@@ -94,13 +94,11 @@ def merge_in_order(inventory: DataFrame, changes: DataFrame, runs: int) -> DataF
     """
     stored = inventory.select(*INVENTORY_COLUMNS, F.lit(0).alias("run"))
     rows = stored.unionByName(changes.select(*INVENTORY_COLUMNS, "run"))
-    # Sorting by a number first is much faster than comparing four texts that begin alike.
-    rows = rows.withColumn("_hash", F.xxhash64(*MERGE_KEY))
-    keys = ["_hash", *MERGE_KEY]
     seen = [F.max(F.when(F.col("run") == run, F.col("last_seen"))).alias(f"seen_{run}") for run in range(1, runs + 1)]
-    dates = rows.dropna(subset=MERGE_KEY).groupBy(keys).agg(F.min("run").alias("_first"), *seen)
-    joined = rows.join(dates, keys, "left")
-    return joined.filter(F.col("_first").isNull() | (F.col("run") == F.col("_first"))).drop("_hash", "_first")
+    dates = rows.dropna(subset=MERGE_KEY).groupBy(MERGE_KEY).agg(F.min("run").alias("_first"), *seen)
+    # There is one row of dates per key, so they can be hashed: neither side is sorted by four long texts.
+    joined = rows.join(dates.hint("shuffle_hash"), MERGE_KEY, "left")
+    return joined.filter(F.col("_first").isNull() | (F.col("run") == F.col("_first"))).drop("_first")
 
 
 def inventory_after(merged: DataFrame, run: int) -> DataFrame:

@@ -295,7 +295,9 @@ class BackfillWeeks:
         # In order of the run, so that reading one skips the others.
         deltas.sortWithinPartitions("run").write.parquet(f"{folder}/deltas")
         self.deltas = spark.read.parquet(f"{folder}/deltas")
-        merge_in_order(inventory_of(spark, state_dir), self.deltas, len(runs)).write.parquet(f"{folder}/merged")
+        merged = merge_in_order(inventory_of(spark, state_dir), self.deltas, len(runs))
+        # In order of the account: every week is written from these rows, and names that recur take little space.
+        merged.sortWithinPartitions("user_name", "ip_address").write.parquet(f"{folder}/merged")
         self.merged = spark.read.parquet(f"{folder}/merged")
         self.tallies = checkpointed(tallies_in_order(self.merged, len(runs)))
         self.numbers = {run_at: number for number, run_at in enumerate(runs, 1)}
