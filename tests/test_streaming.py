@@ -132,6 +132,34 @@ def test_sessions_wait_for_late_logins(spark):
         assert {(r.user_name, r.ip_address) for r in found} == {("u1", "10.0.0.1"), ("u2", "10.0.0.2"), ("u3", "10.0.0.3")}
 
 
+def test_batch_reads_the_login_log_once(spark):
+    """The change set and the sessions that wait for their login come from one join."""
+    from tests.fixtures import environment, ts
+
+    # Made-up rows: an unknown login, none at all, a login without address, and one that is logged twice.
+    log = [(1, "10.0.0.1"), (2, None), (3, "10.0.0.3"), (3, "10.0.0.4"), (5, "10.0.0.5")]
+    named = [("u1", 1), ("u1", 1), ("u2", 2), ("u3", 3), ("u4", 4), ("u4", 4), ("u5", None), (None, 5)]
+    client = ("JDBC 3.13.9", "3.13.9", environment("Linux", "etl"))
+    sessions = [(n, ts(f"2024-06-03 1{n}:00:00"), user, login, *client) for n, (user, login) in enumerate(named)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    logins = spark.createDataFrame(spark.sparkContext.parallelize(log).map(counted), "event_id long, client_ip string")
+    job = InventoryStream(spark, logins, tempfile.mkdtemp(prefix="once-"))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SESSIONS_SCHEMA.fields)
+    job.fold_batch(spark.createDataFrame(sessions, schema), 0)
+    assert read.value == len(log)
+    changes = [(r.user_name, r.ip_address, r.first_at.hour) for r in spark.read.parquet(job.deltas).collect()]
+    assert sorted(changes, key=str) == sorted(
+        [("u1", "10.0.0.1", 10), ("u2", None, 12), ("u3", "10.0.0.3", 13), ("u3", "10.0.0.4", 13), (None, "10.0.0.5", 17)], key=str
+    )
+    waiting = [(r.user_name, r.login_event_id, r.first_at.hour, r.client_application_id) for r in spark.read.parquet(job.pending).collect()]
+    assert waiting == [("u4", 4, 14, "JDBC 3.13.9")]
+
+
 STREAMS = [
     queries.stream_inventory,
     queries.stream_daily_client_counts,

stream_inventory_restart: read the login log once per micro-batch

Symptom: Every micro-batch, and every fold of the batches, read the login log at least twice: once for the addresses, once for the sessions whose login has not landed.
Evidence: Over 3.0 million sessions and 2.4 million logins the query read 41.4 million rows in 127 stages, shuffled 452 MB and took 129 CPU seconds in its tasks.
Fix: One left join finds both. Its result is stored once, and the change set and the waiting sessions are written from it. Sessions without a login id are left out before the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1884 -> 1360 s, shuffle 8.51 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 9.17 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 304 -> 243 MB; at 6 GB of input CPU 8805 -> 4828 s, shuffle 57.77 -> 50.43 GB, spill 7.22 -> 0.00 GB, read 58.71 -> 56.31 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 1715 -> 375 MB; with hot keys, at 1 GB of input CPU 1885 -> 1162 s, shuffle 8.66 -> 7.83 GB, spill 0.00 -> 0.00 GB, read 9.16 -> 8.90 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 310 -> 241 MB.

@@ -186,12 +186,19 @@ def per_login_groups(parsed: DataFrame) -> DataFrame:
     )
 
 
-def delta_of_groups(per_login: DataFrame, logins: DataFrame, *also: str) -> DataFrame:
+def delta_of_groups(per_login: DataFrame, logins: DataFrame, *also: str, keep_waiting: bool = False) -> DataFrame:
     """The change set of per-login groups: each joined to its login's IP, then grouped.
 
-    ``also`` may name ``first_at``, the earliest time of each row's sessions.
+    ``also`` may name ``first_at``, the earliest time of each row's sessions. With ``keep_waiting`` the groups
+    whose login is missing from ``logins`` stay, one row each: they name it in ``login_event_id``, which is NULL
+    in the rows of the change set.
     """
-    return to_inventory(latest_per_client_ip(attach_session_ip(per_login, logins)), *also)
+    if not keep_waiting:
+        return to_inventory(latest_per_client_ip(attach_session_ip(per_login, logins)), *also)
+    joined = attach_session_ip(per_login.filter(F.col("login_event_id").isNotNull()), logins, "left")
+    missing = F.when(F.col("event_id").isNull(), F.col("login_event_id"))
+    rows = latest_per_client_ip(joined.withColumn("login_event_id", missing), "login_event_id")
+    return to_inventory(rows, *also, "login_event_id")
 
 
 def delta_of_parsed(parsed: DataFrame, logins: DataFrame) -> DataFrame:
@@ -238,18 +245,18 @@ def deltas_of_windows(staged: DataFrame, logins: DataFrame, windows) -> DataFram
     return to_inventory(grouped, "run")
 
 
-def attach_session_ip(sessions: DataFrame, logins: DataFrame) -> DataFrame:
+def attach_session_ip(sessions: DataFrame, logins: DataFrame, how: str = "inner") -> DataFrame:
     """Each session (or per-login group of sessions) with its own login's IP address.
 
-    An inner join: a session whose login is missing is lost, as the weekly refresh
+    By default an inner join: a session whose login is missing is lost, as the weekly refresh
     always did. Logins are never filtered by time, only by the range of ids in hand (``logins_within``).
     """
-    return sessions.join(logins, sessions["login_event_id"] == logins["event_id"], "inner")
+    return sessions.join(logins, sessions["login_event_id"] == logins["event_id"], how)
 
 
-def latest_per_client_ip(joined: DataFrame) -> DataFrame:
-    """One row per (client id, version, os, tool, user, IP) with the latest date and the earliest time."""
-    return joined.groupBy(SESSION_KEYS + ["client_ip"]).agg(
+def latest_per_client_ip(joined: DataFrame, *also: str) -> DataFrame:
+    """One row per (client id, version, os, tool, user, IP, ``also``) with the latest date and the earliest time."""
+    return joined.groupBy(*SESSION_KEYS, "client_ip", *also).agg(
         F.max("last_seen").alias("last_seen"), F.min("first_at").alias("first_at")
     )
 

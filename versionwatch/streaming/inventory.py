@@ -81,11 +81,17 @@ class InventoryStream:
         return self.logins() if callable(self.logins) else self.logins
 
     def _matched(self, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The change set of stored session groups whose login is known, and the groups without one."""
+        """The change set of stored session groups whose login is known, and the groups without one.
+
+        Both are taken from one stored join, so the login log is read once.
+        """
         logins = logins_within(self.current_logins(), groups)
-        known = logins.select(F.col("event_id").alias("login_event_id")).distinct()
-        unmatched = groups.filter(F.col("login_event_id").isNotNull()).join(known, "login_event_id", "left_anti")
-        return delta_of_groups(groups, logins, "first_at"), unmatched.select(PENDING_SCHEMA.fieldNames())
+        rows = checkpointed(delta_of_groups(groups, logins, "first_at", keep_waiting=True))
+        waits = F.col("login_event_id").isNotNull()
+        unmatched = rows.filter(waits).withColumnsRenamed(
+            {"client_app_id": "client_application_id", "app_version": "client_application_version"}
+        )
+        return rows.filter(~waits).drop("login_event_id"), unmatched.select(PENDING_SCHEMA.fieldNames())
 
     def fold_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's change set and the sessions without login; a replay rewrites both.
