@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tests.compare import duck, duck_rows, spark_rows
 from versionwatch.plans import inventory
 from versionwatch.plans import expected_sql as ref
+from versionwatch.schemas import INVENTORY_COLUMNS
 
 COLUMNS = "client_app_id, app_name, app_version, last_seen, os, tool, user_name, ip_address, ver_a, ver_b, ver_c"
 
@@ -181,6 +184,27 @@ def test_backfill_joins_large_logs_without_sorting_them(spark, data_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_change_sets_of_all_weeks_come_from_one_scan(spark, data_dir, tmp_path):
+    """Windows may overlap, repeat, leave gaps or hold no session; rows made up here repeat and have no account, OS or login."""
+    from versionwatch.operators.inventory import delta_of_parsed, deltas_of_windows, parsed_sessions, staged_between
+    from versionwatch.plans.jobs import AuditInputs
+
+    inputs = AuditInputs.read(spark, data_dir)
+    parsed = parsed_sessions(inputs.sessions).selectExpr("*", "to_date(date_trunc('week', created_on)) AS week")
+    odd = [parsed.withColumn(name, F.lit(None).cast(parsed.schema[name].dataType)) for name in ("user_name", "os", "login_event_id")]
+    for rows in (parsed, parsed, *odd):
+        rows.write.mode("append").parquet(f"{tmp_path}/staged")
+    staged = spark.read.parquet(f"{tmp_path}/staged")
+    days = [("2024-03-02 22:00:00", "2024-03-10 01:00:00"), ("2024-03-09 22:00:00", "2024-03-17"), ("2024-03-20", "2024-03-24")]
+    windows = [*days, days[0], ("2031-01-01", "2031-01-08")]
+    together = deltas_of_windows(staged, inputs.logins, windows)
+    assert together._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2  # sessions and logins
+    found = [spark_rows(together.filter(F.col("run") == run).drop("run")) for run in range(1, len(windows) + 1)]
+    expected = [delta_of_parsed(staged_between(staged, *window), inputs.logins).select(INVENTORY_COLUMNS) for window in windows]
+    assert found == [spark_rows(delta) for delta in expected]
+    assert [bool(rows) for rows in found] == [True, True, True, True, False]
+
+
 def test_backfill_counts_all_weeks_in_one_pass(spark, data_dir, tmp_path, monkeypatch):
     """Counting week by week would read every stored inventory again."""
     from versionwatch.operators.merge import merge_counts
@@ -195,8 +219,10 @@ def test_backfill_counts_all_weeks_in_one_pass(spark, data_dir, tmp_path, monkey
     monkeypatch.setattr(jobs.BackfillRefresh, "run", lambda self: results.setdefault(self.next_dir, run(self)))
     for name in ("graded_counts", "merge_counts"):
         monkeypatch.setattr(jobs, name, weekly)
+    graded, grade_versions = [], jobs.graded_version_counts
+    monkeypatch.setattr(jobs, "graded_version_counts", lambda *args: graded.append(args) or grade_versions(*args))
     jobs.replay(jobs.AuditInputs.read(spark, data_dir), str(tmp_path), "2024-03-03 01:00:00", "2024-03-17 01:00:00")
-    assert len(results) == 2
+    assert len(results) == 2 and len(graded) == 1
     for folder, result in results.items():
         stored = merge_counts(st.read_merged(spark, folder)).first()
         assert (result.rows_inserted, result.rows_updated) == (stored.rows_inserted, stored.rows_updated)

@@ -7,12 +7,10 @@ Parsing of names and versions runs after the aggregation, on far fewer rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from versionwatch.functions.calendar import months_back, ts_literal
+from versionwatch.functions.calendar import as_datetime, months_back, ts_literal
 from versionwatch.functions.columns import (
     is_excluded_id,
     is_excluded_tool,
@@ -231,14 +229,20 @@ def staged_between(staged: DataFrame, start, end) -> DataFrame:
 
 
 def deltas_of_windows(staged: DataFrame, logins: DataFrame, windows) -> DataFrame:
-    """The change sets of several refreshes, computed together from a staged table.
+    """The change sets of several refreshes, computed together from one scan of a staged table.
 
     ``windows`` lists the (start, end) of each; ``run`` numbers them from 1. A session in two
     windows belongs to both change sets.
     """
-    kept = staged.filter(~is_excluded_tool("tool"))
-    parts = [staged_between(kept, *window).withColumn("run", F.lit(run)) for run, window in enumerate(windows, 1)]
-    sessions = reduce(DataFrame.unionByName, parts).select(*SESSION_KEYS, "login_event_id", "created_on", "run")
+    starts, ends = ([as_datetime(bound) for bound in bounds] for bounds in zip(*windows))
+    spans = [
+        F.struct(F.lit(run).alias("run"), ts_literal(start).alias("_start"), ts_literal(end).alias("_end"))
+        for run, (start, end) in enumerate(zip(starts, ends), 1)
+    ]
+    runs = staged.sparkSession.range(1).select(F.inline(F.array(*spans)))
+    within = (F.col("created_on") >= F.col("_start")) & (F.col("created_on") < F.col("_end"))
+    kept = staged_between(staged.filter(~is_excluded_tool("tool")), min(starts), max(ends))
+    sessions = kept.join(F.broadcast(runs), within).select(*SESSION_KEYS, "login_event_id", "created_on", "run")
     # Login ids are unique, so the logins can be hashed instead of sorting both logs.
     joined = attach_session_ip(sessions, logins_within(logins, staged).hint("shuffle_hash"))
     grouped = joined.groupBy(*SESSION_KEYS, "client_ip", "run").agg(F.max(F.to_date("created_on")).alias("last_seen"))

@@ -32,10 +32,10 @@ def graded_counts(inventory: DataFrame, policy: DataFrame) -> DataFrame:
     return graded_version_counts(inventory.groupBy(VERSION_COLUMNS).agg(F.count("app_version").alias("n")), policy)
 
 
-def graded_version_counts(versions: DataFrame, policy: DataFrame) -> DataFrame:
-    """``status_counts`` from the number ``n`` of rows per client version."""
+def graded_version_counts(versions: DataFrame, policy: DataFrame, *also: str) -> DataFrame:
+    """``status_counts`` from the number ``n`` of rows per client version, kept apart by the columns ``also``."""
     known = grade(versions, policy).filter(~F.col("is_unknown_driver"))
-    return known.groupBy("app_name", "is_deprecated").agg(F.sum("n").alias("rcount"))
+    return known.groupBy("app_name", "is_deprecated", *also).agg(F.sum("n").alias("rcount"))
 
 
 def _snapshot(counts: DataFrame, as_of, zero_filled: bool) -> DataFrame:

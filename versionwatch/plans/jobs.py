@@ -292,15 +292,21 @@ class BackfillWeeks:
         windows = [(hours_before_hour(since, 2), run_at) for since, run_at in zip(checkpoints, runs)]
         folder = new_run_dir(spark, "backfill-weeks")
         deltas = deltas_of_windows(staged, inputs.logins, windows)
-        # In order of the run, so that reading one skips the others.
-        deltas.sortWithinPartitions("run").write.parquet(f"{folder}/deltas")
+        # In order of the run and in small pages, so that reading one skips the others.
+        by_run = deltas.sortWithinPartitions("run").write.option("parquet.page.row.count.limit", "1000")
+        by_run.parquet(f"{folder}/deltas")
         self.deltas = spark.read.parquet(f"{folder}/deltas")
         merged = merge_in_order(inventory_of(spark, state_dir), self.deltas, len(runs))
         # In order of the account: every week is written from these rows, and names that recur take little space.
         merged.sortWithinPartitions("user_name", "ip_address").write.parquet(f"{folder}/merged")
         self.merged = spark.read.parquet(f"{folder}/merged")
-        self.tallies = checkpointed(tallies_in_order(self.merged, len(runs)))
         self.numbers = {run_at: number for number, run_at in enumerate(runs, 1)}
+        tallies = checkpointed(tallies_in_order(self.merged, len(runs)))
+        inserted = [F.sum(F.when(F.col("run") == i, F.col("inserted"))).alias(f"inserted_{i}") for i in self.numbers.values()]
+        updated = [F.sum(f"updated_{i}").alias(f"updated_{i}") for i in self.numbers.values()]
+        self.changes = tallies.agg(*inserted, *updated).first()
+        # The catalog stays the same throughout a backfill, so its versions are graded once for all weeks.
+        self.graded = checkpointed(graded_version_counts(tallies, policy_of(spark, state_dir), "run"))
 
     def _store(self, run_at, folder: str) -> None:
         number = self.numbers[run_at]
@@ -328,13 +334,12 @@ class BackfillRefresh(WeeklyRefresh):
         """Stored before, with those of the other weeks."""
 
     def counts(self) -> tuple[int, int]:
-        inserted = F.sum(F.when(F.col("run") == self.number, F.col("inserted")))
-        row = self.weeks.tallies.agg(inserted, F.sum(f"updated_{self.number}")).first()
-        return row[0] or 0, row[1] or 0
+        changes = self.weeks.changes
+        return changes[f"inserted_{self.number}"] or 0, changes[f"updated_{self.number}"] or 0
 
     def graded_counts(self) -> DataFrame:
-        present = self.weeks.tallies.filter(F.col("run") <= self.number)
-        return graded_version_counts(present, policy_of(self.spark, self.next_dir))
+        present = self.weeks.graded.filter(F.col("run") <= self.number)
+        return present.groupBy("app_name", "is_deprecated").agg(F.sum("rcount").alias("rcount"))
 
 
 def weekly_dates(first, last) -> list[dt.datetime]:
