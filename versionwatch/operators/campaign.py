rebuilt_weekly_history: group sessions once for all runs instead of repeating them

Symptom: The query spilled on large logs. Session groups were repeated for each of the 13 weekly runs that see them, and then grouped and shuffled again with all their texts.
Evidence: Over 3.0 million sessions and 2.4 million logins 1.3 million groups became 7.3 million rows. The query shuffled 468 MB, one task held up to 172 MB, and its tasks took 133 CPU seconds. Nothing spills at this size.
Fix: One grouping finds the latest login for every run at once. Only client, version and login are then repeated for the runs.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 921 -> 631 s, shuffle 3.88 -> 1.15 GB, spill 0.80 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 1007 -> 235 MB; at 6 GB of input CPU 5759 -> 2956 s, shuffle 25.52 -> 7.16 GB, spill 5.31 -> 0.00 GB, read 6.12 -> 6.12 GB, longest task 47 -> 43 s, peak JVM execution memory of a task 1711 -> 436 MB; with hot keys, at 1 GB of input CPU 1159 -> 641 s, shuffle 3.74 -> 1.11 GB, spill 0.77 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 1007 -> 235 MB.

@@ -49,27 +49,25 @@ def rebuilt_history(sessions: DataFrame, logins: DataFrame, feed: DataFrame, tra
     """The deprecation counts that an inventory built from scratch at each of the weekly ``runs`` would give.
 
     Each run looks back ``months`` month boundaries and grades by the catalog of its time. The log is read
-    once: sessions are reduced by the first run that sees them and by month, and only these
-    groups are repeated for the runs whose look-back holds them.
+    once: one grouping finds the latest login that each run sees of a client, and only what a run
+    needs to grade it is repeated for the runs.
     """
-    spans = F.array(
-        *[
-            F.struct(
-                F.lit(date_text(run)).cast("date").alias("week_of"),
-                ts_literal(run).alias("run_at"),
-                F.lit(date_text(months_back(run, months))).cast("date").alias("since"),
-            )
-            for run in runs
-        ]
-    )
-    times = sorted(map(as_datetime, runs))
+    times = sorted(set(map(as_datetime, runs)))
     parsed = parsed_sessions(created_between(sessions, months_back(times[0], months), times[-1]))
-    seen = [weekly_run_after(F.col("created_on")).alias("first_run"), F.to_date(F.date_trunc("month", "created_on")).alias("month")]
-    groups = kept_groups(parsed.groupBy(*SESSION_KEYS, *seen).agg(F.max("login_event_id").alias("login_event_id"), tool_kept()))
-    looking_back = F.filter(spans, lambda s: (s["week_of"] >= F.col("first_run")) & (s["since"] <= F.col("month")))
-    latest = groups.select(*SESSION_KEYS, "login_event_id", F.inline(looking_back)).groupBy(*SESSION_KEYS, "week_of", "run_at")
+    dated = parsed.withColumns(
+        {"first_run": weekly_run_after(F.col("created_on")), "month": F.to_date(F.date_trunc("month", "created_on"))}
+    )
+    latest, weeks = [], []
+    for number, run in enumerate(times, 1):
+        week, since = (F.lit(date_text(day)).cast("date") for day in (run, months_back(run, months)))
+        looks_back = (F.col("first_run") <= week) & (F.col("month") >= since)
+        latest.append(F.max(F.when(looks_back, F.col("login_event_id"))).alias(f"login_{number}"))
+        login = F.col(f"login_{number}").alias("login_event_id")
+        weeks.append(F.struct(week.alias("week_of"), ts_literal(run).alias("run_at"), login))
+    groups = kept_groups(dated.groupBy(SESSION_KEYS).agg(*latest, tool_kept()))
+    seen = groups.select("client_application_id", "client_application_version", F.inline(F.array(*weeks)))
     ids = logins_within(logins, parsed).select(F.col("event_id").alias("login_event_id")).distinct()
-    rows = latest.agg(F.max("login_event_id").alias("login_event_id")).join(ids, "login_event_id", "left_semi")
+    rows = seen.filter(F.col("login_event_id").isNotNull()).join(ids, "login_event_id", "left_semi")
     named = with_client_fields(rows, "client_application_id", "client_application_version").alias("r")
     policy = broadcast_if_small(policies_over_time(feed, tracked)).alias("p")
     in_force = (F.col("run_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("run_at") < F.col("valid_to")))
