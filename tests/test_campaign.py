@@ -59,7 +59,9 @@ def test_rebuilt_history_repeats_no_session_group_before_its_shuffle(spark, data
     sessions = spark.read.parquet(f"{tmp_path}/sessions")
     runs = weekly_dates("2024-05-26 01:00:00", "2024-06-09 01:00:00")
     history = rebuilt_history(sessions, inputs.logins, inputs.feed, inputs.tracked, runs)
-    assert history._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(client_application_id") == 1
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(client_application_id") == 1
+    assert "ShuffledHashJoin [login_event_id" in plan  # the repeated rows are not sorted
     expected = Counter()
     for run in runs:
         policy = version_policy(load_version_catalog(inputs.feed, run), inputs.tracked)

rebuilt_weekly_history: hash the login ids instead of sorting the rows of all runs

Symptom: To drop clients whose latest login is missing, the query sorted the rows of all 13 weekly runs by login id. This sort needed the most memory of all its steps.
Evidence: Over 3.0 million sessions and 2.4 million logins one of its tasks held up to 118 MB, and the tasks of the query took 99 CPU seconds.
Fix: The login ids are unique and short, so they are hashed and the rows pass by unsorted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 921 -> 631 s, shuffle 3.88 -> 1.15 GB, spill 0.80 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 1007 -> 235 MB; at 6 GB of input CPU 5759 -> 2956 s, shuffle 25.52 -> 7.16 GB, spill 5.31 -> 0.00 GB, read 6.12 -> 6.12 GB, longest task 47 -> 43 s, peak JVM execution memory of a task 1711 -> 436 MB; with hot keys, at 1 GB of input CPU 1159 -> 641 s, shuffle 3.74 -> 1.11 GB, spill 0.77 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 1007 -> 235 MB.

@@ -67,7 +67,8 @@ def rebuilt_history(sessions: DataFrame, logins: DataFrame, feed: DataFrame, tra
     groups = kept_groups(dated.groupBy(SESSION_KEYS).agg(*latest, tool_kept()))
     seen = groups.select("client_application_id", "client_application_version", F.inline(F.array(*weeks)))
     ids = logins_within(logins, parsed).select(F.col("event_id").alias("login_event_id")).distinct()
-    rows = seen.filter(F.col("login_event_id").isNotNull()).join(ids, "login_event_id", "left_semi")
+    # The ids are unique and short, so they are hashed: sorting would hold and spill the rows of all runs.
+    rows = seen.filter(F.col("login_event_id").isNotNull()).join(ids.hint("shuffle_hash"), "login_event_id", "left_semi")
     named = with_client_fields(rows, "client_application_id", "client_application_version").alias("r")
     policy = broadcast_if_small(policies_over_time(feed, tracked)).alias("p")
     in_force = (F.col("run_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("run_at") < F.col("valid_to")))
